@@ -10,6 +10,7 @@ from lifeflow.functions.dates import (
     parse_text_timestamp,
     readable_text_timestamp,
     utc_date,
+    utc_midnight,
     whole_years_between,
 )
 from lifeflow.functions.money import round_half_up_cents, to_money
@@ -38,5 +39,6 @@ __all__ = [
     "to_money",
     "trim_lower",
     "utc_date",
+    "utc_midnight",
     "whole_years_between",
 ]

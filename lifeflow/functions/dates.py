@@ -54,5 +54,13 @@ def month_start(d: Column | str) -> Column:
 
 
 def whole_years_between(start: Column | str, end: Column | str) -> Column:
-    """Whole years completed from ``start`` to ``end`` (both dates)."""
-    return F.floor(F.months_between(_col(end), _col(start), roundOff=False) / F.lit(12)).cast("int")
+    """Whole years completed from ``start`` to ``end`` (both dates): the year
+    difference, less one when the anniversary has not been reached yet."""
+    start, end = _col(start), _col(end)
+    before = (F.month(end) < F.month(start)) | ((F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start)))
+    return (F.year(end) - F.year(start) - F.when(before, 1).otherwise(0)).cast("int")
+
+
+def utc_midnight(d: Column | str) -> Column:
+    """The UTC instant at which a calendar date starts."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("bigint") * F.lit(86_400))
