@@ -515,6 +515,28 @@ INCREMENTAL_CUSTOMER_MERGE = "WITH " + CLEANSED_CUSTOMERS.replace(
 SELECT * FROM dim"""
 
 
+# Streaming jobs: after the whole feed has arrived, each equals its batch twin.
+STREAMING_ENDORSEMENT_LANDING = """
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT *, row_number() OVER (PARTITION BY endorsement_id ORDER BY landing_date) AS rn_ FROM endorsements_raw)
+WHERE rn_ = 1"""
+
+STREAMING_POLICY_UPSERT = DEDUP_POLICIES_JOB
+
+STREAMING_PAYMENT_DAILY_TOTALS = "WITH " + CLEANSED_PAYMENTS + """
+SELECT payment_date, CAST(count(*) AS BIGINT) AS payment_count,
+       coalesce(sum(CASE WHEN payment_status = 'PAID' THEN payment_amount END), 0.0) AS paid_amount
+FROM dpay WHERE payment_date IS NOT NULL GROUP BY payment_date"""
+
+STREAMING_VALIDATION_COUNTS = "WITH " + CLEANSED_POLICIES + """
+SELECT code AS error_code, CAST(count(r.validation_errors) AS BIGINT) AS row_count
+FROM (VALUES ('NegativePremium'), ('InvalidDateSequence'), ('NullPolicyStatus'), ('NullPolicyId')) codes(code)
+LEFT JOIN rejected r ON list_contains(r.validation_errors, code)
+GROUP BY code
+UNION ALL
+SELECT 'Valid', CAST(count(*) AS BIGINT) FROM valid"""
+
+
 def load_all() -> dict[str, str]:
     """Query name -> expected-result SQL, for every query stated here."""
     return {name.lower(): value for name, value in globals().items()
@@ -538,5 +560,6 @@ QUERY_NAMES = {
     "premium_trend_by_processing_date", "recent_load_sizes", "list_fact_partitions", "one_day_summary",
     "column_profile", "unreadable_date_report", "referential_integrity_report", "duplicate_row_report",
     "raw_table_import", "modulo_sliced_import", "query_import_policies", "incremental_policy_merge",
-    "incremental_customer_merge",
+    "incremental_customer_merge", "streaming_endorsement_landing", "streaming_policy_upsert",
+    "streaming_payment_daily_totals", "streaming_validation_counts",
 }

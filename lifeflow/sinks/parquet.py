@@ -76,3 +76,33 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+# ------------------------------------------------ batch-keyed table versions
+#
+# A streaming micro-batch that is replayed after a failure must produce the
+# same table.  Versions are therefore keyed by batch id: batch N reads the
+# newest committed version below N and (over)writes version N.
+
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/_batch={batch_id:012d}"
+
+
+def write_batch_version(df: DataFrame, root: str, batch_id: int) -> str:
+    path = _batch_folder(root, batch_id)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_version_before(spark: SparkSession, root: str, batch_id: int | None = None, schema=None) -> DataFrame | None:
+    """Newest committed version with a batch id below ``batch_id`` (any, when None)."""
+    for name in reversed(list_subfolders(spark, root)):
+        if not name.startswith("_batch="):
+            continue
+        if batch_id is not None and int(name.split("=", 1)[1]) >= batch_id:
+            continue
+        path = f"{root.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            reader = spark.read.schema(schema) if schema is not None else spark.read
+            return reader.parquet(path)
+    return None
