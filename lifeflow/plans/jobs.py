@@ -38,10 +38,11 @@ def _layout(spark: SparkSession, out_dir: str | None, label: str) -> Layout:
 
 # ------------------------------------------------------------ stage writers
 
-def write_cleansed(spark: SparkSession, raw_dir: str, layout: Layout) -> None:
-    """Cleanse policies and customers; both outputs replace earlier ones."""
+def write_cleansed(spark: SparkSession, raw_dir: str, layout: Layout, customers: bool = True) -> None:
+    """Cleanse policies (and customers); outputs replace earlier ones."""
     overwrite(rules.cleanse_policies(read_raw(spark, raw_dir, "policies_raw")), layout.cleansed("policies"))
-    overwrite(rules.cleanse_customers(read_raw(spark, raw_dir, "customers_raw")), layout.cleansed("customers"))
+    if customers:
+        overwrite(rules.cleanse_customers(read_raw(spark, raw_dir, "customers_raw")), layout.cleansed("customers"))
 
 
 def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
@@ -140,7 +141,7 @@ def cleanse_customers_job(spark: SparkSession, raw_dir: str, out_dir: str | None
 def validate_policies_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid cleansed policies; rejected rows go to the quarantine table."""
     layout = _layout(tune(spark), out_dir, "validate")
-    write_cleansed(spark, raw_dir, layout)
+    write_cleansed(spark, raw_dir, layout, customers=False)
     write_validated(spark, layout)
     return spark.read.parquet(layout.validated("policies"))
 
@@ -148,7 +149,7 @@ def validate_policies_job(spark: SparkSession, raw_dir: str, out_dir: str | None
 def policy_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine table: rejected policies with their error codes."""
     layout = _layout(tune(spark), out_dir, "validate")
-    write_cleansed(spark, raw_dir, layout)
+    write_cleansed(spark, raw_dir, layout, customers=False)
     write_validated(spark, layout)
     return spark.read.parquet(layout.quarantine("policies"))
 
@@ -156,7 +157,7 @@ def policy_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 def dedup_policies_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest valid version of each policy."""
     layout = _layout(tune(spark), out_dir, "dedup")
-    write_cleansed(spark, raw_dir, layout)
+    write_cleansed(spark, raw_dir, layout, customers=False)
     write_validated(spark, layout)
     write_deduped(spark, layout)
     return spark.read.parquet(layout.deduped("policies"))
@@ -171,8 +172,9 @@ def customer_dimension(spark: SparkSession, raw_dir: str, out_dir: str | None =
 
 
 def daily_policy_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
-                     run_ts: dt.datetime | str | None = None, until: str | None = None) -> DataFrame:
-    """Run one day end to end and return that day's summary rows.
+                     run_ts: dt.datetime | str | None = None, until: str | None = None) -> DataFrame | None:
+    """Run one day end to end and return that day's summary rows (None when
+    ``until`` stops the run before the summary is published).
 
     Steps run in ``DAILY_STEPS`` order and the run stops at the first failure,
     so nothing is published for the date after a failed step while earlier
@@ -198,7 +200,7 @@ def daily_policy_run(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         log.info("daily run %s: %s", run_ts.date(), step)
         actions[step]()
         if step == until:
-            break
+            return None if step != DAILY_STEPS[-1] else read_summary_day(spark, layout, run_ts.date())
     return read_summary_day(spark, layout, run_ts.date())
 
 
