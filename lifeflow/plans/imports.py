@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeflow.plans.jobs import run_concurrently
 from lifeflow.plans.layout import Layout
 from lifeflow.session import tune
 from lifeflow.sinks.parquet import overwrite, replace_partition
@@ -42,10 +43,14 @@ def raw_table_import(spark: SparkSession, source_dir: str, out_dir: str | None =
     tune(spark)
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "import")
     source = source or ParquetSource(spark, source_dir)
-    counts = []
-    for table in RAW_TABLES:
+
+    def land(table: str) -> None:
         key, splits = IMPORT_SPLITS[table]
         overwrite(_conform(import_table(source, table, key, splits), table), layout.raw(table))
+
+    run_concurrently([lambda t=t: land(t) for t in RAW_TABLES])
+    counts = []
+    for table in RAW_TABLES:
         _register(spark, table, layout.raw(table), database)
         counts.append(spark.read.parquet(layout.raw(table)).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")))

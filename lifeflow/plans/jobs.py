@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +40,24 @@ def _layout(spark: SparkSession, out_dir: str | None, label: str) -> Layout:
 
 # ------------------------------------------------------------ stage writers
 
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions as concurrent jobs of one application,
+    so small tables do not leave the cluster idle while others are written."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def write_cleansed(spark: SparkSession, raw_dir: str, layout: Layout, customers: bool = True) -> None:
     """Cleanse policies (and customers); outputs replace earlier ones."""
-    overwrite(rules.cleanse_policies(read_raw(spark, raw_dir, "policies_raw")), layout.cleansed("policies"))
+    tasks = [lambda: overwrite(rules.cleanse_policies(read_raw(spark, raw_dir, "policies_raw")),
+                               layout.cleansed("policies"))]
     if customers:
-        overwrite(rules.cleanse_customers(read_raw(spark, raw_dir, "customers_raw")), layout.cleansed("customers"))
+        tasks.append(lambda: overwrite(rules.cleanse_customers(read_raw(spark, raw_dir, "customers_raw")),
+                                       layout.cleansed("customers")))
+    run_concurrently(tasks)
 
 
 def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
@@ -113,11 +128,16 @@ def land_raw_tables(spark: SparkSession, source_dir: str, layout: Layout, source
     from lifeflow.plans.quality import require_conforming
 
     source = source or ParquetSource(spark, source_dir)
-    counts = {}
-    for table in RAW_TABLES:
+
+    def land(table: str) -> int:
         key, splits = IMPORT_SPLITS[table]
-        overwrite(import_table(source, table, key, splits), layout.raw(table))
-        counts[table] = spark.read.parquet(layout.raw(table)).count()
+        observation = Observation(f"land_{table}")
+        overwrite(import_table(source, table, key, splits).observe(observation, F.count(F.lit(1)).alias("rows")),
+                  layout.raw(table))
+        return int(observation.get["rows"])
+
+    counts = dict(zip(RAW_TABLES, run_concurrently([lambda t=t: land(t) for t in RAW_TABLES])))
+    log.info("landed rows: %s", counts)
     require_conforming(spark, layout.raw_dir)
     return counts
 
@@ -197,8 +217,9 @@ def daily_policy_run(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         "publish_summary": lambda: write_summary(spark, layout, run_ts),
     }
     for step in DAILY_STEPS:
-        log.info("daily run %s: %s", run_ts.date(), step)
+        started = time.perf_counter()
         actions[step]()
+        log.info("daily run %s: %s took %.2fs", run_ts.date(), step, time.perf_counter() - started)
         if step == until:
             return None if step != DAILY_STEPS[-1] else read_summary_day(spark, layout, run_ts.date())
     return read_summary_day(spark, layout, run_ts.date())

@@ -9,8 +9,10 @@ exactly once.  Sources:
 * ``JdbcSource`` -- a relational database; each predicate becomes one JDBC
   partition (``spark.read.jdbc(predicates=...)``), and the user name and
   password come from a properties file, never from code or arguments.
-* ``ParquetSource`` -- an export folder with one ``<table>.parquet`` per table;
-  each predicate becomes a pushed-down filter on its own scan.
+* ``ParquetSource`` -- an export folder with one ``<table>.parquet`` per table.
+  Spark already splits files by block, so a full import is one scan (key
+  ranges would only re-read the same files); a single slice predicate is
+  pushed into the scan, where Parquet statistics skip row groups.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifeflow.sources.raw import raw_path
 
@@ -71,17 +72,13 @@ class ParquetSource:
         df = self.spark.read.parquet(raw_path(self.base_dir, table))
         return df.select(*columns) if columns else df
 
-    def bounds(self, table: str, key: str) -> tuple[int | None, int | None]:
-        row = self.table(table, [key]).agg(F.min(key), F.max(key)).first()
-        return row[0], row[1]
-
     def read(self, table: str, predicates: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
         base = self.table(table, columns)
-        parts = [base.where(p) for p in predicates]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return base.where(predicates[0]) if len(predicates) == 1 else base
+
+    def read_ranges(self, table: str, key: str, splits: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """The whole table in one block-split scan (see the module notes)."""
+        return self.table(table, columns)
 
 
 class JdbcSource:
@@ -111,12 +108,16 @@ class JdbcSource:
         return self.spark.read.jdbc(self.url, self._relation(table, columns),
                                     predicates=list(predicates), properties=self.properties)
 
+    def read_ranges(self, table: str, key: str, splits: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """One JDBC partition (connection) per key range between MIN and MAX."""
+        low, high = self.bounds(table, key)
+        return self.read(table, range_predicates(key, low, high, splits), columns)
+
 
 def import_table(source, table: str, key: str, splits: int,
                  columns: Sequence[str] | None = None) -> DataFrame:
-    """Read ``table`` (or the listed ``columns`` of it) in ``splits`` key ranges."""
-    low, high = source.bounds(table, key)
-    return source.read(table, range_predicates(key, low, high, splits), columns)
+    """Read ``table`` (or the listed ``columns`` of it) in ``splits`` parallel parts."""
+    return source.read_ranges(table, key, splits, columns)
 
 
 def import_sliced(source, table: str, key: str, slices: int) -> list[DataFrame]:
