@@ -14,10 +14,10 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeflow.operators.validate import ERRORS, flag_errors, is_valid, split_valid
+from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
 from lifeflow.plans import rules
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import conform_fact, publish
@@ -63,23 +63,19 @@ def write_cleansed(spark: SparkSession, raw_dir: str, layout: Layout, customers:
 def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
     """Split cleansed policies into valid rows and the quarantine.
 
-    The valid/rejected counts are observed while the valid rows are written,
-    so reporting them costs no extra pass over the input.  The quarantine is
-    always rewritten, so a clean run leaves it empty.
+    The quarantine is always rewritten, so a clean run leaves it empty.  The
+    valid and rejected counts are reported from the two written tables: a
+    row count over Parquet needs no column data, so this is not a second
+    pass over the input.
     """
     flagged = flag_errors(spark.read.parquet(layout.cleansed("policies")), rules.policy_rules())
-    observation = Observation("policy_validation")
-    observed = flagged.observe(
-        observation,
-        F.count_if(is_valid()).alias("valid_count"),
-        F.count_if(~is_valid()).alias("rejected_count"),
-        F.count(F.lit(1)).alias("total_count"),
-    )
-    valid, _ = split_valid(observed)
-    overwrite(valid, layout.validated("policies"))
-    counts = {k: int(v) for k, v in observation.get.items()}
-    _, rejected = split_valid(flagged)
-    overwrite(rejected, layout.quarantine("policies"))
+    valid, rejected = split_valid(flagged)
+    run_concurrently([lambda: overwrite(valid, layout.validated("policies")),
+                      lambda: overwrite(rejected, layout.quarantine("policies"))])
+    valid_count = spark.read.parquet(layout.validated("policies")).count()
+    rejected_count = spark.read.parquet(layout.quarantine("policies")).count()
+    counts = {"valid_count": valid_count, "rejected_count": rejected_count,
+              "total_count": valid_count + rejected_count}
     log.info("policy validation: %s", counts)
     return counts
 
@@ -131,10 +127,8 @@ def land_raw_tables(spark: SparkSession, source_dir: str, layout: Layout, source
 
     def land(table: str) -> int:
         key, splits = IMPORT_SPLITS[table]
-        observation = Observation(f"land_{table}")
-        overwrite(import_table(source, table, key, splits).observe(observation, F.count(F.lit(1)).alias("rows")),
-                  layout.raw(table))
-        return int(observation.get["rows"])
+        overwrite(import_table(source, table, key, splits), layout.raw(table))
+        return spark.read.parquet(layout.raw(table)).count()
 
     counts = dict(zip(RAW_TABLES, run_concurrently([lambda t=t: land(t) for t in RAW_TABLES])))
     log.info("landed rows: %s", counts)
