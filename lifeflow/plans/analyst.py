@@ -33,9 +33,10 @@ def register_tables(spark: SparkSession, layout: Layout, database: str = "lifefl
     """External catalog tables over the warehouse root, in ``database``; the
     cleansed payments and coverages are registered next to them."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    jobs.register_warehouse(spark, layout, database)
+    jobs.register_warehouse(spark, layout, database, replace=True)
     for entity in ("payments", "coverages"):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{entity} USING parquet LOCATION '{layout.cleansed(entity)}'")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{entity}")
+        spark.sql(f"CREATE TABLE {database}.{entity} USING parquet LOCATION '{layout.cleansed(entity)}'")
 
 
 def warehouse_adhoc_sql(spark: SparkSession, raw_dir: str, sql: str = DEFAULT_ADHOC_SQL, run_ts=None,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
 from lifeflow.plans import rules
+from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, WAREHOUSE_TABLES
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import conform_fact, publish
 from lifeflow.plans.warehouse import summarize_day, summary_mart as build_summary_mart
@@ -84,10 +85,15 @@ def write_deduped(spark: SparkSession, layout: Layout) -> None:
     overwrite(rules.latest_policies(spark.read.parquet(layout.validated("policies"))), layout.deduped("policies"))
 
 
-def write_dimension(spark: SparkSession, layout: Layout) -> None:
-    """dim_customer: the latest cleansed version of each customer."""
+def write_dimension(spark: SparkSession, layout: Layout, database: str | None = None) -> None:
+    """dim_customer: the latest cleansed version of each customer, written
+    over the previous one and registered as an external catalog table that
+    points at this output (dropping an external table keeps its files)."""
     latest = rules.latest_customers(spark.read.parquet(layout.cleansed("customers")))
     overwrite(rules.conform_customer(latest), layout.warehouse("dim_customer"))
+    name = f"{database}.dim_customer" if database else "dim_customer"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    catalog.create_external_table(spark, name, DIM_CUSTOMER, layout.warehouse("dim_customer"))
 
 
 def write_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime) -> None:
@@ -337,14 +343,16 @@ MART_COLUMNS = (
 )
 
 
-def register_warehouse(spark: SparkSession, layout: Layout, database: str | None = None) -> dict[str, str]:
+def register_warehouse(spark: SparkSession, layout: Layout, database: str | None = None,
+                       replace: bool = False) -> dict[str, str]:
     """Create the external catalog tables over a warehouse root (idempotent)
-    and register every partition found on disk."""
-    from lifeflow.plans.catalog_schemas import WAREHOUSE_TABLES
-
+    and register every partition found on disk.  With ``replace`` existing
+    registrations are re-pointed at this root (files are never dropped)."""
     names = {}
     for table, (schema, partition) in WAREHOUSE_TABLES.items():
         name = f"{database}.{table}" if database else table
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
         catalog.create_external_table(spark, name, schema, layout.warehouse(table), partition)
         if partition:
             catalog.recover_partitions(spark, name)

@@ -124,16 +124,16 @@ def late_payment_postings(spark: SparkSession, raw_dir: str, days: int = 30) ->
 def reversals(cleansed: DataFrame) -> DataFrame:
     """Payments recorded as paid and later reversed, per month of reversal.
 
-    The first PAID time of each payment comes from a window over the
-    payment's own rows (payment ids are near-unique, so groups are tiny);
-    the earliest later reversal row is then kept per payment.
+    The first PAID time of each payment is a partial aggregation joined back
+    to the reversal rows (adaptive execution splits a hot payment id on the
+    join), then the earliest later reversal row per payment is kept.
     """
-    from pyspark.sql import Window
-
     timed = cleansed.withColumn("_t", rules.version_time()).where(F.col("_t").isNotNull())
-    w = Window.partitionBy("payment_id")
-    with_paid = timed.withColumn("_first_paid", F.min(F.when(F.col("payment_status") == PAID, F.col("_t"))).over(w))
-    later = with_paid.where(F.col("payment_status").isin(*REVERSAL) & (F.col("_t") > F.col("_first_paid")))
+    first_paid = (timed.where(F.col("payment_status") == PAID)
+                  .groupBy("payment_id").agg(F.min("_t").alias("_first_paid")))
+    later = (timed.where(F.col("payment_status").isin(*REVERSAL))
+             .join(first_paid, "payment_id")
+             .where(F.col("_t") > F.col("_first_paid")))
     ties = [c for c in cleansed.columns if c != "payment_id"]
     first = keep_first(later, ["payment_id"], [F.col("_t").asc()] + [F.col(c).asc_nulls_last() for c in ties])
     return (first.groupBy(month_start(utc_date("_t")).alias("reversal_month"))

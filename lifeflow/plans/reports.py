@@ -52,21 +52,25 @@ def orphan_policies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stage_reconciliation(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
-    """Row counts at each stage of one daily build, in stage order."""
+    """Row counts at each stage of one daily build, in stage order.
+
+    Two aggregations: one over the flagged rows (raw, valid, rejected) and
+    one over the deduplicated policies left-joined to the dimension, which
+    has one row per customer, so unmatched rows are the orphans and matched
+    rows are exactly the published detail.
+    """
     stages = Stages(spark, raw_dir, run_ts)
-    counts = outcome_counts(stages.flagged_policies)
-    frames = [
-        counts.select(F.lit(1).alias("stage_order"), F.lit("raw").alias("stage"), F.col("total_count").alias("row_count")),
-        counts.select(F.lit(2), F.lit("valid"), F.col("valid_count")),
-        counts.select(F.lit(3), F.lit("rejected"), F.col("rejected_count")),
-        stages.deduped_policies.agg(F.lit(4), F.lit("deduplicated"), F.count(F.lit(1))),
-        orphans(stages.deduped_policies, stages.dimension).agg(F.lit(5), F.lit("orphaned"), F.count(F.lit(1))),
-        stages.detail.agg(F.lit(6), F.lit("published"), F.count(F.lit(1))),
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out.select(F.col("stage_order").cast("int"), "stage", F.col("row_count").cast("bigint"))
+    counts = outcome_counts(stages.flagged_policies).selectExpr(
+        "stack(3, 1, 'raw', total_count, 2, 'valid', valid_count, 3, 'rejected', rejected_count) "
+        "AS (stage_order, stage, row_count)")
+    dim = stages.dimension.select(F.col("customer_id").alias("_dim_customer"))
+    matched = F.col("_dim_customer").isNotNull()
+    joined = stages.deduped_policies.join(dim, F.col("customer_id") == F.col("_dim_customer"), "left")
+    later = joined.agg(F.count(F.lit(1)).alias("d"), F.count_if(~matched).alias("o"),
+                       F.count_if(matched).alias("p")).selectExpr(
+        "stack(3, 4, 'deduplicated', d, 5, 'orphaned', o, 6, 'published', p) AS (stage_order, stage, row_count)")
+    return counts.union(later).select(F.col("stage_order").cast("int"), "stage",
+                                      F.col("row_count").cast("bigint"))
 
 
 # --------------------------------------------------------- policy reports
