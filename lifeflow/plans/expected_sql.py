@@ -537,6 +537,18 @@ UNION ALL
 SELECT 'Valid', CAST(count(*) AS BIGINT) FROM valid"""
 
 
+PREMIUM_IN_FORCE_MONTHLY = "WITH " + CLEANSED_POLICIES + """,
+months AS (
+  SELECT DISTINCT last_day(CAST(m AS DATE)) AS month_end
+  FROM range((SELECT CAST(date_trunc('month', min(effective_date)) AS TIMESTAMP) FROM dd),
+             CAST(""" + RUN_DATE + """ AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m))
+SELECT months.month_end, CAST(count(dd.policy_id) AS BIGINT) AS policies_in_force,
+       CAST(coalesce(sum(CAST(CAST(dd.premium_amount AS VARCHAR) AS DECIMAL(18, 2))), 0) AS DECIMAL(20, 2)) AS premium_in_force
+FROM months LEFT JOIN dd ON dd.effective_date <= months.month_end
+                        AND (dd.end_date IS NULL OR dd.end_date > months.month_end)
+GROUP BY months.month_end"""
+
+
 def load_all() -> dict[str, str]:
     """Query name -> expected-result SQL, for every query stated here."""
     return {name.lower(): value for name, value in globals().items()
@@ -561,5 +573,5 @@ QUERY_NAMES = {
     "column_profile", "unreadable_date_report", "referential_integrity_report", "duplicate_row_report",
     "raw_table_import", "modulo_sliced_import", "query_import_policies", "incremental_policy_merge",
     "incremental_customer_merge", "streaming_endorsement_landing", "streaming_policy_upsert",
-    "streaming_payment_daily_totals", "streaming_validation_counts",
+    "streaming_payment_daily_totals", "streaming_validation_counts", "premium_in_force_monthly",
 }

@@ -206,3 +206,41 @@ def _as_date(value, default: dt.date) -> dt.date:
     if value is None:
         return default
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+# ------------------------------------------------------- premium in force
+
+def in_force_by_month(policies: DataFrame, through: dt.date) -> DataFrame:
+    """Policies and annual premium in force at each month end up to ``through``.
+
+    A policy is in force at month end M when its cover has started
+    (effective_date <= M) and not ended (end_date NULL or after M).  Instead
+    of expanding every policy into its months, each policy adds itself at
+    the month end its cover starts and removes itself at the month end its
+    cover ends; a running sum over the (calendar-bounded) monthly totals then
+    gives the book at every month end.  Money is summed in exact decimals.
+    """
+    money = F.col("premium_amount").cast("decimal(18,2)")
+    started = policies.where(F.col("effective_date").isNotNull())
+    adds = started.select(F.last_day("effective_date").alias("month_end"), F.lit(1).alias("n"), money.alias("p"))
+    ends = (started.where(F.col("end_date").isNotNull())
+            .select(F.last_day("end_date").alias("month_end"), F.lit(-1).alias("n"), (-money).alias("p")))
+    deltas = (adds.unionByName(ends).groupBy("month_end")
+              .agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
+    last = F.last_day(F.lit(through))
+    bounds = deltas.agg(F.min("month_end").alias("first"))
+    months = bounds.select(F.explode(F.sequence(F.col("first"), last, F.expr("INTERVAL 1 MONTH"))).alias("m")) \
+        .select(F.last_day("m").alias("month_end"))
+    earlier = deltas.where(F.col("month_end") <= last)
+    filled = months.join(earlier, "month_end", "left")
+    running = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select(
+        "month_end",
+        F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias("policies_in_force"),
+        F.sum(F.coalesce("p", F.lit(0))).over(running).cast("decimal(20,2)").alias("premium_in_force"))
+
+
+def premium_in_force_monthly(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """The book at every month end, from the deduplicated valid policies."""
+    stages = Stages(spark, raw_dir, run_ts)
+    return in_force_by_month(stages.deduped_policies, stages.run_date)

@@ -42,6 +42,7 @@ QUERIES = {
     "customer_age_band_summary": reports.customer_age_band_summary,
     "multi_policy_customers": reports.multi_policy_customers,
     "top_customers_by_premium": reports.top_customers_by_premium,
+    "premium_in_force_monthly": reports.premium_in_force_monthly,
     "premium_by_coverage_type": reports.premium_by_coverage_type,
     "status_by_coverage_pivot": reports.status_by_coverage_pivot,
     "quarterly_enrollment_report": reports.quarterly_enrollment_report,
