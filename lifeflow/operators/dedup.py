@@ -25,3 +25,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__row_number"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+
+
+def newest_first_key(version: Column, tie_columns: Sequence[str]) -> Column:
+    """A single orderable value whose minimum is the row ``newest_first``
+    puts first: ``min_by(row, key)`` then keeps the latest version with the
+    same tie rule, as a plain (and streaming-capable) aggregate."""
+    fields = [version.isNull(), -F.unix_micros(version)]
+    for c in tie_columns:
+        fields += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+
+
+def latest_by_aggregate(df: DataFrame, key: str, version: Column, tie_columns: Sequence[str],
+                        row: str = "row") -> DataFrame:
+    """(key, row) with the latest version per key, as ``min_by`` over a
+    struct key -- usable in a streaming aggregation, where Spark keeps the
+    running winner per key in its checkpointed state store."""
+    columns = [c for c in df.columns]
+    return df.groupBy(key).agg(F.min_by(F.struct(*columns), newest_first_key(version, tie_columns)).alias(row))

@@ -1,11 +1,15 @@
 """Running daily payment totals from the payment feed.
 
-The latest version of every payment is kept in a batch-versioned table.
-Each micro-batch computes, for the payment ids it touches, the change in
-their winning rows: the previous winners leave their day's totals and the
-new winners enter theirs.  Only those deltas are added to the day totals,
-so a payment posted months late updates the day it belongs to and nothing
-is ever dropped for lateness.
+Spark's checkpointed state store keeps the latest version of every payment
+(``min_by`` over the keep-latest order, a streaming aggregation in update
+mode).  Each micro-batch emits the payments it touched; their previous
+winners are looked up in the change table (only those ids are read), the
+previous winners leave their day's totals and the new winners enter theirs,
+the emitted rows being stored first as the batch's partition of the change
+table.  Only those deltas touch the day totals (a small table, versioned by
+batch id), so a payment posted months late updates the day it belongs to
+and nothing is dropped for lateness.  A replayed batch recomputes the same
+deltas from the same predecessors.
 """
 
 from __future__ import annotations
@@ -13,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeflow.operators.dedup import keep_first, latest_by_aggregate
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import read_version_before, write_batch_version
+from lifeflow.sinks.parquet import path_exists, read_version_before, replace_partition, write_batch_version
 from lifeflow.sources.schemas import PAYMENTS_RAW
-from lifeflow.streaming.common import read_landing_stream, run_available
+from lifeflow.streaming.common import read_landing_stream
 
+BATCH = "batch_id"
 TOTALS_SCHEMA = "payment_date date, payment_count bigint, paid_amount double"
 
 
@@ -27,26 +33,28 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
         "payment_date", F.lit(sign).cast("bigint").alias("payment_count"), (paid * F.lit(sign)).alias("paid_amount"))
 
 
-def payment_day_totals(spark: SparkSession, landing_dir: str, state_dir: str, totals_dir: str,
+def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str, totals_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Process every landed payment file not processed yet; returns the totals."""
+    cleansed = rules.cleanse_payments(read_landing_stream(spark, landing_dir, PAYMENTS_RAW, max_files_per_trigger))
+    ties = [c for c in cleansed.columns if c != "payment_id"]
+    latest = latest_by_aggregate(cleansed, "payment_id", rules.version_time(), ties)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        arrived = rules.latest_payments(rules.cleanse_payments(batch))
-        current = read_version_before(session, state_dir, batch_id)
-        totals = read_version_before(session, totals_dir, batch_id)
-        if current is None:
-            merged, previous = arrived, None
-        else:
-            merged = rules.latest_payments(current.unionByName(arrived))
-            previous = current.join(arrived.select("payment_id"), "payment_id", "left_semi")
-        write_batch_version(merged, state_dir, batch_id)
-        merged = read_version_before(session, state_dir, batch_id + 1)
-        winners = merged.join(arrived.select("payment_id"), "payment_id", "left_semi")
-        deltas = _contributions(winners, 1)
+        # Write the batch's changes first and read them back, so the stateful
+        # aggregation runs once per micro-batch however often its rows are used.
+        written = replace_partition(batch.select("row.*"), changes_dir, BATCH, batch_id)
+        emitted = session.read.parquet(written)
+        previous = None
+        if path_exists(session, changes_dir):
+            earlier = (session.read.parquet(changes_dir).where(F.col(BATCH) < batch_id)
+                       .join(emitted.select("payment_id"), "payment_id", "left_semi"))
+            previous = keep_first(earlier, ["payment_id"], [F.col(BATCH).desc()]).drop(BATCH)
+        deltas = _contributions(emitted, 1)
         if previous is not None:
             deltas = deltas.unionByName(_contributions(previous, -1))
+        totals = read_version_before(session, totals_dir, batch_id)
         if totals is not None:
             deltas = deltas.unionByName(totals)
         new_totals = (deltas.groupBy("payment_date")
@@ -54,7 +62,10 @@ def payment_day_totals(spark: SparkSession, landing_dir: str, state_dir: str, to
                       .where(F.col("payment_count") > 0))
         write_batch_version(new_totals, totals_dir, batch_id)
 
-    stream = read_landing_stream(spark, landing_dir, PAYMENTS_RAW, max_files_per_trigger)
-    run_available(stream, handle, checkpoint_dir)
+    query = (latest.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     totals = read_version_before(spark, totals_dir)
     return totals if totals is not None else spark.createDataFrame([], TOTALS_SCHEMA)

@@ -1,38 +1,66 @@
 """Policy changes as a stream: cleanse, validate, quarantine, upsert.
 
-Each micro-batch is cleansed and validated with the batch rules.  Rejected
-rows are written with their codes as the batch's partition of the
-quarantine.  Valid rows are merged into the policy table: the newest
-committed table version below the batch id is unioned with the batch and
-the latest row per policy kept (the same order as the batch job), then
-written as the batch's own version.  A replayed batch recomputes the same
-version from the same predecessor, so nothing is applied twice.
+Two streaming queries read the same landing folder, each with its own
+checkpoint:
+
+* the quarantine query cleanses and validates every micro-batch and writes
+  the rejected rows with their codes as the batch's partition of the
+  quarantine (a replayed batch overwrites its own partition);
+* the upsert query keeps, in Spark's checkpointed state store, the latest
+  valid row per policy (``min_by`` over the keep-latest order) and writes
+  the policies a batch touched as that batch's partition of a change table.
+
+The current table is the newest change per policy (merge on read), which
+equals the batch keep-latest over everything that has arrived, whatever the
+arrival order, batch boundaries or restarts.  No batch rewrites the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lifeflow.operators.dedup import keep_first, latest_by_aggregate
 from lifeflow.operators.validate import flag_errors, split_valid
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import read_version_before, replace_partition, write_batch_version
+from lifeflow.sinks.parquet import path_exists, replace_partition
 from lifeflow.sources.schemas import POLICIES_RAW
 from lifeflow.streaming.common import read_landing_stream, run_available
 
+BATCH = "batch_id"
+
 
 def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
                     checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Apply every landed policy file not processed yet; returns the table."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_errors(rules.cleanse_policies(batch), rules.policy_rules())
-        valid, rejected = split_valid(flagged)
-        replace_partition(rejected, quarantine_dir, "batch_id", batch_id)
-        current = read_version_before(session, table_dir, batch_id)
-        merged = valid if current is None else current.unionByName(valid)
-        write_batch_version(rules.latest_policies(merged), table_dir, batch_id)
+        replace_partition(split_valid(flagged)[1], quarantine_dir, BATCH, batch_id)
 
     stream = read_landing_stream(spark, landing_dir, POLICIES_RAW, max_files_per_trigger)
-    run_available(stream, handle, checkpoint_dir)
-    return read_version_before(spark, table_dir)
+    run_available(stream, quarantine, f"{checkpoint_dir}/quarantine")
+
+    valid, _ = split_valid(flag_errors(rules.cleanse_policies(
+        read_landing_stream(spark, landing_dir, POLICIES_RAW, max_files_per_trigger)), rules.policy_rules()))
+    ties = [c for c in valid.columns if c != "policy_id"]
+    latest = latest_by_aggregate(valid, "policy_id", rules.version_time(), ties)
+
+    def changes(batch: DataFrame, batch_id: int) -> None:
+        replace_partition(batch.select("row.*"), table_dir, BATCH, batch_id)
+
+    query = (latest.writeStream.outputMode("update").foreachBatch(changes)
+             .option("checkpointLocation", f"{checkpoint_dir}/upsert").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return current_policies(spark, table_dir)
+
+
+def current_policies(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest change of every policy."""
+    if not path_exists(spark, table_dir):
+        return None
+    changes = spark.read.parquet(table_dir)
+    newest = keep_first(changes, ["policy_id"], [F.col(BATCH).desc()])
+    return newest.select(*POLICIES_RAW.fieldNames()).select(*rules.POLICY_COLUMNS)
