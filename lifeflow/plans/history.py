@@ -14,6 +14,7 @@ from lifeflow.operators.dedup import keep_first
 from lifeflow.operators.history import consecutive_pairs, version_intervals
 from lifeflow.plans import rules
 from lifeflow.plans.stages import Stages
+from lifeflow.session import as_date
 
 HISTORY_COLUMNS = (
     "policy_id", "customer_id", "coverage_id", "policy_status", "coverage_details", "effective_date",
@@ -100,7 +101,7 @@ def persistency(history: DataFrame, as_of: dt.date, months: int = 13) -> DataFra
 
 def persistency_13_month(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     stages = Stages(spark, raw_dir)
-    as_of = _date(as_of, stages.run_date)
+    as_of = as_date(as_of, stages.run_date)
     return persistency(build_policy_history(stages.valid_policies), as_of)
 
 
@@ -123,11 +124,3 @@ def premium_as_of(payments: DataFrame, history: DataFrame) -> DataFrame:
 def premium_as_of_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
     stages = Stages(spark, raw_dir)
     return premium_as_of(stages.deduped_payments, build_policy_history(stages.valid_policies))
-
-
-def _date(value, default: dt.date) -> dt.date:
-    if value is None:
-        return default
-    if isinstance(value, str):
-        return dt.date.fromisoformat(value)
-    return value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lifeflow.functions import whole_years_between
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import Stages
-from lifeflow.session import new_output_dir, tune
+from lifeflow.session import as_date, new_output_dir, tune
 from lifeflow.sinks.parquet import replace_partition
 
 FEATURE_COLUMNS = (
@@ -68,9 +68,7 @@ def features(detail: DataFrame, payments: DataFrame, as_of: dt.date | None = Non
 
 def lapse_features(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None) -> DataFrame:
     s = Stages(spark, raw_dir, run_ts)
-    if isinstance(as_of, str):
-        as_of = dt.date.fromisoformat(as_of)
-    return features(s.detail, s.deduped_payments, as_of)
+    return features(s.detail, s.deduped_payments, as_date(as_of, None))
 
 
 def _model_input(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from lifeflow.operators.validate import flag_errors, split_valid
 from lifeflow.plans import rules
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import Stages
-from lifeflow.session import tune
+from lifeflow.session import as_date, tune
 from lifeflow.sinks.parquet import overwrite
 
 PAID = "PAID"
@@ -32,11 +32,6 @@ def _layout(spark, out_dir, label):
     return Layout(out_dir) if out_dir else Layout.fresh(spark, label)
 
 
-def _as_date(value, default: dt.date) -> dt.date:
-    if value is None:
-        return default
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
-
 
 # ------------------------------------------------------------ cleansing jobs
 
@@ -180,7 +175,7 @@ def arrears(schedules: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFr
 
 def arrears_by_policy(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     stages = Stages(spark, raw_dir)
-    return arrears(stages.cleansed_schedules, stages.deduped_payments, _as_date(as_of, stages.run_date))
+    return arrears(stages.cleansed_schedules, stages.deduped_payments, as_date(as_of, stages.run_date))
 
 
 def dormant(detail: DataFrame, payments: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
@@ -199,4 +194,4 @@ def dormant(detail: DataFrame, payments: DataFrame, as_of: dt.date, days: int =
 def dormant_policies(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None,
                      days: int = 90) -> DataFrame:
     stages = Stages(spark, raw_dir, run_ts)
-    return dormant(stages.detail, stages.deduped_payments, _as_date(as_of, stages.run_date), days)
+    return dormant(stages.detail, stages.deduped_payments, as_date(as_of, stages.run_date), days)

@@ -202,12 +202,6 @@ def premium_rollup_year_status(spark: SparkSession, raw_dir: str, run_ts=None) -
     return warehouse.premium_rollup(Stages(spark, raw_dir, run_ts).fact)
 
 
-def _as_date(value, default: dt.date) -> dt.date:
-    if value is None:
-        return default
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
-
-
 # ------------------------------------------------------- premium in force
 
 def in_force_by_month(policies: DataFrame, through: dt.date) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -67,10 +66,8 @@ def as_utc(ts: dt.datetime | str | None) -> dt.datetime:
     return ts.astimezone(dt.timezone.utc)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def as_date(value: dt.date | str | None, default: dt.date) -> dt.date:
+    """A date parameter given as a date or ISO text; ``default`` when None."""
+    if value is None:
+        return default
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
