@@ -46,6 +46,7 @@ def _function(module: str, name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="lifeflow")
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily")

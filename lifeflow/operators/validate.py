@@ -29,6 +29,7 @@ def flag_errors(df: DataFrame, rules: Sequence[Rule], column: str = ERRORS) -> D
 
 
 def is_valid(column: str = ERRORS) -> Column:
+    """TRUE for rows whose error list is empty."""
     return F.size(F.col(column)) == 0
 
 

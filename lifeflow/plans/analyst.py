@@ -75,14 +75,17 @@ def fact_partitions(spark: SparkSession, layout: Layout, table: str = "fact_poli
 
 
 def load_sizes(spark: SparkSession, layout: Layout, n: int = 10) -> DataFrame:
+    """Fact rows per processing date, newest ``n`` dates first."""
     return warehouse.recent_loads(spark.read.parquet(layout.warehouse("fact_policy_transactions")), n)
 
 
 def book_trend(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Policies, customers and exact premium in every fact snapshot."""
     return warehouse.premium_trend(spark.read.parquet(layout.warehouse("fact_policy_transactions")))
 
 
 def mart_day(spark: SparkSession, layout: Layout, day: dt.date) -> DataFrame:
+    """The summary mart rows of one date, reading only that partition."""
     mart = spark.read.parquet(layout.warehouse("agg_daily_policy_summary"))
     return warehouse.one_day(mart, day).select(*jobs.MART_COLUMNS)
 

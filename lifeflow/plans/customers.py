@@ -22,6 +22,7 @@ USABLE_EMAIL_REGEX = r"(?s).@."
 
 
 def usable_email(c="email") -> F.Column:
+    """TRUE for an e-mail with an '@' that has a character on each side."""
     col = F.col(c) if isinstance(c, str) else c
     return col.isNotNull() & col.rlike(USABLE_EMAIL_REGEX)
 
@@ -65,6 +66,7 @@ def customer_view(dimension: DataFrame, detail: DataFrame, payments: DataFrame,
 
 
 def customer_360(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """One wide row per customer across policies, payments and endorsements."""
     s = Stages(spark, raw_dir, run_ts)
     return customer_view(s.dimension, s.detail, s.deduped_payments, s.endorsements)
 
@@ -86,6 +88,7 @@ def shared_emails(dimension: DataFrame) -> DataFrame:
 
 
 def customer_duplicates_by_email(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """E-mail addresses shared by several customers of the dimension."""
     return shared_emails(Stages(spark, raw_dir).dimension)
 
 
@@ -95,6 +98,7 @@ _SEP = "\u001f"
 
 
 def address_key() -> F.Column:
+    """Normalised street and postal code, or NULL when either is missing."""
     street = F.trim(F.regexp_replace(F.upper(F.col("street_address")), r"\s+", " "))
     postal = F.trim(F.col("postal_code"))
     defined = street.isNotNull() & postal.isNotNull() & (street != "") & (postal != "")
@@ -115,6 +119,7 @@ def households(dimension: DataFrame) -> DataFrame:
 
 
 def household_linking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers grouped into households by shared address or e-mail."""
     return households(Stages(spark, raw_dir).dimension)
 
 
@@ -136,6 +141,7 @@ def changed_after(raw: DataFrame, since: dt.datetime) -> DataFrame:
 
 
 def at_or_before(raw: DataFrame, since: dt.datetime) -> DataFrame:
+    """Rows whose update time reads as an instant at or before ``since``."""
     return raw.where(rules.version_time() <= F.lit(since).cast("timestamp"))
 
 

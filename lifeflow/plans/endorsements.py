@@ -28,6 +28,7 @@ def first_landing(endorsements: DataFrame) -> DataFrame:
 
 
 def premium_impact(endorsements: DataFrame) -> DataFrame:
+    """Per policy: endorsements (each change once) and their net premium change."""
     changes = first_landing(endorsements.where(F.col("policy_id").isNotNull()))
     return (changes.groupBy("policy_id")
             .agg(F.count(F.lit(1)).alias("endorsement_count"),
@@ -36,6 +37,7 @@ def premium_impact(endorsements: DataFrame) -> DataFrame:
 
 
 def endorsement_premium_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per policy: endorsements (each change once) and their net premium change."""
     return premium_impact(Stages(spark, raw_dir).endorsements)
 
 
@@ -45,6 +47,7 @@ def normalized_type(c) -> F.Column:
 
 
 def daily_counts(endorsements: DataFrame) -> DataFrame:
+    """Distinct endorsements per UTC change date and normalised type."""
     return (endorsements
             .groupBy(utc_date("update_timestamp").alias("change_date"),
                      normalized_type(F.col("endorsement_type")).alias("endorsement_type"))
@@ -52,6 +55,7 @@ def daily_counts(endorsements: DataFrame) -> DataFrame:
 
 
 def endorsement_daily_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct endorsements per UTC change date and normalised type."""
     return daily_counts(Stages(spark, raw_dir).endorsements)
 
 

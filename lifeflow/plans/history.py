@@ -39,10 +39,12 @@ def build_customer_history(cleansed_customers: DataFrame) -> DataFrame:
 
 
 def policy_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every valid policy version with a readable update time and the interval during which it was current."""
     return build_policy_history(Stages(spark, raw_dir).valid_policies)
 
 
 def customer_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer version with a readable update time, in dimension columns, with its validity interval."""
     return build_customer_history(Stages(spark, raw_dir).cleansed_customers)
 
 
@@ -58,6 +60,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 
 def policy_status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often policies move between two statuses from one version to the next."""
     return status_transitions(policy_version_history(spark, raw_dir))
 
 
@@ -73,6 +76,7 @@ def premium_changes(history: DataFrame) -> DataFrame:
 
 
 def premium_change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each change of annual premium between consecutive valid versions of a policy."""
     return premium_changes(policy_version_history(spark, raw_dir))
 
 
@@ -100,6 +104,7 @@ def persistency(history: DataFrame, as_of: dt.date, months: int = 13) -> DataFra
 
 
 def persistency_13_month(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Thirteen-month persistency per start-month cohort as of ``as_of`` (default: the run date)."""
     stages = Stages(spark, raw_dir)
     as_of = as_date(as_of, stages.run_date)
     return persistency(build_policy_history(stages.valid_policies), as_of)
@@ -122,5 +127,6 @@ def premium_as_of(payments: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def premium_as_of_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each payment with the policy status and premium in force on its payment date."""
     stages = Stages(spark, raw_dir)
     return premium_as_of(stages.deduped_payments, build_policy_history(stages.valid_policies))

@@ -82,6 +82,7 @@ def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
 
 
 def write_deduped(spark: SparkSession, layout: Layout) -> None:
+    """Keep the latest valid version of each policy; replaces the deduplicated table."""
     overwrite(rules.latest_policies(spark.read.parquet(layout.validated("policies"))), layout.deduped("policies"))
 
 
@@ -117,6 +118,7 @@ def write_summary(spark: SparkSession, layout: Layout, run_ts: dt.datetime) -> N
 
 
 def read_summary_day(spark: SparkSession, layout: Layout, day: dt.date) -> DataFrame:
+    """One processing date of the summary table, in summary column order."""
     table = spark.read.parquet(layout.warehouse("daily_policy_summary"))
     return (table.where(F.col("processing_date") == F.lit(day))
             .select("processing_date", "policy_status", "policy_count", "total_premium",

@@ -67,6 +67,7 @@ def features(detail: DataFrame, payments: DataFrame, as_of: dt.date | None = Non
 
 
 def lapse_features(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Label and model features of every published policy as of ``as_of`` (default: the run date)."""
     s = Stages(spark, raw_dir, run_ts)
     return features(s.detail, s.deduped_payments, as_date(as_of, None))
 
@@ -87,6 +88,7 @@ def _pipeline() -> Pipeline:
 
 
 def is_holdout(policy_id: F.Column) -> F.Column:
+    """Policies kept out of training to measure the model (one in five by key)."""
     return F.pmod(policy_id, F.lit(HOLDOUT_MODULUS)) == 0
 
 
@@ -107,6 +109,7 @@ def train(feature_rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def lapse_model_training(spark: SparkSession, raw_dir: str, run_ts=None, model_path: str | None = None) -> DataFrame:
+    """Train the lapse model, save it to ``model_path`` and report held-out quality."""
     tune(spark)
     model_path = model_path or new_output_dir(spark, "lapse-model")
     return train(lapse_features(spark, raw_dir, run_ts), model_path)

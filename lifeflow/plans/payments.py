@@ -78,6 +78,7 @@ def dedup_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 def payment_history(payments: DataFrame) -> DataFrame:
+    """Per policy: payments, paid and returned counts, amount paid, first and last payment dates."""
     status = F.col("payment_status")
     return (payments.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
             .agg(F.count(F.lit(1)).alias("payment_count"),
@@ -89,10 +90,12 @@ def payment_history(payments: DataFrame) -> DataFrame:
 
 
 def payment_history_per_policy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment history totals per policy over the latest version of each payment."""
     return payment_history(Stages(spark, raw_dir).deduped_payments)
 
 
 def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments and paid amount per payment month and cleansed payment method."""
     paid = F.when(F.col("payment_status") == PAID, F.col("payment_amount"))
     return (Stages(spark, raw_dir).deduped_payments
             .groupBy(month_start("payment_date").alias("payment_month"), "payment_method")
@@ -113,6 +116,7 @@ def late_postings(cleansed: DataFrame, days: int = 30) -> DataFrame:
 
 
 def late_payment_postings(spark: SparkSession, raw_dir: str, days: int = 30) -> DataFrame:
+    """Rows posted more than ``days`` after the payment date, per posting month."""
     return late_postings(Stages(spark, raw_dir).cleansed_payments, days)
 
 
@@ -137,6 +141,7 @@ def reversals(cleansed: DataFrame) -> DataFrame:
 
 
 def payment_reversal_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments first paid and later reversed, returned or bounced, per month of reversal."""
     return reversals(Stages(spark, raw_dir).cleansed_payments)
 
 
@@ -156,6 +161,7 @@ def collection_rate(schedules: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def collection_rate_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Premium billed by schedule against premium collected, per calendar month."""
     stages = Stages(spark, raw_dir)
     return collection_rate(stages.cleansed_schedules, stages.deduped_payments)
 
@@ -174,6 +180,7 @@ def arrears(schedules: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFr
 
 
 def arrears_by_policy(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Installments due against payments received per policy, as of ``as_of`` (default: the run date)."""
     stages = Stages(spark, raw_dir)
     return arrears(stages.cleansed_schedules, stages.deduped_payments, as_date(as_of, stages.run_date))
 
@@ -193,5 +200,6 @@ def dormant(detail: DataFrame, payments: DataFrame, as_of: dt.date, days: int =
 
 def dormant_policies(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None,
                      days: int = 90) -> DataFrame:
+    """Active published policies with no paid premium in the ``days`` up to ``as_of``."""
     stages = Stages(spark, raw_dir, run_ts)
     return dormant(stages.detail, stages.deduped_payments, as_date(as_of, stages.run_date), days)

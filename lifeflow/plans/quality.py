@@ -87,6 +87,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, raw_dir: str, tables=RAW_TABLES) -> DataFrame:
+    """Rows, NULLs and exact distinct values of every column of the raw tables."""
     return _union([profile_table(read_raw(spark, raw_dir, t), t) for t in tables])
 
 
@@ -121,6 +122,7 @@ def duplicate_summary(df: DataFrame, table: str) -> DataFrame:
 
 
 def duplicate_row_report(spark: SparkSession, raw_dir: str, tables=RAW_TABLES) -> DataFrame:
+    """Exact repeated rows and repeated keys of every raw table."""
     return _union([duplicate_summary(read_raw(spark, raw_dir, t), t) for t in tables])
 
 
@@ -157,6 +159,7 @@ def relation_integrity(child: DataFrame, column: str, parent: DataFrame, parent_
 
 
 def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL and dangling references between the raw tables."""
     frames = []
     for child, column, parent, parent_column in RELATIONS:
         frames.append(relation_integrity(read_raw(spark, raw_dir, child), column,
@@ -175,6 +178,7 @@ DATE_TEXT_COLUMNS = (
 
 
 def unreadable_dates(df: DataFrame, table: str, columns) -> DataFrame:
+    """Non-NULL and unreadable values of the listed text date columns of one table."""
     aggs = []
     for i, c in enumerate(columns):
         aggs.append(F.count(c).alias(f"n{i}"))
@@ -186,4 +190,5 @@ def unreadable_dates(df: DataFrame, table: str, columns) -> DataFrame:
 
 
 def unreadable_date_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Non-NULL and unreadable values of every raw text date column."""
     return _union([unreadable_dates(read_raw(spark, raw_dir, t), t, cols) for t, cols in DATE_TEXT_COLUMNS])

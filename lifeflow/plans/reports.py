@@ -47,6 +47,7 @@ def orphans(deduped: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def orphan_policies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deduplicated policies the join to customers drops, with the reason."""
     stages = Stages(spark, raw_dir)
     return orphans(stages.deduped_policies, stages.dimension)
 
@@ -106,6 +107,7 @@ def with_coverage_type(detail: DataFrame, coverages: DataFrame) -> DataFrame:
 
 
 def premium_by_coverage_type(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Published policies and premium per cleansed product type (unknown products as NULL)."""
     stages = Stages(spark, raw_dir, run_ts)
     return (with_coverage_type(stages.detail, stages.cleansed_coverages)
             .groupBy("coverage_type")
@@ -138,6 +140,7 @@ def status_by_coverage_pivot(spark: SparkSession, raw_dir: str, run_ts=None) ->
 
 
 def enrollment_by_state(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Published policies, customers and premium per normalised state and status."""
     state = F.trim(F.upper("state_province")).alias("state")
     return (Stages(spark, raw_dir, run_ts).detail.groupBy(state, "policy_status")
             .agg(F.count(F.lit(1)).alias("policy_count"),
@@ -146,6 +149,7 @@ def enrollment_by_state(spark: SparkSession, raw_dir: str, run_ts=None) -> DataF
 
 
 def age_band(age) -> F.Column:
+    """The age band label of an age in whole years; implausible or missing ages are UNKNOWN."""
     band = None
     for label, low, high in AGE_BANDS:
         cond = (age >= low) & (age <= high)
@@ -154,6 +158,7 @@ def age_band(age) -> F.Column:
 
 
 def customer_age_band_summary(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Published policies, customers and average premium per policyholder age band."""
     age = whole_years_between("date_of_birth", "processing_date")
     return (Stages(spark, raw_dir, run_ts).detail
             .groupBy(age_band(age).alias("age_band"))
@@ -163,6 +168,7 @@ def customer_age_band_summary(spark: SparkSession, raw_dir: str, run_ts=None) ->
 
 
 def multi_policy_customers(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Customers holding two or more published policies, with their total premium."""
     return (Stages(spark, raw_dir, run_ts).detail
             .groupBy("customer_id")
             .agg(F.first("full_name").alias("full_name"),
@@ -189,16 +195,19 @@ def top_customers(detail: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_customers_by_premium(spark: SparkSession, raw_dir: str, run_ts=None, k: int = 100) -> DataFrame:
+    """The ``k`` customers paying the most premium across their published policies."""
     return top_customers(Stages(spark, raw_dir, run_ts).detail, k)
 
 
 # ------------------------------------------------------ one fact snapshot
 
 def quarterly_enrollment_report(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Policies, customers and exact premium per effective year, quarter and status of one fact snapshot."""
     return warehouse.quarterly_enrollment(Stages(spark, raw_dir, run_ts).fact)
 
 
 def premium_rollup_year_status(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+    """Year x status premium with year subtotals and a grand total, from one fact snapshot."""
     return warehouse.premium_rollup(Stages(spark, raw_dir, run_ts).fact)
 
 

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
     return path
 
 
 def partition_path(root: str, column: str, value) -> str:
+    """The folder of partition ``column=value`` under ``root``."""
     return f"{root.rstrip('/')}/{column}={value}"
 
 
@@ -43,11 +45,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root``, sorted."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -63,6 +67,7 @@ def write_version(df: DataFrame, root: str) -> str:
 
 
 def current_version_path(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder of a versioned table, or None."""
     for name in reversed(list_subfolders(spark, root)):
         if name.startswith("_version=") and path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
             return f"{root.rstrip('/')}/{name}"
@@ -89,6 +94,7 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_version(df: DataFrame, root: str, batch_id: int) -> str:
+    """(Over)write the version of a table that micro-batch ``batch_id`` produces."""
     path = _batch_folder(root, batch_id)
     df.write.mode("overwrite").parquet(path)
     return path

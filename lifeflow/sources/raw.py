@@ -19,6 +19,7 @@ RAW_TABLES = (
 
 
 def raw_path(raw_dir: str, table: str) -> str:
+    """Where a raw table lives under a raw folder."""
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
 
 

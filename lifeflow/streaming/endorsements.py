@@ -46,4 +46,5 @@ def land_endorsements(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 
 def endorsement_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The endorsements stored by the stream, without the batch column."""
     return spark.read.parquet(sink_dir).select(*ENDORSEMENTS_RAW.fieldNames())
