@@ -85,3 +85,27 @@ def lagged_landing_read(spark: SparkSession, raw_dir: str, run_date: dt.date | s
     elif isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
     return read_landing(table, run_date - dt.timedelta(days=lag))
+
+
+def landing_latency(endorsements: DataFrame, sla_days: int = 2) -> DataFrame:
+    """Per landing day: rows landed, how many arrived within ``sla_days`` of
+    the change (UTC dates), the largest and mean delay in days, and how many
+    rows repeat a change that had already landed on an earlier day.
+
+    The first landing of each change is a partial aggregation joined back by
+    endorsement_id, so no change group is ever sorted as a whole.
+    """
+    first = endorsements.groupBy("endorsement_id").agg(F.min("landing_date").alias("_first_landing"))
+    delay = F.datediff("landing_date", utc_date("update_timestamp"))
+    return (endorsements.join(first, "endorsement_id")
+            .groupBy("landing_date")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.count_if(delay <= sla_days).alias("within_sla_count"),
+                 F.max(delay).alias("max_delay_days"),
+                 F.avg(delay).alias("avg_delay_days"),
+                 F.count_if(F.col("landing_date") > F.col("_first_landing")).alias("relanded_count")))
+
+
+def landing_latency_report(spark: SparkSession, raw_dir: str, sla_days: int = 2) -> DataFrame:
+    """How well each daily landing meets the T+2 delivery target."""
+    return landing_latency(Stages(spark, raw_dir).endorsements, sla_days)

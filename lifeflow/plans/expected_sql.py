@@ -549,6 +549,17 @@ FROM months LEFT JOIN dd ON dd.effective_date <= months.month_end
 GROUP BY months.month_end"""
 
 
+LANDING_LATENCY_REPORT = """
+WITH e AS (
+  SELECT *, datediff('day', CAST(timezone('UTC', update_timestamp) AS DATE), landing_date) AS delay,
+         min(landing_date) OVER (PARTITION BY endorsement_id) AS first_landing
+  FROM endorsements_raw)
+SELECT landing_date, CAST(count(*) AS BIGINT) AS row_count, CAST(count_if(delay <= 2) AS BIGINT) AS within_sla_count,
+       CAST(max(delay) AS INTEGER) AS max_delay_days, avg(delay) AS avg_delay_days,
+       CAST(count_if(landing_date > first_landing) AS BIGINT) AS relanded_count
+FROM e GROUP BY landing_date"""
+
+
 def load_all() -> dict[str, str]:
     """Query name -> expected-result SQL, for every query stated here."""
     return {name.lower(): value for name, value in globals().items()
@@ -574,4 +585,5 @@ QUERY_NAMES = {
     "raw_table_import", "modulo_sliced_import", "query_import_policies", "incremental_policy_merge",
     "incremental_customer_merge", "streaming_endorsement_landing", "streaming_policy_upsert",
     "streaming_payment_daily_totals", "streaming_validation_counts", "premium_in_force_monthly",
+    "landing_latency_report",
 }

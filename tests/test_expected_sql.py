@@ -68,6 +68,7 @@ QUERIES = {
     "endorsement_premium_impact": endorsements.endorsement_premium_impact,
     "endorsement_daily_counts": endorsements.endorsement_daily_counts,
     "lagged_landing_read": endorsements.lagged_landing_read,
+    "landing_latency_report": endorsements.landing_latency_report,
     "customer_360": customers.customer_360,
     "customer_duplicates_by_email": customers.customer_duplicates_by_email,
     "incremental_policy_merge": customers.incremental_policy_merge,
