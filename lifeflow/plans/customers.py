@@ -65,9 +65,9 @@ def customer_view(dimension: DataFrame, detail: DataFrame, payments: DataFrame,
         F.coalesce("endorsement_count", zero).alias("endorsement_count"))
 
 
-def customer_360(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def customer_360(spark: SparkSession, raw_dir: str, run_ts=None, warehouse_dir: str | None = None) -> DataFrame:
     """One wide row per customer across policies, payments and endorsements."""
-    s = Stages(spark, raw_dir, run_ts)
+    s = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return customer_view(s.dimension, s.detail, s.deduped_payments, s.endorsements)
 
 
@@ -87,9 +87,9 @@ def shared_emails(dimension: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("customer_id")).alias("customer_ids")))
 
 
-def customer_duplicates_by_email(spark: SparkSession, raw_dir: str) -> DataFrame:
+def customer_duplicates_by_email(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """E-mail addresses shared by several customers of the dimension."""
-    return shared_emails(Stages(spark, raw_dir).dimension)
+    return shared_emails(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).dimension)
 
 
 # ------------------------------------------------------------ households
@@ -118,9 +118,9 @@ def households(dimension: DataFrame) -> DataFrame:
             .select("customer_id", F.col("component").alias("household_id"), "household_size"))
 
 
-def household_linking(spark: SparkSession, raw_dir: str) -> DataFrame:
+def household_linking(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Customers grouped into households by shared address or e-mail."""
-    return households(Stages(spark, raw_dir).dimension)
+    return households(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).dimension)
 
 
 # ------------------------------------------------------ incremental merge

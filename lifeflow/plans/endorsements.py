@@ -36,9 +36,9 @@ def premium_impact(endorsements: DataFrame) -> DataFrame:
                  F.max("update_timestamp").alias("last_change_at")))
 
 
-def endorsement_premium_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+def endorsement_premium_impact(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per policy: endorsements (each change once) and their net premium change."""
-    return premium_impact(Stages(spark, raw_dir).endorsements)
+    return premium_impact(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements)
 
 
 def normalized_type(c) -> F.Column:
@@ -54,9 +54,9 @@ def daily_counts(endorsements: DataFrame) -> DataFrame:
             .agg(F.count_distinct("endorsement_id").alias("endorsement_count")))
 
 
-def endorsement_daily_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def endorsement_daily_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct endorsements per UTC change date and normalised type."""
-    return daily_counts(Stages(spark, raw_dir).endorsements)
+    return daily_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements)
 
 
 def read_landing(endorsements: DataFrame, landing: dt.date) -> DataFrame:
@@ -70,13 +70,13 @@ def read_landing(endorsements: DataFrame, landing: dt.date) -> DataFrame:
 
 
 def lagged_landing_read(spark: SparkSession, raw_dir: str, run_date: dt.date | str | None = None,
-                        lag: int = 2) -> DataFrame:
+                        lag: int = 2, warehouse_dir: str | None = None) -> DataFrame:
     """For run date D, the landing of D minus ``lag`` days (T+2 by default).
 
     Without a run date the newest landing is processed, i.e. D is the newest
     landing date plus ``lag``.
     """
-    table = Stages(spark, raw_dir).endorsements
+    table = Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements
     if run_date is None:
         newest = table.agg(F.max("landing_date")).first()[0]
         if newest is None:
@@ -106,6 +106,7 @@ def landing_latency(endorsements: DataFrame, sla_days: int = 2) -> DataFrame:
                  F.count_if(F.col("landing_date") > F.col("_first_landing")).alias("relanded_count")))
 
 
-def landing_latency_report(spark: SparkSession, raw_dir: str, sla_days: int = 2) -> DataFrame:
+def landing_latency_report(spark: SparkSession, raw_dir: str, sla_days: int = 2,
+        warehouse_dir: str | None = None) -> DataFrame:
     """How well each daily landing meets the T+2 delivery target."""
-    return landing_latency(Stages(spark, raw_dir).endorsements, sla_days)
+    return landing_latency(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements, sla_days)

@@ -38,14 +38,14 @@ def build_customer_history(cleansed_customers: DataFrame) -> DataFrame:
     return hist.select(*conformed, "valid_from", "valid_to", "is_current")
 
 
-def policy_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+def policy_version_history(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every valid policy version with a readable update time and the interval during which it was current."""
-    return build_policy_history(Stages(spark, raw_dir).valid_policies)
+    return build_policy_history(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).valid_policies)
 
 
-def customer_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every customer version with a readable update time, in dimension columns, with its validity interval."""
-    return build_customer_history(Stages(spark, raw_dir).cleansed_customers)
+    return build_customer_history(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_customers)
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
@@ -103,9 +103,10 @@ def persistency(history: DataFrame, as_of: dt.date, months: int = 13) -> DataFra
             .withColumn("persistency_rate", F.col("persisted_count") / F.col("eligible_count")))
 
 
-def persistency_13_month(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def persistency_13_month(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Thirteen-month persistency per start-month cohort as of ``as_of`` (default: the run date)."""
-    stages = Stages(spark, raw_dir)
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
     as_of = as_date(as_of, stages.run_date)
     return persistency(build_policy_history(stages.valid_policies), as_of)
 
@@ -126,7 +127,7 @@ def premium_as_of(payments: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select("payment_id", "policy_id", "payment_date", "payment_amount", "policy_status", "premium_amount")
 
 
-def premium_as_of_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+def premium_as_of_payment(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each payment with the policy status and premium in force on its payment date."""
-    stages = Stages(spark, raw_dir)
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
     return premium_as_of(stages.deduped_payments, build_policy_history(stages.valid_policies))

@@ -66,9 +66,10 @@ def features(detail: DataFrame, payments: DataFrame, as_of: dt.date | None = Non
     )
 
 
-def lapse_features(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None) -> DataFrame:
+def lapse_features(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Label and model features of every published policy as of ``as_of`` (default: the run date)."""
-    s = Stages(spark, raw_dir, run_ts)
+    s = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return features(s.detail, s.deduped_payments, as_date(as_of, None))
 
 
@@ -125,11 +126,11 @@ def score(feature_rows: DataFrame, detail: DataFrame, model_path: str) -> DataFr
 
 
 def lapse_scoring(spark: SparkSession, raw_dir: str, run_ts=None, model_path: str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, warehouse_dir: str | None = None) -> DataFrame:
     """Score active policies with the saved model (trained first when no
     model path is given) and write the scores partitioned by processing date."""
     tune(spark)
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     feats = features(stages.detail, stages.deduped_payments)
     if model_path is None:
         model_path = new_output_dir(spark, "lapse-model")

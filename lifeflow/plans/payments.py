@@ -35,33 +35,36 @@ def _layout(spark, out_dir, label):
 
 # ------------------------------------------------------------ cleansing jobs
 
-def cleanse_payments(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def cleanse_payments(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Write the cleansed payments table (one row per raw row)."""
     layout = _layout(tune(spark), out_dir, "payments")
-    overwrite(Stages(spark, raw_dir).cleansed_payments, layout.cleansed("payments"))
+    overwrite(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_payments, layout.cleansed("payments"))
     return spark.read.parquet(layout.cleansed("payments"))
 
 
-def cleanse_coverages(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def cleanse_coverages(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Write the cleansed coverage catalogue."""
     layout = _layout(tune(spark), out_dir, "coverages")
-    overwrite(Stages(spark, raw_dir).cleansed_coverages, layout.cleansed("coverages"))
+    overwrite(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_coverages, layout.cleansed("coverages"))
     return spark.read.parquet(layout.cleansed("coverages"))
 
 
-def cleanse_schedules(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def cleanse_schedules(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Write the cleansed premium schedules (one row per schedule_id)."""
     layout = _layout(tune(spark), out_dir, "schedules")
-    overwrite(Stages(spark, raw_dir).cleansed_schedules, layout.cleansed("schedules"))
+    overwrite(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_schedules, layout.cleansed("schedules"))
     return spark.read.parquet(layout.cleansed("schedules"))
 
 
 def validate_payments(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
-                      payment_rules=None) -> DataFrame:
+                      payment_rules=None, warehouse_dir: str | None = None) -> DataFrame:
     """Validate cleansed payments; valid rows and the payments quarantine are
     written, and every row is returned with its (possibly empty) error list."""
     layout = _layout(tune(spark), out_dir, "payments")
-    flagged = flag_errors(Stages(spark, raw_dir).cleansed_payments, payment_rules or rules.payment_rules())
+    flagged = flag_errors(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_payments, payment_rules or rules.payment_rules())
     overwrite(flagged, layout.state("payments_flagged"))
     written = spark.read.parquet(layout.state("payments_flagged"))
     valid, rejected = split_valid(written)
@@ -70,9 +73,9 @@ def validate_payments(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     return written
 
 
-def dedup_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dedup_payments(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest posted version of each payment."""
-    return Stages(spark, raw_dir).deduped_payments
+    return Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_payments
 
 
 # ----------------------------------------------------------------- reports
@@ -89,15 +92,15 @@ def payment_history(payments: DataFrame) -> DataFrame:
                  F.max("payment_date").alias("last_payment_date")))
 
 
-def payment_history_per_policy(spark: SparkSession, raw_dir: str) -> DataFrame:
+def payment_history_per_policy(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Payment history totals per policy over the latest version of each payment."""
-    return payment_history(Stages(spark, raw_dir).deduped_payments)
+    return payment_history(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_payments)
 
 
-def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+def payment_method_mix(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Payments and paid amount per payment month and cleansed payment method."""
     paid = F.when(F.col("payment_status") == PAID, F.col("payment_amount"))
-    return (Stages(spark, raw_dir).deduped_payments
+    return (Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_payments
             .groupBy(month_start("payment_date").alias("payment_month"), "payment_method")
             .agg(F.count(F.lit(1)).alias("payment_count"),
                  F.coalesce(F.sum(paid), F.lit(0.0)).alias("paid_amount")))
@@ -115,9 +118,10 @@ def late_postings(cleansed: DataFrame, days: int = 30) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, F.col("payment_amount"))), F.lit(0.0)).alias("late_amount")))
 
 
-def late_payment_postings(spark: SparkSession, raw_dir: str, days: int = 30) -> DataFrame:
+def late_payment_postings(spark: SparkSession, raw_dir: str, days: int = 30,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Rows posted more than ``days`` after the payment date, per posting month."""
-    return late_postings(Stages(spark, raw_dir).cleansed_payments, days)
+    return late_postings(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_payments, days)
 
 
 def reversals(cleansed: DataFrame) -> DataFrame:
@@ -140,9 +144,9 @@ def reversals(cleansed: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.coalesce("payment_amount", F.lit(0.0))), F.lit(0.0)).alias("reversed_amount")))
 
 
-def payment_reversal_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+def payment_reversal_report(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Payments first paid and later reversed, returned or bounced, per month of reversal."""
-    return reversals(Stages(spark, raw_dir).cleansed_payments)
+    return reversals(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).cleansed_payments)
 
 
 def collection_rate(schedules: DataFrame, payments: DataFrame) -> DataFrame:
@@ -160,9 +164,9 @@ def collection_rate(schedules: DataFrame, payments: DataFrame) -> DataFrame:
                        F.when(amount_due != 0, collected / amount_due).alias("collection_rate"))
 
 
-def collection_rate_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+def collection_rate_monthly(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Premium billed by schedule against premium collected, per calendar month."""
-    stages = Stages(spark, raw_dir)
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
     return collection_rate(stages.cleansed_schedules, stages.deduped_payments)
 
 
@@ -179,9 +183,10 @@ def arrears(schedules: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFr
                          F.greatest(F.col("amount_due") - amount_paid, F.lit(0.0)).alias("arrears"))
 
 
-def arrears_by_policy(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def arrears_by_policy(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Installments due against payments received per policy, as of ``as_of`` (default: the run date)."""
-    stages = Stages(spark, raw_dir)
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
     return arrears(stages.cleansed_schedules, stages.deduped_payments, as_date(as_of, stages.run_date))
 
 
@@ -199,7 +204,7 @@ def dormant(detail: DataFrame, payments: DataFrame, as_of: dt.date, days: int =
 
 
 def dormant_policies(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.date | str | None = None,
-                     days: int = 90) -> DataFrame:
+                     days: int = 90, warehouse_dir: str | None = None) -> DataFrame:
     """Active published policies with no paid premium in the ``days`` up to ``as_of``."""
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return dormant(stages.detail, stages.deduped_payments, as_date(as_of, stages.run_date), days)

@@ -26,14 +26,14 @@ MAX_PLAUSIBLE_AGE = 120
 
 # ------------------------------------------------------------ validation
 
-def validation_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validation_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Valid, rejected and total policy rows of one validation run."""
-    return outcome_counts(Stages(spark, raw_dir).flagged_policies)
+    return outcome_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).flagged_policies)
 
 
-def validation_error_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validation_error_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantined rows per error code; all four codes always appear."""
-    return error_code_counts(Stages(spark, raw_dir).quarantined_policies, rules.POLICY_ERROR_CODES)
+    return error_code_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).quarantined_policies, rules.POLICY_ERROR_CODES)
 
 
 def orphans(deduped: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -46,13 +46,14 @@ def orphans(deduped: DataFrame, dimension: DataFrame) -> DataFrame:
     return null_ref.unionByName(unknown)
 
 
-def orphan_policies(spark: SparkSession, raw_dir: str) -> DataFrame:
+def orphan_policies(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Deduplicated policies the join to customers drops, with the reason."""
-    stages = Stages(spark, raw_dir)
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
     return orphans(stages.deduped_policies, stages.dimension)
 
 
-def stage_reconciliation(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def stage_reconciliation(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Row counts at each stage of one daily build, in stage order.
 
     Two aggregations: one over the flagged rows (raw, valid, rejected) and
@@ -60,7 +61,7 @@ def stage_reconciliation(spark: SparkSession, raw_dir: str, run_ts=None) -> Data
     has one row per customer, so unmatched rows are the orphans and matched
     rows are exactly the published detail.
     """
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     counts = outcome_counts(stages.flagged_policies).selectExpr(
         "stack(3, 1, 'raw', total_count, 2, 'valid', valid_count, 3, 'rejected', rejected_count) "
         "AS (stage_order, stage, row_count)")
@@ -76,26 +77,27 @@ def stage_reconciliation(spark: SparkSession, raw_dir: str, run_ts=None) -> Data
 
 # --------------------------------------------------------- policy reports
 
-def monthly_new_enrollments(spark: SparkSession, raw_dir: str) -> DataFrame:
+def monthly_new_enrollments(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """New policies and premium per month of cover start."""
-    return (Stages(spark, raw_dir).deduped_policies
+    return (Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_policies
             .groupBy(month_start("effective_date").alias("effective_month"))
             .agg(F.count(F.lit(1)).alias("policy_count"), F.sum("premium_amount").alias("total_premium")))
 
 
-def lapse_rate_by_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
+def lapse_rate_by_cohort(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Share of deduplicated policies now lapsed, per start year."""
-    return (Stages(spark, raw_dir).deduped_policies
+    return (Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_policies
             .groupBy(F.year("effective_date").alias("effective_year"))
             .agg(F.count(F.lit(1)).alias("policy_count"),
                  F.count_if(F.col("policy_status") == "LAPSED").alias("lapsed_count"))
             .withColumn("lapse_rate", F.col("lapsed_count") / F.col("policy_count")))
 
 
-def approx_distinct_customers_by_status(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers_by_status(spark: SparkSession, raw_dir: str, rsd: float = 0.02,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Approximate distinct customers per status (HyperLogLog++ sketches,
     merged across partitions; no exact distinct shuffle)."""
-    return (Stages(spark, raw_dir).deduped_policies.where(F.col("customer_id").isNotNull())
+    return (Stages(spark, raw_dir, warehouse_dir=warehouse_dir).deduped_policies.where(F.col("customer_id").isNotNull())
             .groupBy("policy_status")
             .agg(F.count(F.lit(1)).alias("policy_count"),
                  F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
@@ -106,9 +108,10 @@ def with_coverage_type(detail: DataFrame, coverages: DataFrame) -> DataFrame:
     return detail.join(coverages.select("coverage_id", "coverage_type"), "coverage_id", "left")
 
 
-def premium_by_coverage_type(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def premium_by_coverage_type(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Published policies and premium per cleansed product type (unknown products as NULL)."""
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return (with_coverage_type(stages.detail, stages.cleansed_coverages)
             .groupBy("coverage_type")
             .agg(F.count(F.lit(1)).alias("policy_count"),
@@ -116,10 +119,11 @@ def premium_by_coverage_type(spark: SparkSession, raw_dir: str, run_ts=None) ->
                  (F.sum("premium_amount") / F.count(F.lit(1))).alias("average_premium")))
 
 
-def approx_premium_quantiles(spark: SparkSession, raw_dir: str, run_ts=None, accuracy: int = 10_000) -> DataFrame:
+def approx_premium_quantiles(spark: SparkSession, raw_dir: str, run_ts=None, accuracy: int = 10_000,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Median, 90th and 99th percentile premium per product type from
     mergeable quantile sketches (rank error at most 1/accuracy of n)."""
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     q = F.percentile_approx("premium_amount", [0.5, 0.9, 0.99], accuracy)
     return (with_coverage_type(stages.detail, stages.cleansed_coverages)
             .groupBy("coverage_type")
@@ -128,10 +132,11 @@ def approx_premium_quantiles(spark: SparkSession, raw_dir: str, run_ts=None, acc
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def status_by_coverage_pivot(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def status_by_coverage_pivot(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Policies per product type, one column per main status (a pivot done
     as conditional counts in one aggregation)."""
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     status = F.col("policy_status")
     counts = [F.count_if(status == s).alias(s.lower()) for s in MAIN_STATUSES]
     other = F.count_if(status.isNull() | ~status.isin(*MAIN_STATUSES)).alias("other_status")
@@ -139,10 +144,11 @@ def status_by_coverage_pivot(spark: SparkSession, raw_dir: str, run_ts=None) ->
             .groupBy("coverage_type").agg(*counts, other))
 
 
-def enrollment_by_state(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def enrollment_by_state(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Published policies, customers and premium per normalised state and status."""
     state = F.trim(F.upper("state_province")).alias("state")
-    return (Stages(spark, raw_dir, run_ts).detail.groupBy(state, "policy_status")
+    return (Stages(spark, raw_dir, run_ts, warehouse_dir).detail.groupBy(state, "policy_status")
             .agg(F.count(F.lit(1)).alias("policy_count"),
                  F.count_distinct("customer_id").alias("customer_count"),
                  F.sum("premium_amount").alias("total_premium")))
@@ -157,22 +163,23 @@ def age_band(age) -> F.Column:
     return band.otherwise("UNKNOWN")
 
 
-def customer_age_band_summary(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def customer_age_band_summary(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Published policies, customers and average premium per policyholder age band."""
     age = whole_years_between("date_of_birth", "processing_date")
-    return (Stages(spark, raw_dir, run_ts).detail
+    return (Stages(spark, raw_dir, run_ts, warehouse_dir).detail
             .groupBy(age_band(age).alias("age_band"))
             .agg(F.count(F.lit(1)).alias("policy_count"),
                  F.count_distinct("customer_id").alias("customer_count"),
                  F.avg("premium_amount").alias("average_premium")))
 
 
-def multi_policy_customers(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def multi_policy_customers(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Customers holding two or more published policies, with their total premium."""
-    return (Stages(spark, raw_dir, run_ts).detail
-            .groupBy("customer_id")
-            .agg(F.first("full_name").alias("full_name"),
-                 F.count(F.lit(1)).alias("policy_count"),
+    return (Stages(spark, raw_dir, run_ts, warehouse_dir).detail
+            .groupBy("customer_id", "full_name")
+            .agg(F.count(F.lit(1)).alias("policy_count"),
                  F.sum("premium_amount").alias("total_premium"),
                  F.count_distinct("policy_status").alias("status_count"))
             .where(F.col("policy_count") >= 2))
@@ -184,9 +191,11 @@ def top_customers(detail: DataFrame, k: int = 100) -> DataFrame:
     ``orderBy().limit(k)`` plans a per-partition top-k merged on one task,
     so only k rows per partition move; ranking then runs over k rows.
     """
-    per_customer = (detail.groupBy("customer_id")
-                    .agg(F.first("full_name").alias("full_name"),
-                         F.sum("premium_amount").alias("total_premium"),
+    # full_name comes from the one dimension row of each customer, so
+    # grouping by it as well keeps one group per customer (and a hash
+    # aggregation, which a first() over text would turn into a sort).
+    per_customer = (detail.groupBy("customer_id", "full_name")
+                    .agg(F.sum("premium_amount").alias("total_premium"),
                          F.count(F.lit(1)).alias("policy_count")))
     order = [F.col("total_premium").desc(), F.col("customer_id").asc()]
     top = per_customer.orderBy(*order).limit(k)
@@ -194,21 +203,24 @@ def top_customers(detail: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "customer_id", "full_name", "total_premium", "policy_count")
 
 
-def top_customers_by_premium(spark: SparkSession, raw_dir: str, run_ts=None, k: int = 100) -> DataFrame:
+def top_customers_by_premium(spark: SparkSession, raw_dir: str, run_ts=None, k: int = 100,
+        warehouse_dir: str | None = None) -> DataFrame:
     """The ``k`` customers paying the most premium across their published policies."""
-    return top_customers(Stages(spark, raw_dir, run_ts).detail, k)
+    return top_customers(Stages(spark, raw_dir, run_ts, warehouse_dir).detail, k)
 
 
 # ------------------------------------------------------ one fact snapshot
 
-def quarterly_enrollment_report(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def quarterly_enrollment_report(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Policies, customers and exact premium per effective year, quarter and status of one fact snapshot."""
-    return warehouse.quarterly_enrollment(Stages(spark, raw_dir, run_ts).fact)
+    return warehouse.quarterly_enrollment(Stages(spark, raw_dir, run_ts, warehouse_dir).fact)
 
 
-def premium_rollup_year_status(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def premium_rollup_year_status(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """Year x status premium with year subtotals and a grand total, from one fact snapshot."""
-    return warehouse.premium_rollup(Stages(spark, raw_dir, run_ts).fact)
+    return warehouse.premium_rollup(Stages(spark, raw_dir, run_ts, warehouse_dir).fact)
 
 
 # ------------------------------------------------------- premium in force
@@ -243,7 +255,8 @@ def in_force_by_month(policies: DataFrame, through: dt.date) -> DataFrame:
         F.sum(F.coalesce("p", F.lit(0))).over(running).cast("decimal(20,2)").alias("premium_in_force"))
 
 
-def premium_in_force_monthly(spark: SparkSession, raw_dir: str, run_ts=None) -> DataFrame:
+def premium_in_force_monthly(spark: SparkSession, raw_dir: str, run_ts=None,
+        warehouse_dir: str | None = None) -> DataFrame:
     """The book at every month end, from the deduplicated valid policies."""
-    stages = Stages(spark, raw_dir, run_ts)
+    stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return in_force_by_month(stages.deduped_policies, stages.run_date)

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from lifeflow.functions import parse_text_timestamp, to_money
 from lifeflow.operators.validate import flag_errors, split_valid
 from lifeflow.plans import rules
+from lifeflow.plans.layout import Layout
 from lifeflow.session import as_utc, tune
+from lifeflow.sinks.parquet import partition_path, path_exists
 from lifeflow.sources.raw import read_raw
 
 
@@ -53,24 +55,49 @@ def conform_fact(detail: DataFrame) -> DataFrame:
 
 
 class Stages:
-    """Every stage of one daily build over the raw tables in ``raw_dir``."""
+    """Every stage of one daily build over the raw tables in ``raw_dir``.
 
-    def __init__(self, spark: SparkSession, raw_dir: str, run_ts: dt.datetime | str | None = None):
+    With ``warehouse_dir`` (the output root of a daily run) every stage that
+    run has already written is read from its table instead of being
+    recomputed -- the cleansed, validated and deduplicated policies, the
+    customer dimension, and the run date's detail and fact partitions -- so
+    reports cost a scan of the published tables, not a rebuild.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, run_ts: dt.datetime | str | None = None,
+                 warehouse_dir: str | None = None):
         self.spark = tune(spark)
         self.raw_dir = raw_dir
         self.run_ts = as_utc(run_ts)
+        self.layout = Layout(warehouse_dir) if warehouse_dir else None
 
     @property
     def run_date(self) -> dt.date:
         return self.run_ts.date()
 
+    def _published(self, path_of, *parts) -> DataFrame | None:
+        if self.layout is None:
+            return None
+        path = path_of(*parts)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def _published_day(self, table: str) -> DataFrame | None:
+        if self.layout is None:
+            return None
+        root = self.layout.warehouse(table)
+        if not path_exists(self.spark, partition_path(root, "processing_date", self.run_date)):
+            return None
+        return self.spark.read.parquet(root).where(F.col("processing_date") == F.lit(self.run_date))
+
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, table)
+        landed = self._published(self.layout.raw, table) if self.layout else None
+        return landed if landed is not None else read_raw(self.spark, self.raw_dir, table)
 
     # policies
     @cached_property
     def cleansed_policies(self) -> DataFrame:
-        return rules.cleanse_policies(self.raw("policies_raw"))
+        published = self._published(self.layout.cleansed, "policies") if self.layout else None
+        return published if published is not None else rules.cleanse_policies(self.raw("policies_raw"))
 
     @cached_property
     def flagged_policies(self) -> DataFrame:
@@ -78,33 +105,42 @@ class Stages:
 
     @cached_property
     def valid_policies(self) -> DataFrame:
-        return split_valid(self.flagged_policies)[0]
+        published = self._published(self.layout.validated, "policies") if self.layout else None
+        return published if published is not None else split_valid(self.flagged_policies)[0]
 
     @cached_property
     def quarantined_policies(self) -> DataFrame:
-        return split_valid(self.flagged_policies)[1]
+        published = self._published(self.layout.quarantine, "policies") if self.layout else None
+        return published if published is not None else split_valid(self.flagged_policies)[1]
 
     @cached_property
     def deduped_policies(self) -> DataFrame:
-        return rules.latest_policies(self.valid_policies)
+        published = self._published(self.layout.deduped, "policies") if self.layout else None
+        return published if published is not None else rules.latest_policies(self.valid_policies)
 
     # customers
     @cached_property
     def cleansed_customers(self) -> DataFrame:
-        return rules.cleanse_customers(self.raw("customers_raw"))
+        published = self._published(self.layout.cleansed, "customers") if self.layout else None
+        return published if published is not None else rules.cleanse_customers(self.raw("customers_raw"))
 
     @cached_property
     def dimension(self) -> DataFrame:
+        published = self._published(self.layout.warehouse, "dim_customer") if self.layout else None
+        if published is not None:
+            return published
         return rules.conform_customer(rules.latest_customers(self.cleansed_customers))
 
     # published
     @cached_property
     def detail(self) -> DataFrame:
-        return publish(self.deduped_policies, self.dimension, self.run_ts)
+        published = self._published_day("policies_final")
+        return published if published is not None else publish(self.deduped_policies, self.dimension, self.run_ts)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return conform_fact(self.detail)
+        published = self._published_day("fact_policy_transactions")
+        return published if published is not None else conform_fact(self.detail)
 
     # other entities
     @cached_property

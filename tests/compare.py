@@ -54,7 +54,7 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def _rows_close(got, want) -> bool:
+def rows_close(got, want) -> bool:
     return len(got) == len(want) and all(
         len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
 
@@ -64,6 +64,6 @@ def assert_same(spark_df, raw_dir: str, sql: str) -> None:
     assert spark_df.columns == columns, (spark_df.columns, columns)
     got = normalise(tuple(r) for r in spark_df.collect())
     want = normalise(expected)
-    if not _rows_close(got, want):
-        pairs = [(g, w) for g, w in zip(got, want) if not _rows_close([g], [w])][:5]
+    if not rows_close(got, want):
+        pairs = [(g, w) for g, w in zip(got, want) if not rows_close([g], [w])][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; first differences (got, want): {pairs}")

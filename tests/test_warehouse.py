@@ -84,3 +84,25 @@ def test_run_stops_after_requested_step_and_rerun_completes(spark, small_dir):
     assert full.count() > 0
     with pytest.raises(ValueError):
         jobs.daily_policy_run(spark, small_dir, out, run_ts, until="no-such-step")
+
+
+def test_reports_over_the_published_warehouse_match_a_rebuild(spark, small_dir):
+    from lifeflow.plans import customers, history, reports
+    from tests.compare import normalise, rows_close
+
+    out = new_output_dir(spark, "published")
+    run_ts = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+    jobs.daily_policy_run(spark, small_dir, out, run_ts)
+    jobs.write_fact(spark, jobs.Layout(out), run_ts)
+    for build in (lambda **kw: customers.customer_360(spark, small_dir, run_ts, **kw),
+                  lambda **kw: reports.status_by_coverage_pivot(spark, small_dir, run_ts, **kw),
+                  lambda **kw: reports.validation_error_counts(spark, small_dir, **kw),
+                  lambda **kw: reports.quarterly_enrollment_report(spark, small_dir, run_ts, **kw),
+                  lambda **kw: history.premium_as_of_payment(spark, small_dir, **kw)):
+        rebuilt = normalise(tuple(r) for r in build().collect())
+        published = build(warehouse_dir=out)
+        assert rows_close(normalise(tuple(r) for r in published.collect()), rebuilt)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = reports.multi_policy_customers(spark, small_dir, run_ts, warehouse_dir=out)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "row_number" not in plan and "policies_final" in plan
