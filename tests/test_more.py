@@ -16,7 +16,7 @@ from tests.compare import assert_same
 LAYOUT = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?")
 
 
-def _reference_parse(text):
+def _plain_python_parse(text):
     if text is None or not LAYOUT.fullmatch(text) or not text.isascii():
         return None
     try:
@@ -43,7 +43,7 @@ def test_date_time_parsing_matches_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     rows = df.select("s", parse_text_timestamp("s").alias("t"), parse_text_date("s").alias("d")).collect()
     for row in rows:
-        want = _reference_parse(row.s)
+        want = _plain_python_parse(row.s)
         assert row.t == want, row.s
         assert row.d == (want.date() if want else None), row.s
 
