@@ -21,7 +21,7 @@ from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
 from lifeflow.plans import rules
 from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, WAREHOUSE_TABLES
 from lifeflow.plans.layout import Layout
-from lifeflow.plans.stages import conform_fact, publish
+from lifeflow.plans.stages import Stages, conform_fact, publish
 from lifeflow.plans.warehouse import summarize_day, summary_mart as build_summary_mart
 from lifeflow.session import as_utc, tune
 from lifeflow.sinks import catalog
@@ -61,7 +61,7 @@ def write_cleansed(spark: SparkSession, raw_dir: str, layout: Layout, customers:
     run_concurrently(tasks)
 
 
-def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
+def write_validated(spark: SparkSession, layout: Layout, cleansed: DataFrame | None = None) -> dict[str, int]:
     """Split cleansed policies into valid rows and the quarantine.
 
     The quarantine is always rewritten, so a clean run leaves it empty.  The
@@ -69,7 +69,9 @@ def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
     row count over Parquet needs no column data, so this is not a second
     pass over the input.
     """
-    flagged = flag_errors(spark.read.parquet(layout.cleansed("policies")), rules.policy_rules())
+    if cleansed is None:
+        cleansed = spark.read.parquet(layout.cleansed("policies"))
+    flagged = flag_errors(cleansed, rules.policy_rules())
     valid, rejected = split_valid(flagged)
     run_concurrently([lambda: overwrite(valid, layout.validated("policies")),
                       lambda: overwrite(rejected, layout.quarantine("policies"))])
@@ -81,26 +83,35 @@ def write_validated(spark: SparkSession, layout: Layout) -> dict[str, int]:
     return counts
 
 
-def write_deduped(spark: SparkSession, layout: Layout) -> None:
+def write_deduped(spark: SparkSession, layout: Layout, valid: DataFrame | None = None) -> None:
     """Keep the latest valid version of each policy; replaces the deduplicated table."""
-    overwrite(rules.latest_policies(spark.read.parquet(layout.validated("policies"))), layout.deduped("policies"))
+    if valid is None:
+        valid = spark.read.parquet(layout.validated("policies"))
+    overwrite(rules.latest_policies(valid), layout.deduped("policies"))
 
 
-def write_dimension(spark: SparkSession, layout: Layout, database: str | None = None) -> None:
+def write_dimension(spark: SparkSession, layout: Layout, database: str | None = None,
+                    cleansed: DataFrame | None = None) -> None:
     """dim_customer: the latest cleansed version of each customer, written
     over the previous one and registered as an external catalog table that
     points at this output (dropping an external table keeps its files)."""
-    latest = rules.latest_customers(spark.read.parquet(layout.cleansed("customers")))
+    if cleansed is None:
+        cleansed = spark.read.parquet(layout.cleansed("customers"))
+    latest = rules.latest_customers(cleansed)
     overwrite(rules.conform_customer(latest), layout.warehouse("dim_customer"))
     name = f"{database}.dim_customer" if database else "dim_customer"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     catalog.create_external_table(spark, name, DIM_CUSTOMER, layout.warehouse("dim_customer"))
 
 
-def write_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime) -> None:
+def write_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime,
+                 deduped: DataFrame | None = None, dimension: DataFrame | None = None) -> None:
     """Publish the run date's partition of the policy detail table."""
-    detail = publish(spark.read.parquet(layout.deduped("policies")),
-                     spark.read.parquet(layout.warehouse("dim_customer")), run_ts)
+    if deduped is None:
+        deduped = spark.read.parquet(layout.deduped("policies"))
+    if dimension is None:
+        dimension = spark.read.parquet(layout.warehouse("dim_customer"))
+    detail = publish(deduped, dimension, run_ts)
     replace_partition(detail, layout.warehouse("policies_final"), "processing_date", as_utc(run_ts).date())
 
 
@@ -163,33 +174,28 @@ def cleanse_customers_job(spark: SparkSession, raw_dir: str, out_dir: str | None
 def validate_policies_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid cleansed policies; rejected rows go to the quarantine table."""
     layout = _layout(tune(spark), out_dir, "validate")
-    write_cleansed(spark, raw_dir, layout, customers=False)
-    write_validated(spark, layout)
+    write_validated(spark, layout, Stages(spark, raw_dir).cleansed_policies)
     return spark.read.parquet(layout.validated("policies"))
 
 
 def policy_quarantine(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine table: rejected policies with their error codes."""
     layout = _layout(tune(spark), out_dir, "validate")
-    write_cleansed(spark, raw_dir, layout, customers=False)
-    write_validated(spark, layout)
+    write_validated(spark, layout, Stages(spark, raw_dir).cleansed_policies)
     return spark.read.parquet(layout.quarantine("policies"))
 
 
 def dedup_policies_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest valid version of each policy."""
     layout = _layout(tune(spark), out_dir, "dedup")
-    write_cleansed(spark, raw_dir, layout, customers=False)
-    write_validated(spark, layout)
-    write_deduped(spark, layout)
+    write_deduped(spark, layout, Stages(spark, raw_dir).valid_policies)
     return spark.read.parquet(layout.deduped("policies"))
 
 
 def customer_dimension(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """dim_customer, written as an external Parquet table and registered."""
     layout = _layout(tune(spark), out_dir, "dimension")
-    overwrite(rules.cleanse_customers(read_raw(spark, raw_dir, "customers_raw")), layout.cleansed("customers"))
-    write_dimension(spark, layout)
+    write_dimension(spark, layout, cleansed=Stages(spark, raw_dir).cleansed_customers)
     return spark.read.parquet(layout.warehouse("dim_customer"))
 
 
@@ -232,11 +238,8 @@ def publish_policy_detail(spark: SparkSession, raw_dir: str, out_dir: str | None
     """The run date's partition of the policy detail table."""
     run_ts = as_utc(run_ts)
     layout = _layout(tune(spark), out_dir, "publish")
-    write_cleansed(spark, raw_dir, layout)
-    write_validated(spark, layout)
-    write_deduped(spark, layout)
-    write_dimension(spark, layout)
-    write_detail(spark, layout, run_ts)
+    stages = Stages(spark, raw_dir, run_ts)
+    write_detail(spark, layout, run_ts, stages.deduped_policies, stages.dimension)
     return read_detail_day(spark, layout, run_ts.date()).select(*DETAIL_COLUMNS)
 
 
@@ -245,11 +248,8 @@ def daily_policy_summary(spark: SparkSession, raw_dir: str, out_dir: str | None
     """The run date's partition of the daily summary table."""
     run_ts = as_utc(run_ts)
     layout = _layout(tune(spark), out_dir, "publish")
-    write_cleansed(spark, raw_dir, layout)
-    write_validated(spark, layout)
-    write_deduped(spark, layout)
-    write_dimension(spark, layout)
-    write_detail(spark, layout, run_ts)
+    stages = Stages(spark, raw_dir, run_ts)
+    write_detail(spark, layout, run_ts, stages.deduped_policies, stages.dimension)
     write_summary(spark, layout, run_ts)
     return read_summary_day(spark, layout, run_ts.date())
 
@@ -291,10 +291,12 @@ DETAIL_COLUMNS = (
 
 # -------------------------------------------------------- fact and mart
 
-def write_fact(spark: SparkSession, layout: Layout, run_ts: dt.datetime) -> None:
+def write_fact(spark: SparkSession, layout: Layout, run_ts: dt.datetime, detail: DataFrame | None = None) -> None:
     """fact_policy_transactions for the run date, replacing only that date."""
     day = as_utc(run_ts).date()
-    replace_partition(conform_fact(read_detail_day(spark, layout, day)),
+    if detail is None:
+        detail = read_detail_day(spark, layout, day)
+    replace_partition(conform_fact(detail),
                       layout.warehouse("fact_policy_transactions"), "processing_date", day)
 
 
@@ -318,8 +320,7 @@ def policy_fact(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
     """The run date's partition of fact_policy_transactions."""
     run_ts = as_utc(run_ts)
     layout = _layout(tune(spark), out_dir, "fact")
-    publish_policy_detail(spark, raw_dir, layout.root, run_ts)
-    write_fact(spark, layout, run_ts)
+    write_fact(spark, layout, run_ts, Stages(spark, raw_dir, run_ts).detail)
     fact = spark.read.parquet(layout.warehouse("fact_policy_transactions"))
     return fact.where(F.col("processing_date") == F.lit(run_ts.date())).select(*FACT_COLUMNS)
 
