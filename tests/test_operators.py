@@ -73,3 +73,44 @@ def test_range_and_modulo_predicates_read_every_row_once(spark):
             hits = sum(df.where(p).where(F.col("k").eqNullSafe(F.lit(k))).count() > 0 for p in preds)
             assert hits == 1
     assert range_predicates("k", None, None, 8) == ["1 = 1"]
+
+
+class _FakeReader:
+    """Stands in for spark.read: records JDBC calls instead of connecting."""
+
+    def __init__(self, bounds):
+        self.bounds = bounds
+        self.calls = []
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        self.calls.append({"url": url, "table": table, "predicates": predicates, "properties": properties})
+        bounds = self.bounds
+
+        class _Result:
+            def first(self):
+                return bounds
+
+        return _Result()
+
+
+class _FakeSpark:
+    def __init__(self, bounds):
+        self.read = _FakeReader(bounds)
+
+
+def test_jdbc_import_splits_by_key_range_with_credentials_from_a_file(tmp_path):
+    from lifeflow.sources.imports import JdbcSource, import_table
+
+    secret = tmp_path / "db.properties"
+    # made-up credentials for the test
+    secret.write_text("user=etl_reader\npassword=not-a-real-secret\n# comment\n")
+    fake = _FakeSpark((1, 1000))
+    source = JdbcSource(fake, "jdbc:postgresql://db.example/insurance", str(secret))
+    import_table(source, "POLICIES", "policy_id", 16, ["policy_id", "customer_id"])
+    bounds_call, read_call = fake.read.calls
+    assert "MIN(policy_id)" in bounds_call["table"] and "MAX(policy_id)" in bounds_call["table"]
+    assert read_call["table"] == "(SELECT policy_id, customer_id FROM POLICIES) lifeflow_q"
+    assert len(read_call["predicates"]) == 16
+    assert read_call["predicates"][0].endswith("OR policy_id IS NULL)")
+    assert read_call["properties"]["user"] == "etl_reader"
+    assert read_call["properties"]["password"] == "not-a-real-secret"
