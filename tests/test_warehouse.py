@@ -106,3 +106,19 @@ def test_reports_over_the_published_warehouse_match_a_rebuild(spark, small_dir):
     plan = reports.multi_policy_customers(spark, small_dir, run_ts, warehouse_dir=out)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "row_number" not in plan and "policies_final" in plan
+
+
+def test_failed_day_publishes_nothing_and_keeps_earlier_days(spark, small_dir, tmp_path):
+    out = new_output_dir(spark, "failed-day")
+    d1 = dt.datetime(2027, 1, 9, tzinfo=dt.timezone.utc)
+    d2 = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+    jobs.daily_policy_run(spark, small_dir, out, d1)
+    before = spark.read.parquet(f"{out}/warehouse/policies_final").count()
+    broken = str(tmp_path)
+    for t in ("policies_raw", "payments_raw", "coverages_raw", "schedules_raw", "endorsements_raw"):
+        spark.read.parquet(f"{small_dir}/{t}.parquet").write.parquet(f"{broken}/{t}.parquet")
+    with pytest.raises(Exception):
+        jobs.daily_policy_run(spark, broken, out, d2)  # customers never landed
+    detail = spark.read.parquet(f"{out}/warehouse/policies_final")
+    assert detail.count() == before
+    assert [r[0] for r in detail.select("processing_date").distinct().collect()] == [d1.date()]
