@@ -6,7 +6,10 @@ emits every pair inside a large group -- the graph is kept bipartite: entity
 -- attribute value.  Labels then propagate by alternating two aggregations:
 
 * each attribute value takes the smallest label of its entities;
-* each entity takes the smallest label of its attribute values.
+* each entity takes the smallest label of its attribute values,
+
+followed by pointer jumping (an entity takes its label's label), so long
+chains converge in a logarithmic number of rounds.
 
 Both steps are ``groupBy(...).agg(min)``, which Spark aggregates partially on
 the map side, so a value shared by a third of all entities costs one partial
@@ -30,11 +33,19 @@ def connected_components(edges: DataFrame, entity: str, value: str, max_rounds:
     links = links.checkpoint()
     labels = links.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
     for _ in range(max_rounds):
-        value_labels = (links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel")))
-        proposed = (links.join(value_labels, "v").groupBy("e").agg(F.min("vlabel").alias("new_label")))
-        updated = (labels.join(proposed, "e", "left")
-                   .select("e", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                           (F.coalesce("new_label", "label") < F.col("label")).alias("changed")))
+        value_labels = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
+        proposed = links.join(value_labels, "v").groupBy("e").agg(F.min("vlabel").alias("new_label"))
+        spread = (labels.join(proposed, "e", "left")
+                  .select("e", F.least("label", F.coalesce("new_label", "label")).alias("label"),
+                          (F.coalesce("new_label", "label") < F.col("label")).alias("changed")))
+        # Pointer jumping: take the label of your label.  Labels only ever
+        # point to a smaller id of the same component, so this stays correct
+        # and halves long chains each round (a hot root is one row on the
+        # right side, which adaptive execution replicates).
+        parents = spread.select(F.col("e").alias("p"), F.col("label").alias("plabel"))
+        updated = (spread.join(parents, F.col("label") == F.col("p"), "left")
+                   .select("e", F.least("label", F.coalesce("plabel", "label")).alias("label"),
+                           (F.col("changed") | (F.coalesce("plabel", "label") < F.col("label"))).alias("changed")))
         updated = updated.checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("e", "label")

@@ -114,3 +114,12 @@ def test_jdbc_import_splits_by_key_range_with_credentials_from_a_file(tmp_path):
     assert read_call["predicates"][0].endswith("OR policy_id IS NULL)")
     assert read_call["properties"]["user"] == "etl_reader"
     assert read_call["properties"]["password"] == "not-a-real-secret"
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # entities 0..255 linked in a single chain: i and i+1 share value "c{i}"
+    edges = [(i, f"c{i}") for i in range(255)] + [(i + 1, f"c{i}") for i in range(255)]
+    df = spark.createDataFrame(edges, "entity long, value string")
+    got = connected_components(df, "entity", "value", max_rounds=20)
+    assert {r.component for r in got.collect()} == {0}
+    assert got.count() == 256
