@@ -1,10 +1,13 @@
 """The daily policy jobs: cleanse -> validate -> deduplicate -> dimension ->
 publish detail and summary.
 
-Each job reads the previous stage's written table and writes its own, so a
-failed day restarts from the last good stage and every stage boundary cuts
-the lineage.  Every function here takes ``(spark, raw_dir)`` plus optional
-output root and run timestamp, and returns the table it wrote, read back.
+In the daily run every step reads the previous step's written table and
+writes its own, so a failed day restarts from the last good step and every
+step boundary cuts the lineage.  A single job run on its own (say, only the
+deduplicated policies) plans its upstream stages from the raw tables in one
+pass and writes only its own table.  Every job takes ``(spark, raw_dir)``
+plus an optional output root and run timestamp, and returns the table it
+wrote, read back.
 """
 
 from __future__ import annotations
