@@ -50,9 +50,9 @@ def customer_history_scd2(spark: SparkSession, raw_dir: str, warehouse_dir: str
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive versions."""
-    pairs = consecutive_pairs(history, ["policy_id"], "valid_from", ["policy_status"])
-    moves = pairs.where(F.col("previous_policy_status").isNotNull()
-                        & (F.col("previous_policy_status") != F.col("policy_status")))
+    pairs = consecutive_pairs(history, ["policy_id"], ["policy_status", "valid_from"])
+    moves = pairs.where(F.col("previous_valid_from").isNotNull()
+                        & ~F.col("previous_policy_status").eqNullSafe(F.col("policy_status")))
     return (moves.groupBy(F.col("previous_policy_status").alias("from_status"),
                           F.col("policy_status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transition_count"),
@@ -66,7 +66,7 @@ def policy_status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def premium_changes(history: DataFrame) -> DataFrame:
     """Every premium change between a version and the one just before it."""
-    pairs = consecutive_pairs(history, ["policy_id"], "valid_from", ["premium_amount", "valid_from"])
+    pairs = consecutive_pairs(history, ["policy_id"], ["premium_amount", "valid_from"])
     changed = pairs.where(F.col("previous_valid_from").isNotNull()
                           & ~F.col("premium_amount").eqNullSafe(F.col("previous_premium_amount")))
     return changed.select("policy_id", F.col("valid_from").alias("changed_at"),

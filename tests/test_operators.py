@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -123,3 +124,36 @@ def test_long_chain_converges_in_few_rounds(spark):
     got = connected_components(df, "entity", "value", max_rounds=20)
     assert {r.component for r in got.collect()} == {0}
     assert got.count() == 256
+
+
+def test_version_intervals_match_brute_force_with_a_hot_key(spark):
+    from lifeflow.operators.history import consecutive_pairs, version_intervals
+
+    rnd = random.Random(11)
+    base = 1_600_000_000
+    rows = []
+    for key in range(15):
+        n = 300 if key == 0 else rnd.randrange(1, 6)   # key 0 holds most versions
+        for _ in range(n):
+            t = base + rnd.randrange(0, 40) * 86_400 + rnd.choice([0, 60, 3_600, 50_000])
+            rows.append((key, t, rnd.choice(["A", "B", None])))
+    df = spark.createDataFrame(rows, "k int, t long, s string")
+    hist = version_intervals(df, ["k"], F.timestamp_seconds("t"), ["t", "s"])
+    got = {(r.k, r.valid_from): (r.valid_to, r.is_current, r.s) for r in hist.collect()}
+    want = {}
+    by_key = {}
+    for k, t, s in rows:
+        by_key.setdefault(k, {}).setdefault(t, []).append(s)
+    for k, versions in by_key.items():
+        times = sorted(versions)
+        for i, t in enumerate(times):
+            nxt = times[i + 1] if i + 1 < len(times) else None
+            winner = sorted(versions[t], key=lambda v: (v is None, v or ""))[0]
+            want[(k, t)] = (nxt, nxt is None, winner)
+    def seconds(ts):
+        return None if ts is None else int(ts.replace(tzinfo=dt.timezone.utc).timestamp())
+
+    as_seconds = {(k, seconds(vf)): (seconds(vt), c, s) for (k, vf), (vt, c, s) in got.items()}
+    assert as_seconds == want
+    pairs = consecutive_pairs(hist, ["k"], ["s", "valid_from"]).collect()
+    assert sum(r.previous_valid_from is None for r in pairs) == len(by_key)
