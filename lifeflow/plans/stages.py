@@ -75,10 +75,11 @@ class Stages:
     def run_date(self) -> dt.date:
         return self.run_ts.date()
 
-    def _published(self, path_of, *parts) -> DataFrame | None:
+    def _published(self, kind: str, name: str) -> DataFrame | None:
+        """A table the daily run wrote (``kind`` names the Layout folder), if any."""
         if self.layout is None:
             return None
-        path = path_of(*parts)
+        path = getattr(self.layout, kind)(name)
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _published_day(self, table: str) -> DataFrame | None:
@@ -90,13 +91,13 @@ class Stages:
         return self.spark.read.parquet(root).where(F.col("processing_date") == F.lit(self.run_date))
 
     def raw(self, table: str) -> DataFrame:
-        landed = self._published(self.layout.raw, table) if self.layout else None
+        landed = self._published("raw", table)
         return landed if landed is not None else read_raw(self.spark, self.raw_dir, table)
 
     # policies
     @cached_property
     def cleansed_policies(self) -> DataFrame:
-        published = self._published(self.layout.cleansed, "policies") if self.layout else None
+        published = self._published("cleansed", "policies")
         return published if published is not None else rules.cleanse_policies(self.raw("policies_raw"))
 
     @cached_property
@@ -105,28 +106,28 @@ class Stages:
 
     @cached_property
     def valid_policies(self) -> DataFrame:
-        published = self._published(self.layout.validated, "policies") if self.layout else None
+        published = self._published("validated", "policies")
         return published if published is not None else split_valid(self.flagged_policies)[0]
 
     @cached_property
     def quarantined_policies(self) -> DataFrame:
-        published = self._published(self.layout.quarantine, "policies") if self.layout else None
+        published = self._published("quarantine", "policies")
         return published if published is not None else split_valid(self.flagged_policies)[1]
 
     @cached_property
     def deduped_policies(self) -> DataFrame:
-        published = self._published(self.layout.deduped, "policies") if self.layout else None
+        published = self._published("deduped", "policies")
         return published if published is not None else rules.latest_policies(self.valid_policies)
 
     # customers
     @cached_property
     def cleansed_customers(self) -> DataFrame:
-        published = self._published(self.layout.cleansed, "customers") if self.layout else None
+        published = self._published("cleansed", "customers")
         return published if published is not None else rules.cleanse_customers(self.raw("customers_raw"))
 
     @cached_property
     def dimension(self) -> DataFrame:
-        published = self._published(self.layout.warehouse, "dim_customer") if self.layout else None
+        published = self._published("warehouse", "dim_customer")
         if published is not None:
             return published
         return rules.conform_customer(rules.latest_customers(self.cleansed_customers))
