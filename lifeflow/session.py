@@ -31,14 +31,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and restart-safe tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; it must be
-    visible to every executor.  Only when nothing is configured (a laptop or a
-    test) a local temporary folder is created and registered.
+    visible to every executor, and a cluster session without it is an error.
+    Only a local-mode session (a laptop or a test) with nothing configured
+    gets a local temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="lifeflow-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
