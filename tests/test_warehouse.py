@@ -122,3 +122,15 @@ def test_failed_day_publishes_nothing_and_keeps_earlier_days(spark, small_dir, t
     detail = spark.read.parquet(f"{out}/warehouse/policies_final")
     assert detail.count() == before
     assert [r[0] for r in detail.select("processing_date").distinct().collect()] == [d1.date()]
+
+
+def test_summary_mart_totals_equal_the_fact_partition(spark, small_dir):
+    out = new_output_dir(spark, "mart-law")
+    run_ts = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+    mart = jobs.summary_mart(spark, small_dir, out, run_ts)
+    fact = jobs.policy_fact(spark, small_dir, new_output_dir(spark, "fact-law"), run_ts)
+    m = mart.agg(F.sum("total_policies"), F.sum("total_premium_value")).first()
+    f = fact.agg(F.count("policy_id"), F.sum("premium_amount")).first()
+    assert m[0] == f[0] and m[1] == f[1]
+    daily = jobs.daily_policy_summary(spark, small_dir, new_output_dir(spark, "summary-law"), run_ts)
+    assert daily.agg(F.sum("policy_count")).first()[0] == f[0]
