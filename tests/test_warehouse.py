@@ -23,7 +23,10 @@ DIM = ("customer_id bigint, full_name string, gender string, email string, stree
 
 def test_replace_partition_only_touches_its_date(spark):
     root = new_output_dir(spark, "partitions")
-    day = lambda d, n: spark.range(n).withColumn("processing_date", F.lit(d))
+
+    def day(d, n):
+        return spark.range(n).withColumn("processing_date", F.lit(d))
+
     d1, d2 = dt.date(2027, 1, 1), dt.date(2027, 1, 2)
     replace_partition(day(d1, 3), root, "processing_date", d1)
     replace_partition(day(d2, 4), root, "processing_date", d2)
