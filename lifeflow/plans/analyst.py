@@ -103,3 +103,8 @@ def backfill(spark: SparkSession, raw_dir: str, layout: Layout, run_dates) -> No
             jobs.write_summary(spark, layout, run_ts)
         jobs.write_fact(spark, layout, run_ts)
         jobs.write_mart(spark, layout, run_ts)
+
+
+def catalog_listing(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Databases, or the tables of ``database``, as analysts list them."""
+    return spark.sql("SHOW DATABASES") if database is None else spark.sql(f"SHOW TABLES IN {database}")

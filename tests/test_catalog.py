@@ -39,3 +39,13 @@ def test_partition_registration_is_idempotent(spark):
     assert listed == days
     assert spark.table(name).count() == 2
     assert spark.table(name).where(F.col("processing_date") == F.lit(days[1])).count() == 1
+
+
+def test_catalog_listing(spark):
+    from lifeflow.plans.analyst import catalog_listing
+
+    database = "list_" + uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.sql(f"CREATE TABLE {database}.t (x int) USING parquet")
+    assert database in [r[0] for r in catalog_listing(spark).collect()]
+    assert [r.tableName for r in catalog_listing(spark, database).collect()] == ["t"]
