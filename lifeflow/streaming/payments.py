@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from lifeflow.operators.dedup import keep_first, latest_by_aggregate
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import path_exists, read_version_before, replace_partition, write_batch_version
+from lifeflow.sinks.parquet import (
+    list_subfolders,
+    path_exists,
+    read_version_before,
+    replace_partition,
+    write_batch_version,
+)
 from lifeflow.sources.schemas import PAYMENTS_RAW
 from lifeflow.streaming.common import read_landing_stream
 
@@ -33,6 +39,49 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
         "payment_date", F.lit(sign).cast("bigint").alias("payment_count"), (paid * F.lit(sign)).alias("paid_amount"))
 
 
+def _latest_base(spark: SparkSession, changes_dir: str, before: int | None = None) -> tuple[int, str] | None:
+    """The newest compacted base below batch ``before``: (last batch, folder).
+    Named "_base-N" (no "=") so partition discovery skips it."""
+    bases = [n for n in list_subfolders(spark, changes_dir) if n.startswith("_base-")]
+    for name in sorted(bases, key=lambda n: int(n.split("-", 1)[1]), reverse=True):
+        last = int(name.split("-", 1)[1])
+        path = f"{changes_dir.rstrip('/')}/{name}"
+        if (before is None or last < before) and path_exists(spark, f"{path}/_SUCCESS"):
+            return last, path
+    return None
+
+
+def _changes_before(spark: SparkSession, changes_dir: str, batch_id: int | None) -> DataFrame | None:
+    """Stored payment versions written before ``batch_id`` (all when None):
+    the newest compacted base plus the change partitions after it."""
+    if not path_exists(spark, changes_dir):
+        return None
+    changes = spark.read.parquet(changes_dir)
+    if BATCH not in changes.columns:
+        return None
+    if batch_id is not None:
+        changes = changes.where(F.col(BATCH) < batch_id)
+    base = _latest_base(spark, changes_dir, batch_id)
+    if base is not None:
+        last, path = base
+        changes = changes.where(F.col(BATCH) > last).unionByName(
+            spark.read.parquet(path).withColumn(BATCH, F.lit(last).cast(changes.schema[BATCH].dataType)))
+    return changes
+
+
+def compact_payment_changes(spark: SparkSession, changes_dir: str) -> str | None:
+    """Write the latest stored version of every payment as a base, so later
+    look-ups read it plus only the changes that follow."""
+    stored = _changes_before(spark, changes_dir, None)
+    if stored is None:
+        return None
+    last = stored.agg(F.max(BATCH)).first()[0]
+    latest = keep_first(stored, ["payment_id"], [F.col(BATCH).desc()]).drop(BATCH)
+    path = f"{changes_dir.rstrip('/')}/_base-{int(last)}"
+    latest.write.mode("overwrite").parquet(path)
+    return path
+
+
 def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str, totals_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Process every landed payment file not processed yet; returns the totals."""
@@ -47,9 +96,9 @@ def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str,
         written = replace_partition(batch.select("row.*"), changes_dir, BATCH, batch_id)
         emitted = session.read.parquet(written)
         previous = None
-        if path_exists(session, changes_dir):
-            earlier = (session.read.parquet(changes_dir).where(F.col(BATCH) < batch_id)
-                       .join(emitted.select("payment_id"), "payment_id", "left_semi"))
+        earlier = _changes_before(session, changes_dir, batch_id)
+        if earlier is not None:
+            earlier = earlier.join(emitted.select("payment_id"), "payment_id", "left_semi")
             previous = keep_first(earlier, ["payment_id"], [F.col(BATCH).desc()]).drop(BATCH)
         deltas = _contributions(emitted, 1)
         if previous is not None:
