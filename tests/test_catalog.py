@@ -49,3 +49,15 @@ def test_catalog_listing(spark):
     spark.sql(f"CREATE TABLE {database}.t (x int) USING parquet")
     assert database in [r[0] for r in catalog_listing(spark).collect()]
     assert [r.tableName for r in catalog_listing(spark, database).collect()] == ["t"]
+
+
+def test_adhoc_sql_runs_over_the_registered_warehouse(spark, small_dir):
+    from lifeflow.plans.analyst import warehouse_adhoc_sql
+
+    database = "adhoc_" + uuid.uuid4().hex[:8]
+    sql = ("SELECT f.policy_status, COUNT(*) AS n FROM fact_policy_transactions f "
+           "JOIN dim_customer d ON d.customer_id = f.customer_id GROUP BY f.policy_status")
+    got = warehouse_adhoc_sql(spark, small_dir, sql=sql, run_ts="2027-01-10T00:00:00", database=database)
+    total = sum(r.n for r in got.collect())
+    assert total == spark.table(f"{database}.fact_policy_transactions").count() > 0
+    assert spark.catalog.currentDatabase() == "default"
