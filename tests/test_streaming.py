@@ -59,3 +59,26 @@ def test_policy_upsert_and_validation_counts_follow_the_batch_rules(spark):
     assert {r.error_code: r.row_count for r in counts.collect()} == {
         "NegativePremium": 1, "InvalidDateSequence": 0, "NullPolicyStatus": 1, "NullPolicyId": 1, "Valid": 4}
     assert spark.read.parquet(f"{root}/quarantine").count() == 2
+
+
+def test_payment_day_totals_move_a_reposted_payment_to_its_new_day(spark):
+    from lifeflow.sources.schemas import PAYMENTS_RAW
+    from lifeflow.streaming.payments import compact_payment_changes, payment_day_totals
+
+    root = new_output_dir(spark, "stream-payments-test")
+    landing = f"{root}/landing"
+    files = [
+        [(1, 7, 100.0, "2025-01-01 00:00:00", "PAID", "DD", "2025-01-01 10:00:00"),
+         (2, 7, 50.0, "2025-01-02 00:00:00", " paid ", "DD", "2025-01-02 10:00:00")],
+        [(1, 7, 100.0, "2025-01-01 00:00:00", "RETURNED", "DD", "2025-02-01 10:00:00"),   # reversed later
+         (3, 8, 20.0, "2024-12-31 00:00:00", "PAID", "CARD", "2025-03-01 10:00:00")],     # posted months late
+        [(2, 7, 50.0, "2025-01-05 00:00:00", "PAID", "DD", "2025-01-06 10:00:00"),        # moved to another day
+         (4, 8, 5.0, None, "PAID", "CARD", "2025-01-06 10:00:00")],                       # no day: left out
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, PAYMENTS_RAW).coalesce(1).write.mode("append").parquet(landing)
+        totals = payment_day_totals(spark, landing, f"{root}/changes", f"{root}/totals", f"{root}/checkpoint")
+        if i == 1:
+            compact_payment_changes(spark, f"{root}/changes")
+    got = {r.payment_date.isoformat(): (r.payment_count, r.paid_amount) for r in totals.collect()}
+    assert got == {"2025-01-01": (1, 0.0), "2025-01-05": (1, 50.0), "2024-12-31": (1, 20.0)}
