@@ -22,6 +22,9 @@ LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 # Documents are hashed in pieces of about this many bytes, which stay in cache.
 PIECE = 1 << 18
 
+#: BASE to the power of each possible step of prefix doubling.
+BASE_TO = np.array([pow(int(BASE), i, 2**64) for i in range(4097)], np.uint64)
+
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
