@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,22 +38,29 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def carried_name(name: str) -> bool:
+    return name == "id" or name[0] == "k" and name[1:].isdigit()
+
+
 class Carried:
     """Columns that pass through an operator under neutral names, so that no
     name of the input can clash with the operator's own.  A result column
     replaces an input column of the same name.  Names match as Spark's do,
     whatever their case."""
 
-    def __init__(self, docs: DataFrame, id_column: str, text_column: str, keep: Sequence[str] = ()):
+    def __init__(self, docs: DataFrame, id_column: str, text_column: str, keep: Sequence[str] = (),
+                 **inputs: Column):
+        """inputs: further columns that the operator reads but doesn't return."""
         self.id_column = id_column
         self.keep = [c for c in keep if c.lower() != id_column.lower()]
         self.frame = docs.select(quoted(id_column).alias("id"),
                                  F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"),
-                                 *[quoted(c).alias(f"k{i}") for i, c in enumerate(self.keep)])
+                                 *[quoted(c).alias(f"k{i}") for i, c in enumerate(self.keep)],
+                                 *[column.alias(name) for name, column in inputs.items()])
 
     def schema(self, results: str) -> T.StructType:
         """The operator's internal output: id, carried columns, results."""
-        kept = [f for f in self.frame.schema if f.name != "text"]
+        kept = [f for f in self.frame.schema if carried_name(f.name)]
         return T.StructType(kept + T.StructType.fromDDL(results).fields)
 
     def named(self, out: DataFrame, results: Sequence[str]) -> DataFrame:
@@ -65,8 +72,8 @@ class Carried:
 
 
 def with_results(source: pa.Table, results: dict) -> pa.Table:
-    """Rows of ``source`` without text and block, with the result columns."""
-    names = [c for c in source.column_names if c not in ("text", "block")]
+    """The id and carried columns of ``source`` with the result columns."""
+    names = [c for c in source.column_names if carried_name(c)]
     return pa.table([source[c] for c in names] + list(results.values()), names=names + list(results))
 
 

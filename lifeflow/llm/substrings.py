@@ -165,7 +165,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
 
     def ask_full(table: pa.Table, replies: pa.Table) -> pa.Table:
         own = strings(table)
-        names = np.unique(own.full(left_over(own, replies)))
+        names = text.distinct(own.full(left_over(own, replies)))
         return exchange.questions(table["block"][0].as_py(), names, buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -180,7 +180,9 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         first = np.flatnonzero(fresh)
         counts = np.diff(np.append(first, len(ranked)))
         hit = (counts > 1) | exchange.flags(replies.filter(pa.array(full)), ranked[first], buckets)
-        gone = text.covered(len(data), at[order[np.repeat(hit, counts)]], length)
+        repeated = np.zeros(len(at), bool)
+        repeated[order] = np.repeat(hit, counts)
+        gone = text.covered(len(data), at[repeated], length)
         row, start, end = text.spans(gone, offsets)
         lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
         left = data[~gone]

@@ -117,12 +117,22 @@ class Words:
         return at, mix(total[at])
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; sorting is much faster here than np.unique's hashing."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of n positions lie in a window of ``length`` that begins at one of ``starts``."""
-    change = np.zeros(n + length + 1, np.int32)
-    np.add.at(change, starts, 1) if len(starts) < 64 else change.__iadd__(np.bincount(starts, minlength=len(change)).astype(np.int32))
-    change[length:] -= change[:-length].copy()
-    return np.cumsum(change)[:n] > 0
+    """Which of n positions lie in a window of ``length`` that begins at one of
+    the ascending ``starts``."""
+    if not len(starts):
+        return np.zeros(n, bool)
+    gaps = np.flatnonzero(np.diff(starts) > length)
+    step = np.zeros(n + 1, np.int8)
+    step[starts[np.concatenate([[0], gaps + 1])]] = 1
+    step[starts[np.concatenate([gaps, [len(starts) - 1]])] + length] = -1
+    return np.cumsum(step[:n], dtype=np.int8).view(bool)
 
 
 def spans(flags: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

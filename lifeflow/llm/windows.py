@@ -44,7 +44,7 @@ def remove_repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_col
 
     def ask(table: pa.Table) -> pa.Table:
         _, hashes = text.Words(*text.buffer(table["text"])).windows(window)
-        return exchange.questions(table["block"][0].as_py(), np.unique(hashes), buckets)
+        return exchange.questions(table["block"][0].as_py(), text.distinct(hashes), buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         table = table.sort_by("id")  # nulls last
