@@ -32,6 +32,8 @@ LINE_RULES = {
                    r"|privacy policy|cookie policy|(uses|accept( all)?) cookies|enable javascript"
                    r"|subscribe to our newsletter|click here to|sign (in|up) to|log ?in to|lorem ipsum)\\b'",
 }
+#: Without one of these marks no line can fail for punctuation or navigation.
+MARKS = r"'[#*$%&<>{}~^=\\\\|»›·•]|[!?]{2}'"
 SPACES = r"'[ \t-\r]+'"
 
 
@@ -54,27 +56,39 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     base = docs.select(quoted(id_column).alias("id"), *[quoted(c).alias(k) for k, c in kept.items()],
                        F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
     bad = " or ".join(f"({rule})" for rule in LINE_RULES.values())
-    # Each step reads columns of the one before, so nothing is worked out twice.
-    step = base.selectExpr(
-        "*", f"filter(split(text, {SPACES}), w -> w <> '') as words", r"split(text, '\n') as lines",
-        r"regexp_count(text, '[#*$%&|<>]') as n_symbols").selectExpr(
-        "*", "size(words) as n", r"filter(lines, l -> l rlike '[^ \t-\r]') as full_lines").selectExpr(
-        "*", "transform(slice(words, 1, greatest(n - 4, 0)), (w, i) ->"
-             " xxhash64(w, words[i + 1], words[i + 2], words[i + 3], words[i + 4])) as windows",
-        f"filter(full_lines, l -> not ({bad})) as good_lines").selectExpr(
-        "*", "if(size(array_distinct(windows)) < size(windows),"
-             " array_sort(transform(windows, (h, i) -> struct(h, i))), array()) as ranked").selectExpr(
-        "*", "sort_array(transform(filter(ranked, (x, j) -> (j > 0 and x.h = ranked[greatest(j - 1, 0)].h)"
-             " or (j + 1 < size(ranked) and x.h = ranked[least(j + 1, size(ranked) - 1)].h)), x -> x.i)) as again")
-    out = step.selectExpr(
-        "id", *kept, "cast(n as long) as n_words", "cast(length(array_join(words, '')) as long) as word_chars",
-        "cast(n_symbols as long) as n_symbols",
-        "cast(size(full_lines) - size(array_distinct(full_lines)) as long) as n_dup_lines",
+    plain = LINE_RULES["boilerplate"]
+    own = ["id", *kept]
+    # Each step reads columns of the one before, so nothing is worked out
+    # twice, and hands on only what the next ones need.
+    words = base.selectExpr(
+        *own, f"filter(split(text, {SPACES}), w -> w <> '') as words",
+        r"filter(split(text, '\n'), l -> l rlike '[^ \t-\r]') as full_lines",
+        r"regexp_count(text, '[#*$%&|<>]') as n_symbols", f"text rlike {MARKS} as marked")
+    hashes = words.selectExpr(
+        *own, "n_symbols", "size(words) as n", "length(array_join(words, '')) as word_chars",
+        "transform(words, w -> xxhash64(w)) as h", "size(full_lines) - size(array_distinct(full_lines)) as n_dup_lines",
+        "length(array_join(full_lines, '')) as line_chars",
+        f"if(marked, filter(full_lines, l -> not ({bad})), filter(full_lines, l -> not ({plain}))) as good_lines")
+    own += ["n_symbols", "n", "word_chars", "n_dup_lines"]
+    windows = hashes.selectExpr(
+        *own, "array_join(good_lines, '\n') as clean_text",
+        "length(array_join(good_lines, '')) / line_chars as kept_share",
+        "transform(slice(h, 1, greatest(n - 4, 0)), (x, i) ->"
+        " xxhash64(x, h[i + 1], h[i + 2], h[i + 3], h[i + 4])) as windows")
+    own += ["clean_text", "kept_share"]
+    ranked = windows.selectExpr(
+        *own, "if(size(array_distinct(windows)) < size(windows),"
+              " array_sort(transform(windows, (h, i) -> struct(h, i))), array()) as ranked")
+    again = ranked.selectExpr(
+        *own, "sort_array(transform(filter(ranked, (x, j) -> (j > 0 and x.h = ranked[greatest(j - 1, 0)].h)"
+              " or (j + 1 < size(ranked) and x.h = ranked[least(j + 1, size(ranked) - 1)].h)), x -> x.i)) as again")
+    out = again.selectExpr(
+        "id", *kept, "cast(n as long) as n_words", "cast(word_chars as long) as word_chars",
+        "cast(n_symbols as long) as n_symbols", "cast(n_dup_lines as long) as n_dup_lines",
         # Every window adds the words that the one before it didn't cover.
         "aggregate(again, struct(0L as n, -5 as last), (a, i) ->"
         " struct(a.n + least(5, i - a.last) as n, i as last), a -> a.n) as n_repeat_words",
-        "array_join(good_lines, '\n') as clean_text",
-        "length(array_join(good_lines, '')) / length(array_join(full_lines, '')) as kept_share").selectExpr(
+        "clean_text", "kept_share").selectExpr(
         "*", f"n_words < {least_words} or 100 * n_repeat_words > {most_repeated_percent} * n_words as base_failed"
     ).selectExpr("*", f"not base_failed and coalesce(kept_share, 0) >= {least_kept_share} as kept")
     return out.select(quoted("id").alias(id_column), *[quoted(k).alias(c) for k, c in kept.items()],
