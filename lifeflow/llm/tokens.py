@@ -31,7 +31,7 @@ from lifeflow.llm import exchange, text
 
 WORD_END = "</w>"
 #: Distinct words that a worker keeps encodings of before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -59,7 +59,13 @@ class WordEncoder:
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
-        self.longest = max(map(len, self.ids))
+        #: How long tokens of three or more letters can be, by their last three.
+        lengths: dict[str, set[int]] = {}
+        for token in self.ids:
+            letters = token.removesuffix(WORD_END)
+            if len(letters) > 2:
+                lengths.setdefault(token[len(letters) - 3:], set()).add(len(letters))
+        self.lengths = {ending: (*sorted(sizes, reverse=True), 2, 1) for ending, sizes in lengths.items()}
         self.fitting: dict[tuple[str, str], bool] = {}
         self.forget()
 
@@ -82,44 +88,45 @@ class WordEncoder:
 
     def fits(self, before: str, token: str) -> bool:
         """Whether ``token`` can follow ``before`` (nothing, at a word's start)."""
-        known = self.fitting.get((before, token))
-        if known is None:
-            symbols = [*before, *token.removesuffix(WORD_END)]
-            if token.endswith(WORD_END):
-                symbols[-1] += WORD_END
-            known = self.merged(symbols) == ([before, token] if before else [token])
-            self.fitting[before, token] = known
+        symbols = [*before, *token.removesuffix(WORD_END)]
+        if token.endswith(WORD_END):
+            symbols[-1] += WORD_END
+        known = self.merged(symbols) == ([before, token] if before else [token])
+        self.fitting[before, token] = known
         return known
 
-    def last_token(self, word: str, end: int, last: list[str]) -> str:
-        """The token that ends the prefix word[:end], given those of shorter ones."""
-        inner = len(word) - len(WORD_END)
-        for start in range(max(0, end - self.longest), min(end, inner)):
-            token = word[start:end]
-            if token in self.ids and self.fits(last[start], token):
-                return token
+    def last_token(self, word: str, end: int, last: list[str], ending: str = "") -> str:
+        """The token that ends the prefix of ``end`` letters, given those of shorter ones."""
+        ids, fitting = self.ids, self.fitting
+        for size in self.lengths.get(word[end - 3:end] + ending, (2, 1)) if end > 2 else (2, 1)[2 - end:]:
+            if size <= end:
+                token = word[end - size:end] + ending
+                if token in ids:
+                    before = last[end - size]
+                    known = fitting.get((before, token))
+                    if known or known is None and self.fits(before, token):
+                        return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode new words, walking through their trie depth first."""
         if len(self.index) + len(words) > REMEMBERED_WORDS:
             self.forget()
-        fresh = sorted(("".join([self.letters[b] for b in w.encode()]), w) for w in words if w not in self.index)
+        fresh = sorted((w if w.isascii() and w.isalnum() else "".join([self.letters[b] for b in w.encode()]), w)
+                       for w in words if w not in self.index)
         previous, last = "", [""]  # last[i]: the last token of the prefix of i letters
         flat, sizes = [], []
         for spelt, word in fresh:
-            shared = 0
-            for a, b in zip(spelt[:-1], previous):
-                if a != b:
-                    break
-                shared += 1
+            inner = len(spelt) - 1
+            shared = min(inner, len(last) - 1)
+            while spelt[:shared] != previous[:shared]:
+                shared -= 1
             del last[shared + 1:]
-            ended = spelt + WORD_END
-            for end in range(len(last), len(spelt)):
-                last.append(self.last_token(ended, end, last))
-            previous = spelt[:-1]
-            token = self.last_token(ended, len(ended), last)
-            tokens, at = [self.ids[token]], len(ended) - len(token)
+            for end in range(shared + 1, inner + 1):
+                last.append(self.last_token(spelt, end, last))
+            previous = spelt
+            token = self.last_token(spelt, inner + 1, last, WORD_END)
+            tokens, at = [self.ids[token]], inner + 1 - len(token) + len(WORD_END)
             while at:
                 tokens.append(self.ids[last[at]])
                 at -= len(last[at])
