@@ -55,7 +55,11 @@ WORD = re.compile(r"[a-z]+")
 
 #: How far each kind of evidence may be trusted: the share of surprises that
 #: every class is expected to hold, whatever the labelled pages say.
-DOUBT = {"region": 1e-5, "length": 0.05, "links": 0.05, "parent": 1e-3}
+DOUBT = {"region": 1e-5, "tag": 0.05, "length": 0.05, "links": 0.05, "parent": 1e-3}
+
+
+TAG_GROUPS = {**dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading"),
+              **dict.fromkeys(("p", "blockquote", "pre"), "text"), **dict.fromkeys(("ul", "ol", "li", "dl", "dd", "dt"), "list")}
 
 
 class Page:
@@ -145,10 +149,10 @@ class Page:
     def looks(self) -> list[tuple[tuple[str, str], ...]]:
         """The evidence that each element shows."""
         out = []
-        for region, own, linked in zip(self.region, self.own, self.linked):
+        for tag, region, own, linked in zip(self.tags, self.region, self.own, self.linked):
             size = "none" if not own else "short" if own < 40 else "medium" if own < 160 else "long"
             share = "none" if not linked else "some" if 3 * linked < own else "most"
-            out.append((("region", region), ("length", size), ("links", share)))
+            out.append((("region", region), ("tag", TAG_GROUPS.get(tag, "box")), ("length", size), ("links", share)))
         return out
 
     def labels(self) -> list[int] | None:
@@ -181,7 +185,8 @@ class ContentModel:
     def __init__(self, counts: dict[tuple[str, str, int], int]):
         total: Counter = Counter()
         values: dict[str, set[str]] = {"region": {"none", "side", "main"}, "length": {"none", "short", "medium", "long"},
-                                       "links": {"none", "some", "most"}, "parent": {"0", "1"}}
+                                       "links": {"none", "some", "most"},
+                                       "tag": {"heading", "text", "list", "box"}, "parent": {"0", "1"}}
         for (kind, _, label), n in counts.items():
             total[kind, label] += n
         self.weight = {}

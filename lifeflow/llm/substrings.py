@@ -125,6 +125,7 @@ class Strings:
 
 def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             length: int = 200, seed: int = 64, keep: Sequence[str] = (),
+                            whole_characters: bool = False,
                             block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes found elsewhere too.
 
@@ -132,7 +133,8 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     never cross documents, and strings are judged on the input, not on what is
     left.  Returns the id, the columns named in ``keep``, n_bytes, n_removed,
     removed (maximal spans of byte positions, end exclusive) and kept (the
-    remaining bytes; a cut can fall inside a character).
+    remaining bytes; a cut can fall inside a character, unless
+    ``whole_characters`` lets the rest of such a character go too).
 
     Null and empty texts count as no bytes.  Texts shorter than ``length`` are
     never cut.  Repeated rows are copies like any other and lose their text;
@@ -183,6 +185,11 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         repeated = np.zeros(len(at), bool)
         repeated[order] = np.repeat(hit, counts)
         gone = text.covered(len(data), at[repeated], length)
+        if whole_characters:
+            later = (data & 0xC0) == 0x80  # all bytes of a character but its first
+            for _ in range(3):
+                gone[1:] |= gone[:-1] & later[1:]
+                gone[:-1] |= gone[1:] & later[1:]
         row, start, end = text.spans(gone, offsets)
         lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
         left = data[~gone]

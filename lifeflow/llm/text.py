@@ -15,6 +15,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # White space that separates words: space and \t \n \v \f \r.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# What separates words if punctuation doesn't count: ASCII but letters and digits.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # The same with A-Z valued as a-z, for case-blind words.
 LOWER_VALUES = BYTE_VALUES.copy()
@@ -70,9 +72,13 @@ def pieces(offsets: np.ndarray, size: int = PIECE) -> list[tuple[int, int]]:
 
 
 class Words:
-    """The words of a batch of texts: row, byte range and hash of each."""
+    """The words of a batch of texts: row, byte range and hash of each.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    between: which bytes separate words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+                 between: np.ndarray = IS_SPACE):
         rows, starts, ends, hashes = [], [], [], []
         values = LOWER_VALUES if lower else BYTE_VALUES
         for first, last in pieces(offsets):
@@ -80,7 +86,7 @@ class Words:
             part = data[low:high]
             if not len(part):
                 continue
-            inside = ~IS_SPACE[part]
+            inside = ~between[part]
             edges = offsets[first:last] - low
             edges = edges[edges < len(part)]
             begin = inside.copy()
