@@ -31,7 +31,7 @@ from lifeflow.llm import exchange, text
 
 WORD_END = "</w>"
 #: Distinct words that a worker keeps encodings of before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 def byte_letters() -> list[str]:
