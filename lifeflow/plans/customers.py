@@ -145,6 +145,24 @@ def at_or_before(raw: DataFrame, since: dt.datetime) -> DataFrame:
     return raw.where(rules.version_time() <= F.lit(since).cast("timestamp"))
 
 
+def merge_cut_off(spark: SparkSession, table: str, raw: DataFrame) -> dt.datetime:
+    """Where the next merge starts when the caller names no time.
+
+    That is just before the newest update that the current table holds, so a
+    merge takes in everything since the last one however many days lie between,
+    and an update of that same instant is merged again rather than missed.
+    Without a table yet, it is the start of the newest day in the source.
+    """
+    current = read_current(spark, table)
+    newest = (current if current is not None else raw).agg(F.unix_micros(F.max(rules.version_time()))).first()[0]
+    if newest is None:
+        return as_utc(None)
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    if current is not None:
+        return start + dt.timedelta(microseconds=newest - 1)
+    return start + dt.timedelta(days=newest // 86_400_000_000)
+
+
 def merge_policies(current: DataFrame, increment_valid: DataFrame) -> DataFrame:
     """Keep, per policy, the latest of the current row and the increment."""
     return rules.latest_policies(current.unionByName(increment_valid))
@@ -157,14 +175,14 @@ def incremental_policy_merge(spark: SparkSession, raw_dir: str, since: dt.dateti
     The current table starts as the deduplicated rows up to ``since``; the
     increment is cleansed and validated (rejects go to the increment
     quarantine) and merged, and the merged table replaces the current one
-    atomically as a new committed version.  ``since`` defaults to one day
-    before the start of the current UTC day.
+    atomically as a new committed version.  By default the merge goes on from
+    the newest update in the current table (see ``merge_cut_off``).
     """
     tune(spark)
-    since = as_utc(since) if since is not None else as_utc(None) - dt.timedelta(days=1)
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "policy-merge")
     table = layout.state("policies_current")
     raw = read_raw(spark, raw_dir, "policies_raw")
+    since = as_utc(since) if since is not None else merge_cut_off(spark, table, raw)
     if read_current(spark, table) is None:
         start_valid, _ = split_valid(flag_errors(rules.cleanse_policies(at_or_before(raw, since)), rules.policy_rules()))
         write_version(rules.latest_policies(start_valid), table)
@@ -182,13 +200,14 @@ def incremental_customer_merge(spark: SparkSession, raw_dir: str, since: dt.date
     """Daily upsert of customers changed after ``since`` into the dimension.
 
     The latest of the current dimension row and the changed rows wins per
-    customer; the merged dimension replaces the current one atomically.
+    customer; the merged dimension replaces the current one atomically.  By
+    default the merge goes on from the newest update in the dimension.
     """
     tune(spark)
-    since = as_utc(since) if since is not None else as_utc(None) - dt.timedelta(days=1)
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "customer-merge")
     table = layout.state("dim_customer_current")
     raw = read_raw(spark, raw_dir, "customers_raw")
+    since = as_utc(since) if since is not None else merge_cut_off(spark, table, raw)
     if read_current(spark, table) is None:
         write_version(rules.latest_customers(rules.cleanse_customers(at_or_before(raw, since))), table)
     current = read_current(spark, table)
