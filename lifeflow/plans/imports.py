@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lifeflow.plans.jobs import run_concurrently
 from lifeflow.plans.layout import Layout
 from lifeflow.session import tune
-from lifeflow.sinks.parquet import overwrite, replace_partition
+from lifeflow.sinks.parquet import commit_version, new_version_path, overwrite, read_current, replace_partition
 from lifeflow.sources.imports import ParquetSource, import_sliced, import_table
 from lifeflow.sources.raw import RAW_TABLES
 from lifeflow.sources.schemas import DECLARED_SCHEMAS, IMPORT_SPLITS
@@ -62,18 +62,23 @@ def modulo_sliced_import(spark: SparkSession, source_dir: str, out_dir: str | No
     """Import policies as ``slices`` key-modulo slices plus a NULL-key slice.
 
     Each slice is read with its own source-side filter and written to its own
-    folder of one raw table, so slices can run separately (and be re-run)
-    without replacing each other; reading the table's root yields them all.
+    folder, so slices run side by side without replacing each other.  An import
+    is a new version of the raw table, which becomes the current one once every
+    slice is in: a rerun with another number of slices leaves no old ones behind.
     """
     tune(spark)
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "sliced")
     source = source or ParquetSource(spark, source_dir)
     root = layout.raw("policies_raw")
-    for i, part in enumerate(import_sliced(source, "policies_raw", "policy_id", slices)):
-        name = str(i) if i < slices else "null"
-        replace_partition(_conform(part, "policies_raw"), root, "slice", name)
-    landed = spark.read.option("basePath", root).parquet(root)
-    return landed.drop("slice")
+    version = new_version_path(root)
+
+    def land(part: DataFrame, name: str) -> None:
+        replace_partition(_conform(part, "policies_raw"), version, "slice", name)
+
+    parts = import_sliced(source, "policies_raw", "policy_id", slices)
+    run_concurrently([lambda p=part, n=str(i) if i < slices else "null": land(p, n) for i, part in enumerate(parts)])
+    commit_version(spark, version)
+    return read_current(spark, root).drop("slice")
 
 
 def query_import_policies(spark: SparkSession, source_dir: str, out_dir: str | None = None, splits: int = 16,

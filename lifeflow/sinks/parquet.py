@@ -58,10 +58,21 @@ def list_subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def new_version_path(root: str) -> str:
+    """A folder for the next version of the table at ``root``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/_version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Make a version that was written in several parts the current one."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new committed version of the table at ``root``."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/_version={stamp}-{uuid.uuid4().hex[:8]}"
+    path = new_version_path(root)
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -11,8 +11,8 @@ exactly once.  Sources:
   password come from a properties file, never from code or arguments.
 * ``ParquetSource`` -- an export folder with one ``<table>.parquet`` per table.
   Spark already splits files by block, so a full import is one scan (key
-  ranges would only re-read the same files); a single slice predicate is
-  pushed into the scan, where Parquet statistics skip row groups.
+  ranges would only re-read the same files).  A modulo slice filters the rows
+  of a full scan: Parquet statistics can't rule out a remainder.
 """
 
 from __future__ import annotations
@@ -45,8 +45,12 @@ def range_predicates(key: str, low: int | None, high: int | None, splits: int) -
 
 def modulo_predicates(key: str, slices: int) -> list[str]:
     """One predicate per non-negative remainder of ``key`` modulo ``slices``,
-    plus one for NULL keys; negative keys land in their non-negative slice."""
-    return [f"pmod({key}, {slices}) = {i}" for i in range(slices)] + [f"{key} IS NULL"]
+    plus one for NULL keys; negative keys land in their non-negative slice.
+
+    ``MOD`` takes the sign of the key in every database, so it is applied twice.
+    """
+    remainder = f"MOD(MOD({key}, {slices}) + {slices}, {slices})"
+    return [f"{remainder} = {i}" for i in range(slices)] + [f"{key} IS NULL"]
 
 
 def read_credentials(path: str) -> dict[str, str]:
@@ -73,8 +77,10 @@ class ParquetSource:
         return df.select(*columns) if columns else df
 
     def read(self, table: str, predicates: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-        base = self.table(table, columns)
-        return base.where(predicates[0]) if len(predicates) == 1 else base
+        """The rows that any of the predicates selects, each once."""
+        rows = self.spark.read.parquet(raw_path(self.base_dir, table)).where(
+            " OR ".join(f"({p})" for p in predicates))
+        return rows.select(*columns) if columns else rows
 
     def read_ranges(self, table: str, key: str, splits: int, columns: Sequence[str] | None = None) -> DataFrame:
         """The whole table in one block-split scan (see the module notes)."""
