@@ -4,6 +4,7 @@ trained with Spark ML, and scoring of active policies for retention work."""
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 from lifeflow.functions import whole_years_between
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import Stages
-from lifeflow.session import as_date, new_output_dir, tune
-from lifeflow.sinks.parquet import replace_partition
+from lifeflow.session import as_date, new_output_dir, work_root
+from lifeflow.sinks.parquet import (
+    commit_version,
+    current_version_path,
+    new_version_path,
+    overwrite,
+    replace_partition,
+)
 
 FEATURE_COLUMNS = (
     "premium_amount", "tenure_days", "age_years", "payment_count", "paid_count",
@@ -29,21 +36,15 @@ NULLABLE_FEATURES = ("tenure_days", "age_years", "days_since_last_payment")
 HOLDOUT_MODULUS = 5
 
 
-def features(detail: DataFrame, payments: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """One row per published policy: label and model features as of ``as_of``
-    (default: the processing date of each row)."""
-    as_of_col = F.lit(as_of) if as_of is not None else F.col("processing_date")
-    pay = payments.where(F.col("policy_id").isNotNull() & F.col("payment_date").isNotNull())
+def features(detail: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per published policy: label and model features as of ``as_of``."""
     policies = detail.select("policy_id", "policy_status", "premium_amount", "effective_date",
-                             "date_of_birth", as_of_col.alias("_as_of"))
+                             "date_of_birth", F.lit(as_of).alias("_as_of"))
     status = F.col("payment_status")
-    # Payments are aggregated per policy after a join restricted to the
-    # published policies and their as-of dates (partial aggregation absorbs
-    # the hot master policy before the final shuffle).
-    dated = (pay.select("policy_id", "payment_date", "payment_status")
-             .join(policies.select("policy_id", "_as_of"), "policy_id")
-             .where(F.col("payment_date") <= F.col("_as_of")))
-    per_policy = (dated.groupBy("policy_id")
+    # Payments are summed up before they meet the policies, so the master
+    # policy's share of them is counted by many tasks.
+    per_policy = (payments.where(F.col("policy_id").isNotNull() & (F.col("payment_date") <= F.lit(as_of)))
+                  .groupBy("policy_id")
                   .agg(F.count(F.lit(1)).alias("payment_count"),
                        F.count_if(status == "PAID").alias("paid_count"),
                        F.count_if(status.isin("RETURNED", "BOUNCED")).alias("returned_count"),
@@ -70,7 +71,18 @@ def lapse_features(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.dat
         warehouse_dir: str | None = None) -> DataFrame:
     """Label and model features of every published policy as of ``as_of`` (default: the run date)."""
     s = Stages(spark, raw_dir, run_ts, warehouse_dir)
-    return features(s.detail, s.deduped_payments, as_date(as_of, None))
+    return features(s.detail, s.deduped_payments, as_date(as_of, s.run_date))
+
+
+def model_root(spark: SparkSession, raw_dir: str) -> str:
+    """Where the models trained on one source folder are kept, newest version last."""
+    return f"{work_root(spark)}/lifeflow/lapse-model-{zlib.crc32(raw_dir.rstrip('/').encode()):08x}"
+
+
+def written_features(spark: SparkSession, stages: Stages) -> DataFrame:
+    """The features of the run date, written once because a fit reads them many times."""
+    path = new_output_dir(spark, "lapse-features")
+    return spark.read.parquet(overwrite(features(stages.detail, stages.deduped_payments, stages.run_date), path))
 
 
 def _model_input(df: DataFrame) -> DataFrame:
@@ -110,10 +122,18 @@ def train(feature_rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def lapse_model_training(spark: SparkSession, raw_dir: str, run_ts=None, model_path: str | None = None) -> DataFrame:
-    """Train the lapse model, save it to ``model_path`` and report held-out quality."""
-    tune(spark)
-    model_path = model_path or new_output_dir(spark, "lapse-model")
-    return train(lapse_features(spark, raw_dir, run_ts), model_path)
+    """Train the lapse model, save it and report held-out quality.
+
+    Without a ``model_path`` the model becomes the newest version under
+    ``model_root``, where ``lapse_scoring`` finds it.
+    """
+    rows = written_features(spark, Stages(spark, raw_dir, run_ts))
+    if model_path:
+        return train(rows, model_path)
+    version = new_version_path(model_root(spark, raw_dir))
+    report = train(rows, version)
+    commit_version(spark, version)
+    return report
 
 
 def score(feature_rows: DataFrame, detail: DataFrame, model_path: str) -> DataFrame:
@@ -127,14 +147,19 @@ def score(feature_rows: DataFrame, detail: DataFrame, model_path: str) -> DataFr
 
 def lapse_scoring(spark: SparkSession, raw_dir: str, run_ts=None, model_path: str | None = None,
                   out_dir: str | None = None, warehouse_dir: str | None = None) -> DataFrame:
-    """Score active policies with the saved model (trained first when no
-    model path is given) and write the scores partitioned by processing date."""
-    tune(spark)
+    """Score active policies and write the scores partitioned by processing date.
+
+    The model is the one at ``model_path``, or else the newest that
+    ``lapse_model_training`` saved for this source; only if there is none yet is
+    one trained and saved first.
+    """
     stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
-    feats = features(stages.detail, stages.deduped_payments)
+    feats = written_features(spark, stages)
+    model_path = model_path or current_version_path(spark, model_root(spark, raw_dir))
     if model_path is None:
-        model_path = new_output_dir(spark, "lapse-model")
+        model_path = new_version_path(model_root(spark, raw_dir))
         train(feats, model_path)
+        commit_version(spark, model_path)
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "lapse-scores")
     root = layout.warehouse("lapse_scores")
     replace_partition(score(feats, stages.detail, model_path), root, "processing_date", stages.run_date)
