@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted layout: date, a single space, time, optional 1-6 digit
-# fraction.  ``\z`` anchors at the very end (``$`` would allow a final newline).
-TEXT_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+# fraction.  A second 60 would roll over into the next minute.  ``\z`` anchors at the very end (``$`` would allow a final newline).
+TEXT_TIMESTAMP_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d(\.\d{1,6})?\z"
 DATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _MICROS_PER_DAY = 86_400_000_000
