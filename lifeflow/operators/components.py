@@ -23,11 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifeflow.session import work_root
+
 
 def connected_components(edges: DataFrame, entity: str, value: str, max_rounds: int = 100) -> DataFrame:
     """Label every entity that appears in ``edges`` (entity, value) with the
     smallest entity id of its connected component.  Returns (entity, component).
     """
+    work_root(edges.sparkSession)  # sets the checkpoint folder if none is set
     links = edges.select(F.col(entity).alias("e"), F.col(value).alias("v")).where(
         F.col("e").isNotNull() & F.col("v").isNotNull()).distinct()
     links = links.checkpoint()

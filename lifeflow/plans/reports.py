@@ -177,26 +177,19 @@ def customer_age_band_summary(spark: SparkSession, raw_dir: str, run_ts=None,
 def multi_policy_customers(spark: SparkSession, raw_dir: str, run_ts=None,
         warehouse_dir: str | None = None) -> DataFrame:
     """Customers holding two or more published policies, with their total premium."""
-    return (Stages(spark, raw_dir, run_ts, warehouse_dir).detail
-            .groupBy("customer_id", "full_name")
-            .agg(F.count(F.lit(1)).alias("policy_count"),
-                 F.sum("premium_amount").alias("total_premium"),
-                 F.count_distinct("policy_status").alias("status_count"))
-            .where(F.col("policy_count") >= 2))
+    totals = Stages(spark, raw_dir, run_ts, warehouse_dir).customer_totals(
+        F.count(F.lit(1)).alias("policy_count"), F.sum("premium_amount").alias("total_premium"),
+        F.count_distinct("policy_status").alias("status_count"))
+    return (totals.where(F.col("policy_count") >= 2)
+            .select("customer_id", "full_name", "policy_count", "total_premium", "status_count"))
 
 
-def top_customers(detail: DataFrame, k: int = 100) -> DataFrame:
+def top_customers(per_customer: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` customers with the highest total premium.
 
     ``orderBy().limit(k)`` plans a per-partition top-k merged on one task,
     so only k rows per partition move; ranking then runs over k rows.
     """
-    # full_name comes from the one dimension row of each customer, so
-    # grouping by it as well keeps one group per customer (and a hash
-    # aggregation, which a first() over text would turn into a sort).
-    per_customer = (detail.groupBy("customer_id", "full_name")
-                    .agg(F.sum("premium_amount").alias("total_premium"),
-                         F.count(F.lit(1)).alias("policy_count")))
     order = [F.col("total_premium").desc(), F.col("customer_id").asc()]
     top = per_customer.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -206,7 +199,8 @@ def top_customers(detail: DataFrame, k: int = 100) -> DataFrame:
 def top_customers_by_premium(spark: SparkSession, raw_dir: str, run_ts=None, k: int = 100,
         warehouse_dir: str | None = None) -> DataFrame:
     """The ``k`` customers paying the most premium across their published policies."""
-    return top_customers(Stages(spark, raw_dir, run_ts, warehouse_dir).detail, k)
+    return top_customers(Stages(spark, raw_dir, run_ts, warehouse_dir).customer_totals(
+        F.sum("premium_amount").alias("total_premium"), F.count(F.lit(1)).alias("policy_count")), k)
 
 
 # ------------------------------------------------------ one fact snapshot
@@ -243,7 +237,8 @@ def in_force_by_month(policies: DataFrame, through: dt.date) -> DataFrame:
     deltas = (adds.unionByName(ends).groupBy("month_end")
               .agg(F.sum("n").alias("n"), F.sum("p").alias("p")))
     last = F.last_day(F.lit(through))
-    bounds = deltas.agg(F.min("month_end").alias("first"))
+    # Without cover that started by then there are no months to report.
+    bounds = deltas.agg(F.min("month_end").alias("first")).where(F.col("first") <= last)
     months = bounds.select(F.explode(F.sequence(F.col("first"), last, F.expr("INTERVAL 1 MONTH"))).alias("m")) \
         .select(F.last_day("m").alias("month_end"))
     earlier = deltas.where(F.col("month_end") <= last)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeflow.functions import parse_text_timestamp, to_money
@@ -143,6 +143,18 @@ class Stages:
         published = self._published_day("fact_policy_transactions")
         return published if published is not None else conform_fact(self.detail)
 
+    def customer_totals(self, *totals: Column) -> DataFrame:
+        """Totals over each customer's published policies, with full_name.
+
+        Policies are summed up before they meet the customer dimension, so the
+        partial sums of one group customer come from many tasks.
+        """
+        published = self._published_day("policies_final")
+        if published is not None:
+            return published.groupBy("customer_id", "full_name").agg(*totals)
+        names = self.dimension.select("customer_id", "full_name")
+        return self.deduped_policies.groupBy("customer_id").agg(*totals).join(names, "customer_id")
+
     # other entities
     @cached_property
     def cleansed_payments(self) -> DataFrame:
