@@ -17,7 +17,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return folder
 
 
 @pytest.fixture(scope="session")
