@@ -109,6 +109,8 @@ def leaks_of(words: text.Words, queries: Queries, least: float) -> dict[str, np.
     """The best alignment of each row and item that share a seed, if it reaches ``least``."""
     at, grams = words.windows(queries.seed)
     hit = queries.hits(grams)
+    if not len(hit):
+        return {"row": hit, "item": hit, "similarity": np.zeros(0), "end": hit}
     low, high = np.searchsorted(queries.grams, grams[hit]), np.searchsorted(queries.grams, grams[hit], "right")
     many = high - low
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(many)[:-1]]).astype(np.int64), many) + np.arange(many.sum())
@@ -127,7 +129,7 @@ def leaks_of(words: text.Words, queries: Queries, least: float) -> dict[str, np.
     start = np.maximum(begin[head] - slack[head], words.first[row[head]])
     stop = np.minimum(begin[last] + size[head] + slack[head], words.first[row[head] + 1])
     out: dict[str, list] = {"row": [], "item": [], "similarity": [], "end": []}
-    bounds = np.flatnonzero(np.concatenate([[True], np.diff(item[head]) != 0, [True]])) if len(head) else [0]
+    bounds = np.flatnonzero(np.concatenate([[True], np.diff(item[head]) != 0, [True]]))
     for a, b in zip(bounds[:-1], bounds[1:]):
         which = item[head[a]]
         own = queries.words[queries.first[which]:queries.first[which + 1]]

@@ -72,7 +72,7 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     own += ["n_symbols", "n", "word_chars", "n_dup_lines"]
     windows = hashes.selectExpr(
         *own, "array_join(good_lines, '\n') as clean_text",
-        "length(array_join(good_lines, '')) / line_chars as kept_share",
+        "length(array_join(good_lines, '')) / nullif(line_chars, 0) as kept_share",
         "transform(slice(h, 1, greatest(n - 4, 0)), (x, i) ->"
         " xxhash64(x, h[i + 1], h[i + 2], h[i + 3], h[i + 4])) as windows")
     own += ["clean_text", "kept_share"]
