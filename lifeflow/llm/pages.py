@@ -241,12 +241,15 @@ class ContentModel:
 def fit_content_model(pages: DataFrame, html_column: str = "html", training_pages: int = 4000) -> ContentModel:
     """Count potentials on labelled pages.
 
-    At most ``training_pages`` pages that declare their article are used, chosen by a
-    hash of their content.  Without any, only the doubts speak.
+    At most ``training_pages`` different pages that declare their article are used,
+    those whose content has the smallest hashes.  Without any, only the doubts speak.
     """
     source = exchange.quoted(html_column).cast("string")
-    chosen = (pages.select(source.alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-              .withColumn("order", F.xxhash64("html")).orderBy("order").limit(training_pages).repartition("order"))
+    labelled = (pages.select(source.alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+                .withColumn("order", F.xxhash64("html")))
+    # Rank the hashes alone, so that no task gathers whole pages.
+    last = labelled.select("order").distinct().orderBy("order").limit(training_pages).agg(F.max("order")).first()[0]
+    chosen = labelled.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
