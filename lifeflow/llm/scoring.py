@@ -128,7 +128,7 @@ def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_co
                 continue
             keys = np.concatenate([exchange.unpack(k.as_py()) for k in own["keys"]])
             counts = np.concatenate([exchange.unpack(k.as_py(), np.int64) for k in own["extra"]])
-            by = np.argsort(keys)
+            by = np.argsort(keys, kind="stable")
             keys, counts = keys[by], counts[by]
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             keys, counts = keys[first], np.add.reduceat(counts, first)
@@ -193,14 +193,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     def ask(table: pa.Table) -> pa.Table:
         tokens, _, row = tokens_of(table)
         learnt = ~table["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-        order = np.argsort(tokens)
+        order = text.sorting(tokens)
         tokens, known = tokens[order], learnt[row[order]]
         first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
         return exchange.questions(table["block"][0].as_py(), tokens[first], buckets,
                                   np.add.reduceat(known.astype(np.int64), first))
 
     def total(keys: np.ndarray, _: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # a merge: each block's keys are sorted
         ranked = keys[order]
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
         sums = np.add.reduceat(counts[order], first)
@@ -211,12 +211,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         known = shared.value
         tokens, pairs, row = tokens_of(table)
-        keys, token_of = np.unique(tokens, return_inverse=True)
+        keys, token_of = text.numbered(tokens)
         exact = exchange.numbers(replies)
         size = known.tokens + known.distinct + 1
         near = known.counts(keys)
         single = (near + 1) / size
-        pair_keys, pair_of = np.unique(pairs, return_inverse=True)
+        pair_keys, pair_of = text.numbered(pairs)
         both = known.counts(pair_keys)[pair_of]
         before = np.concatenate([[np.searchsorted(keys, END)], token_of[:-1]]).astype(np.int64)
         ratio = np.minimum(both / np.maximum(near[before], 1), 1)

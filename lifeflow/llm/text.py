@@ -129,6 +129,26 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
 
 
+def sorting(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts hashes.  Their leading bits are sorted together with
+    their positions, which is faster than an argsort; hashes that differ only in
+    the bits left out may come out of order, and then an argsort follows."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ranked = keys[order]
+    return order if np.all(ranked[1:] >= ranked[:-1]) else np.argsort(keys, kind="stable")
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and the index among them of each key."""
+    order = sorting(keys)
+    ranked = keys[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
+    index = np.empty(len(keys), np.int64)
+    index[order] = np.cumsum(new) - 1
+    return ranked[new], index
+
+
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of n positions lie in a window of ``length`` that begins at one of
     the ascending ``starts``."""
