@@ -8,11 +8,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lifeflow.llm import leaks, lines, pages, quality, scoring, tokens, urls
+from lifeflow.llm import leaks, lines, pages, quality, scoring, text, tokens, urls
 from tests.llm import odd
 
 
@@ -38,6 +39,15 @@ def test_unigram_base_is_exact_and_the_model_knows_pairs(spark):
     assert held_out.score > held_out.base_score  # its passage is in two other texts
 
 
+def test_numbering_of_hashes_that_share_their_leading_bits():
+    random = np.random.default_rng(5)
+    for size, most in ((0, 9), (1, 9), (1000, 9), (1000, 5000), (1000, 2**63)):
+        keys = random.integers(0, most, size, dtype=np.uint64)
+        distinct, index = text.numbered(keys)
+        assert distinct.tolist() == sorted(set(keys.tolist()))
+        assert distinct[index].tolist() == keys.tolist()
+
+
 def test_filter_gives_counts_back(spark):
     docs = odd.table(spark, [(1, "a b " * 500), (2, "a"), (3, "c")])
     model = scoring.fit_language_model(docs)
