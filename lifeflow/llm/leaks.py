@@ -1,13 +1,15 @@
 """Benchmark items that leaked into training texts, exact or edited.
 
-1. *Seeds.*  Every benchmark item is indexed by its n-grams of a few words.  A
-   first pass over the corpus counts them, and the n-grams that are much more
-   frequent than the item's others are dropped: they are phrases of the
-   language.  At least half of each item's n-grams stay, however often the item
-   itself leaked.
-2. *Alignment.*  Where a rare n-gram occurs, the passage around it is aligned
-   with the item by Smith-Waterman, word by word, so that changed, missing and
-   added words cost a little each.  The score says how much of the item is there.
+1. *Seeds.*  Every benchmark item is indexed by its n-grams of a few words, and
+   each place where one occurs is a candidate, however frequent the n-gram is:
+   an edited copy may have no other left, and a popular one makes its own
+   n-grams frequent.
+2. *Bound.*  A candidate is dropped if the passage around it has too few of the
+   item's words to reach the wanted similarity in any order.  That rules out
+   nearly all places where a mere phrase of the language occurs, and no others.
+3. *Alignment.*  The passage is aligned with the item by Smith-Waterman, word by
+   word, so that changed, missing and added words cost a little each.  The score
+   says how much of the item is there.
 
 The benchmark is the stated query set.  It is sent to the workers in blocks of
 bounded size, each of which is held against the whole corpus.
@@ -28,8 +30,8 @@ from lifeflow.llm import exchange, text
 #: Bytes of benchmark text that are broadcast at once.
 QUERY_BYTES = 32 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: An n-gram is rare if it is at most so many times as frequent as the item's median one.
-FREQUENT = 4
+#: Pairs of a seed's place and an item that are held at once, unless one text has more.
+PAIRS = 1 << 20
 
 
 @dataclasses.dataclass
@@ -64,20 +66,6 @@ class Queries:
         found = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
         return maybe[self.grams[found] == grams[maybe]]
 
-    def rare(self, keys: np.ndarray, counts: np.ndarray) -> Queries:
-        """Keep the n-grams that aren't far more frequent than the item's median."""
-        frequency = np.zeros(len(self.grams))
-        if len(keys):
-            order = np.argsort(keys)
-            found = np.minimum(np.searchsorted(keys[order], self.grams), len(keys) - 1)
-            frequency = np.where(keys[order][found] == self.grams, counts[order][found], 0)
-        by = np.lexsort((frequency, self.item))
-        size = np.bincount(self.item, minlength=len(self.ids))
-        middle = np.cumsum(size) - size + np.maximum(size - 1, 0) // 2
-        median = frequency[by][np.minimum(middle, max(0, len(by) - 1))] if len(by) else np.zeros(len(size))
-        keep = frequency <= FREQUENT * np.maximum(median[self.item], 1)
-        return dataclasses.replace(self, grams=self.grams[keep], item=self.item[keep], at=self.at[keep])
-
 
 def items_words(column: pa.Array | pa.ChunkedArray) -> text.Words:
     """Words without punctuation, A-Z in lower case."""
@@ -112,9 +100,22 @@ def leaks_of(words: text.Words, queries: Queries, least: float) -> dict[str, np.
     if not len(hit):
         return {"row": hit, "item": hit, "similarity": np.zeros(0), "end": hit}
     low, high = np.searchsorted(queries.grams, grams[hit]), np.searchsorted(queries.grams, grams[hit], "right")
+    row = words.row[at[hit]]
+    pairs = np.bincount(row, high - low, len(words.first) - 1).astype(np.int64)
+    found = []
+    for first, last in text.pieces(np.concatenate([[0], np.cumsum(pairs)]), PAIRS):
+        some = slice(*np.searchsorted(row, [first, last]))
+        if some.start < some.stop:
+            found.append(best_alignments(words, queries, least, at[hit[some]], low[some], high[some]))
+    return {k: np.concatenate([part[k] for part in found]) for k in found[0]}
+
+
+def best_alignments(words: text.Words, queries: Queries, least: float, at: np.ndarray, low: np.ndarray,
+                    high: np.ndarray) -> dict[str, np.ndarray]:
+    """The same for the seeds at ``at``, which are the index's entries from ``low`` to ``high``."""
     many = high - low
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(many)[:-1]]).astype(np.int64), many) + np.arange(many.sum())
-    place = np.repeat(at[hit], many)
+    place = np.repeat(at, many)
     item, row = queries.item[entry], words.row[place]
     size = np.diff(queries.first)[item]
     # Where the item would begin; seeds that agree within a quarter share a passage.
@@ -141,6 +142,9 @@ def leaks_of(words: text.Words, queries: Queries, least: float) -> dict[str, np.
             width = int((stop - start)[some].max())
             index = start[some][:, None] + np.arange(width)
             passages = np.where(index < stop[some][:, None], words.hash[np.minimum(index, len(words.hash) - 1)], 0)
+            # Each match takes a word of the passage that the item has.
+            enough = np.isin(passages, own).sum(axis=1) / len(own) >= least
+            some, passages = some[enough], passages[enough]
             score, end = align(passages, own)
             similarity = score / (MATCH * len(own))
             good = similarity >= least
@@ -189,24 +193,11 @@ def leaks_in_block(corpus: DataFrame, queries: Queries, least: float, ids: str)
         for first, last in text.pieces(text.buffer(batch["text"])[1], exchange.BLOCK_BYTES // 2):
             yield batch.slice(first, last - first)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch):
-                _, grams = items_words(part["text"]).windows(everything.value.seed)
-                keys, counts = np.unique(grams[everything.value.hits(grams)], return_counts=True)
-                yield pa.record_batch({"gram": pa.array(keys.view(np.int64)), "n": pa.array(counts, pa.int64())})
-
-    # As many rows as the benchmark has n-grams, at most.
-    seen = corpus.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")).collect()
-    rare = spark.sparkContext.broadcast(queries.rare(np.array([r["gram"] for r in seen], np.int64).view(np.uint64),
-                                                     np.array([r["n"] for r in seen], np.int64)))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = rare.value.ids
+        names = everything.value.ids
         for batch in batches:
             for part in parts(batch):
-                found = leaks_of(items_words(part["text"]), rare.value, least)
+                found = leaks_of(items_words(part["text"]), everything.value, least)
                 yield pa.record_batch({
                     "id": part["id"].take(pa.array(found["row"], pa.int64())),
                     "item": names.take(pa.array(found["item"], pa.int64())),

@@ -104,6 +104,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert clean.count() == len(rows) - 3 and clean.columns == odd.table(spark).columns
 
 
+@pytest.mark.parametrize("copies", [5, 1000])
+def test_an_edited_item_is_found_however_often_it_was_copied(spark, copies):
+    item = odd.words(950, 30).split()
+    edited = " ".join("changed" if k % 6 == 3 else word for k, word in enumerate(item))
+    rows = [(i, f"{odd.words(2000 + i, 20)} {edited} {odd.words(5000 + i, 20)}") for i in range(copies)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = leaks.find_leaks(odd.table(spark, rows), benchmark).collect()
+    assert sorted(r.doc_id for r in got) == list(range(copies))
+    assert all(r.similarity == 0.75 for r in got)
+
+
 def test_token_ids_equal_the_reference_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     reference = Tokenizer.from_file(path)
