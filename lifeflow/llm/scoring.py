@@ -31,8 +31,6 @@ BITS_PER_ENTRY = 12
 PROBES = 5
 #: Weight of the pair's frequency against the word's own.
 PAIR_WEIGHT = 0.15
-#: The largest filter that is broadcast; a larger one is an error.
-MAX_FILTER_BYTES = 2 << 30
 
 
 def scale(top: float = 1e15, ratio: float = 1.1) -> np.ndarray:
@@ -96,13 +94,13 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_count: int = 2,
-                       max_filter_bytes: int = MAX_FILTER_BYTES) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_count: int = 1,
+                       max_filter_bytes: int | None = None) -> LanguageModel:
     """Learn word and pair counts from all rows of ``docs``.
 
-    Pairs seen fewer than ``least_pair_count`` times are not stored.  The filter
-    grows with the corpus; beyond ``max_filter_bytes`` the fit raises an error,
-    and a higher ``least_pair_count`` is the remedy.
+    Pairs seen fewer than ``least_pair_count`` times are not stored; by default
+    all are, so that a passage seen once is known.  The filter grows with the
+    corpus; if ``max_filter_bytes`` is given, the fit raises an error beyond it.
     """
     frame = docs.select(F.coalesce(exchange.quoted(text_column).cast("string"), F.lit("")).alias("text"))
     buckets = max(1, exchange.block_count(frame) // 2)
@@ -159,14 +157,14 @@ def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_co
         starts[shard["bucket"]], sizes[shard["bucket"]] = at, shard["size"]
         parts.append(np.frombuffer(shard["bits"], np.uint8))
         at += len(parts[-1])
-        if at > max_filter_bytes:
+        if max_filter_bytes is not None and at > max_filter_bytes:
             raise ValueError(f"the filter takes over {max_filter_bytes} bytes; raise least_pair_count")
         distinct, tokens = distinct + shard["n_distinct"], tokens + shard["n_tokens"]
     return LanguageModel(np.concatenate(parts) if parts else np.zeros(1, np.uint8), starts, sizes, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
-                least_pair_count: int = 2, keep: Sequence[str] = (),
+                least_pair_count: int = 1, keep: Sequence[str] = (),
                 block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
     """Score every text with a model learnt from the rows that aren't held out.
 

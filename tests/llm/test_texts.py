@@ -39,6 +39,12 @@ def test_unigram_base_is_exact_and_the_model_knows_pairs(spark):
     assert held_out.score > held_out.base_score  # its passage is in two other texts
 
 
+def test_a_passage_seen_once_in_training_is_known(spark):
+    rows = [(1, odd.words(40, 50)), (2, odd.words(40, 50)), (3, odd.words(41, 50))]
+    got = {r.doc_id: r for r in scoring.score_texts(odd.table(spark, rows), F.col("doc_id") == 2).collect()}
+    assert got[2].held_out and got[2].score > got[2].base_score + 10
+
+
 def test_numbering_of_hashes_that_share_their_leading_bits():
     random = np.random.default_rng(5)
     for size, most in ((0, 9), (1, 9), (1000, 9), (1000, 5000), (1000, 2**63)):
