@@ -4,8 +4,9 @@ Rules name a host and the beginning of a path.  A blocked site often serves the
 same page under other addresses, which no rule names; those addresses redirect
 to it, or declare it as their canonical page.  All addresses that such links
 connect form a group (a connected component), and a block spreads over the
-group's pages that no rule fits.  An allow rule that fits any page of the group
-takes precedence over blocks there, and a page's own rule always decides it.
+group's pages that no rule fits.  An allow rule that fits any address of the
+group takes precedence over blocks there, and a page's own rule always decides
+it.  Linked addresses count whether or not they are among the pages.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_colu
 
     Returns the id, the columns in ``keep``, host, path, rule (of the page
     itself, or null) and verdict: that of the page's longest fitting rule, or
-    else ``block`` if a page that it is linked with is blocked and none is
+    else ``block`` if an address that it is linked with is blocked and none is
     explicitly allowed, or else ``allow``.
 
     A null address, or one without ``://``, has an empty host and path, fits no
@@ -89,12 +90,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_colu
     aliases = F.array(*[F.regexp_replace(F.regexp_extract(F.regexp_extract(html, tag, 0), address, 1), "&amp;", "&")
                         for tag, address in ALIAS_TAGS])
     links = (pages.where(has_address).select(address_key(url).alias("address"), F.explode(aliases).alias("to"))
-             .where(F.col("to").contains("://")).select("address", address_key(F.col("to")).alias("target"))
-             .where("address <> target").distinct())
+             .where(F.col("to").contains("://"))
+             .select("address", address_key(F.col("to")).alias("target"),
+                     fitting_rule(host_of(F.col("to")), path_of(F.col("to")), rules, 0).alias("ruled"))
+             .where("address <> target").distinct().checkpoint())
     # A target is linked with itself, so that it is in its group too.
-    edges = links.unionByName(links.select(F.col("target").alias("address"), "target"))
+    edges = links.select("address", "target").unionByName(links.select(F.col("target").alias("address"), "target"))
     groups = connected_components(edges, "address", "target")
-    ruled = own.where("ruled is not null and address is not null").select("address", "ruled").distinct()
+    ruled = (own.select("address", "ruled").unionByName(links.select(F.col("target").alias("address"), "ruled"))
+             .where("ruled is not null and address is not null").distinct())
     spread = (groups.join(ruled, "address").groupBy("component")
               .agg(F.min("ruled").alias("spread")))  # "allow" sorts before "block"
     by_address = groups.join(spread, "component").select("address", "spread")

@@ -173,3 +173,13 @@ def test_blocks_spread_over_links_but_not_over_an_allowed_page(spark):
         6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: ("example.org/en/1", "block"), 10: (None, "allow"),
         11: ("org/", "allow")}
     assert next((r.host, r.path) for r in got if r.page_id == 9) == ("sub.example.org", "/en/12")
+
+
+def test_rules_for_linked_addresses_that_are_no_pages(spark):
+    head = '<link rel="canonical" href="{}"><meta http-equiv="refresh" content="0; url={}">'.format
+    rows = [(1, "http://mirror.net/a", head("https://bad.com/de/1", "")),
+            (2, "http://mirror.net/b", head("https://bad.com/de/2", "http://good.com/fr/2")),
+            (3, "http://mirror.net/c", head("http://plain.net/", ""))]
+    got = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), urls.CORPUS_RULES)
+    assert {r.page_id: (r.rule, r.verdict) for r in got.collect()} == {
+        1: (None, "block"), 2: (None, "allow"), 3: (None, "allow")}
