@@ -27,6 +27,8 @@ ALIAS_TAGS = (
     (r"(?i)<link\s[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"),
     (r"(?i)<meta\s[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)"),
 )
+#: The address that a page's relative links start from, if it isn't the page's own.
+BASE_TAG = (r"(?i)<base\s[^>]*>", ALIAS_TAGS[0][1])
 #: (verdict, host, path prefix)
 CORPUS_RULES = (
     ("allow", "org", "/"),
@@ -53,6 +55,33 @@ def address_key(url: Column) -> Column:
     return F.xxhash64(host_of(url), F.regexp_replace(rest, "/$", ""))
 
 
+def resolved(link: Column, base: Column) -> Column:
+    """The whole address that a link stands for on a page at ``base``, or null
+    if it is no web address (such as ``mailto:``)."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(path_of(base), r"(?s)^.*/", 0)
+    return (F.when(link.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*://"), link)
+            .when(link.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^.*?:(?=//)", 0), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path_of(base), link))
+            .when(link.startswith("#"), F.concat(F.regexp_extract(base, r"(?s)^[^#]*", 0), link))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+
+
+def without_dots(url: Column) -> Column:
+    """The address with the steps ``.`` and ``..`` of its path taken."""
+    path = path_of(url)
+    steps = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    walked = F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.array_join(steps, "/"),
+                      F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""),
+                      F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)$", 1))
+    return F.when(path.contains("/."), walked).otherwise(url)
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]], part: int) -> Column:
     """The verdict (part 0) or the text (part 1) of the longest rule that fits."""
     chosen = F.lit(None).cast("string")
@@ -73,7 +102,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_colu
 
     A null address, or one without ``://``, has an empty host and path, fits no
     rule and has no aliases.  Pages without HTML declare no aliases; relative
-    ones are ignored.  Repeated rows are judged alike.  An empty table gives an
+    ones start from the page's address, or from its ``<base>``.  Repeated rows are judged alike.  An empty table gives an
     empty table.
     """
     work_root(pages.sparkSession)  # components are checkpointed
@@ -87,10 +116,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_colu
                      fitting_rule(F.col("host"), F.col("path"), rules, 0).alias("ruled"))
 
     html = quoted(html_column).cast("string")
-    aliases = F.array(*[F.regexp_replace(F.regexp_extract(F.regexp_extract(html, tag, 0), address, 1), "&amp;", "&")
-                        for tag, address in ALIAS_TAGS])
-    links = (pages.where(has_address).select(address_key(url).alias("address"), F.explode(aliases).alias("to"))
-             .where(F.col("to").contains("://"))
+    base, *aliases = [F.regexp_replace(F.regexp_extract(F.regexp_extract(html, tag, 0), address, 1), "&amp;", "&")
+                      for tag, address in (BASE_TAG, *ALIAS_TAGS)]
+    links = (pages.where(has_address).select(url.alias("url"), base.alias("base"), F.explode(F.array(*aliases)).alias("to"))
+             .where("to <> ''")
+             .withColumn("base", F.when(F.col("base") != "", resolved(F.col("base"), F.col("url"))))
+             .select(address_key(F.col("url")).alias("address"),
+                     without_dots(resolved(F.col("to"), F.coalesce("base", "url"))).alias("to"))
+             .where("to is not null")
              .select("address", address_key(F.col("to")).alias("target"),
                      fitting_rule(host_of(F.col("to")), path_of(F.col("to")), rules, 0).alias("ruled"))
              .where("address <> target").distinct().checkpoint())

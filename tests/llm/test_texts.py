@@ -183,3 +183,23 @@ def test_rules_for_linked_addresses_that_are_no_pages(spark):
     got = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), urls.CORPUS_RULES)
     assert {r.page_id: (r.rule, r.verdict) for r in got.collect()} == {
         1: (None, "block"), 2: (None, "allow"), 3: (None, "allow")}
+
+
+@pytest.mark.parametrize("link, whole", [
+    ("/de/1", "https://a.org/de/1"), ("//b.org/x?y", "https://b.org/x?y"), ("c", "https://a.org/p/c"),
+    ("../de/./2", "https://a.org/de/2"), ("../../..", "https://a.org/"), ("?z=/../", "https://a.org/p/q?z=/../"),
+    ("#top", "https://a.org/p/q?r=1#top"), ("/go?to=http://b.org/", "https://a.org/go?to=http://b.org/"),
+    ("http://b.org/x", "http://b.org/x"), ("mailto:a@b.org", None)])
+def test_links_are_resolved(spark, link, whole):
+    row = spark.createDataFrame([(link, "https://a.org/p/q?r=1#s")], "link string, base string")
+    assert row.select(urls.without_dots(urls.resolved(F.col("link"), F.col("base")))).first()[0] == whole
+
+
+def test_blocks_follow_relative_links(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">'.format, '<meta http-equiv=refresh content="0; url={}">'.format
+    rows = [(1, "http://bad.com/x", refresh("/de/1")), (2, "https://mirror.net/y", canonical("//bad.com/de/2")),
+            (3, "http://bad.com", refresh("de/3")), (4, "http://far.net/", '<base href="http://bad.com/de/">' + canonical("4")),
+            (5, "http://far.net/de/", refresh("5")), (6, "http://bad.com/y", canonical("mailto:de"))]
+    got = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), urls.CORPUS_RULES)
+    assert {r.page_id: r.verdict for r in got.collect()} == {
+        1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "allow"}
