@@ -29,10 +29,13 @@ from lifeflow.llm import exchange
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 #: Elements whose text is never shown as text, read up to their end tag.
-UNSEEN = frozenset("script style title textarea template noscript svg iframe object select button math".split())
+UNSEEN = frozenset("script style title textarea template noscript svg iframe object select button"
+                   " annotation annotation-xml".split())
 #: Elements that don't interrupt the text around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp"
-                   " small span strike strong sub sup time tt u var wbr img br input".split())
+                   " small span strike strong sub sup time tt u var wbr img br input math semantics mrow mi mn mo ms mtext mspace"
+                   " mstyle mpadded mphantom menclose merror mfrac msqrt mroot msub msup msubsup munder mover munderover"
+                   " mmultiscripts mprescripts mtable mtr mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends open elements of these names, up to the nearest of the second set.
 IMPLIED_ENDS = {
@@ -42,7 +45,7 @@ IMPLIED_ENDS = {
 }
 KEEPS_PARAGRAPH = frozenset("html head body".split())
 MAIN_TAGS = frozenset({"article", "main"})
-SIDE_TAGS = frozenset("nav header footer aside form dialog menu head figcaption fieldset".split())
+SIDE_TAGS = frozenset("nav header footer aside form dialog menu head fieldset".split())
 #: Words in class, id and role that mark an element as beside the article.
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation"
@@ -66,8 +69,8 @@ class Page:
     """The block elements of a page in document order, and its runs of text."""
 
     def __init__(self, source: str):
-        #: For each element its parent, tag and region (main, side or none).
-        self.parent, self.tags, self.region = [-1], ["html"], ["none"]
+        #: For each element its parent, tag and what its markup declares.
+        self.parent, self.tags, self.marks = [-1], ["html"], [None]
         self.own, self.linked = [0], [0]  # letters of text, and of text in links
         self.runs: list[tuple[int, str]] = []
         self.parts: list[str] = []
@@ -120,18 +123,17 @@ class Page:
                     break
             if name == "body" and "body" in self.tags or name == "html":
                 continue
-            region = self.region[open_[-1]]
-            if region != "side":
-                region = declared(name, tag[3]) or region
             open_.append(len(self.tags))
             self.parent.append(open_[-2])
             self.tags.append(name)
-            self.region.append(region)
+            self.marks.append(declared(name, tag[3]))
             self.own.append(0)
             self.linked.append(0)
         if at < len(source):
             self.text(open_[-1], source[at:], links)
         self.end_run(open_[-1])
+        #: For each element main, side or none.
+        self.region = regions(self.parent, self.tags, self.marks)
 
     def text(self, element: int, raw: str, links: int) -> None:
         self.parts.append(raw)
@@ -163,7 +165,10 @@ class Page:
 
 
 def declared(tag: str, attributes: str) -> str | None:
-    """The region that an element's markup names, if any."""
+    """The region that an element's markup names, if any: main or side, or
+    ``beside`` if only words say the latter, ``mixed`` if they say both."""
+    if tag == "body":
+        return None
     if tag in SIDE_TAGS:
         return "side"
     words: set[str] = set()
@@ -174,11 +179,53 @@ def declared(tag: str, attributes: str) -> str | None:
                 words.update(WORD.findall(value))
             elif name == "style" and "none" in value and "display" in value or name == "aria-hidden" and value == "true":
                 return "side"
-    if words & SIDE_WORDS:
-        return "side"
+    if words & SIDE_WORDS and tag != "main":
+        return "mixed" if tag == "article" and words & MAIN_WORDS else "beside"
     return "main" if tag in MAIN_TAGS or words & MAIN_WORDS else None
 
 
+def regions(parent: list[int], tags: list[str], marks: list[str | None]) -> list[str]:
+    """The region of each element: what it or the nearest element around it declares.
+
+    What is beside the article holds for everything inside.  But words in class
+    and id also name features of a whole page (``has-sidebar``), so they don't
+    count on an element that holds all of the page's articles.
+    """
+    n = len(parent)
+    marks = list(marks)
+    if "beside" in marks or "mixed" in marks:
+        apart, inner = [False] * n, [False] * n  # in a side element, in an article
+        for i in range(1, n):
+            apart[i] = apart[parent[i]] or marks[i] == "side"
+            inner[i] = inner[parent[i]] or tags[parent[i]] == "article" and marks[parent[i]] != "beside"
+        kinds = (("article", "main"), ("article", "mixed"), ("main", "main"), (None, "main"))
+        articles: list[int] = []
+        for tag, mark in kinds:
+            articles = articles or [i for i in range(1, n) if marks[i] == mark and tag in (None, tags[i])
+                                    and not apart[i] and not inner[i]]
+        holds = [0] * n
+        for i in articles:
+            holds[i] = 1
+        for i in range(n - 1, 0, -1):
+            holds[parent[i]] += holds[i]
+        around = [i for i in range(1, n) if holds[i] and marks[i] in ("beside", "mixed")]
+        free = [i for i in around if holds[i] == len(articles)]
+        for i in free:
+            marks[i] = "main" if marks[i] == "mixed" else None
+        covered = [False] * n
+        for i in range(1, n):
+            covered[i] = covered[parent[i]] or marks[i] in ("beside", "mixed")
+        if all(covered[i] for i in articles):
+            for i in around:
+                marks[i] = "main" if tags[i] == "article" else None
+    out = ["none"] * n
+    for i in range(1, n):
+        above = out[parent[i]]
+        own = "side" if marks[i] in ("beside", "mixed") else marks[i]
+        out[i] = above if above == "side" else own or above
+    return out
+
+
 class ContentModel:
     """Potentials of evidence and of parent-child pairs, from counts on labelled pages."""
 

@@ -157,6 +157,24 @@ def test_article_text_with_and_without_its_tag(spark):
     assert got[21].text == "" and got[22].n_chars == 0 and len(got) == 12
 
 
+def test_words_for_the_whole_page_do_not_hide_its_article(spark):
+    page = PAGE.replace("{tag}", "article")
+    related = '<div class="related"><article><p>Another made-up story that readers of this one may like.</p></article></div>'
+    captioned = page.replace("<section", "<figure><img src=x><figcaption>A caption.</figcaption></figure>"
+                             "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><section")
+    rows = [(i, "u", page) for i in range(8)]
+    rows += [(20, "u", page.replace("<body>", "<body class='single has-sidebar'>")),
+             (21, "u", page.replace("<article>", "<div class='comments-open'><article>")),
+             (22, "u", page.replace("<article>", "<article class='post share-buttons'>")),
+             (23, "u", page.replace("<article>", "<div class='comments-open'><article>").replace("<!--", f"{related}</div><!--")),
+             (24, "u", captioned)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(20, 23)] == [MAIN] * 3
+    assert got[23].startswith(MAIN) and "opinion" not in got[23]
+    assert got[24] == f"{MAIN} A caption. So x=2 holds."
+
+
 def test_blocks_spread_over_links_but_not_over_an_allowed_page(spark):
     canonical = '<link rel="canonical" href="{}">'.format
     rows = [
