@@ -2,8 +2,8 @@
 publish detail and summary.
 
 In the daily run every step reads the previous step's written table and
-writes its own, so a failed day restarts from the last good step and every
-step boundary cuts the lineage.  A single job run on its own (say, only the
+writes its own, so every step boundary cuts the lineage.  A failed day is run
+again from its start, which replaces what it had written.  A single job run on its own (say, only the
 deduplicated policies) plans its upstream stages from the raw tables in one
 pass and writes only its own table.  Every job takes ``(spark, raw_dir)``
 plus an optional output root and run timestamp, and returns the table it
