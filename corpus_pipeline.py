@@ -6,8 +6,8 @@ Parquet and read again as the next step's documents, so a failed run can be
 taken up at the last finished step.  All but the last return the columns of
 ``documents``.
 
-Empty tables pass through every stage.  Null texts count as empty ones.  Rows
-that share an id stay or go together.
+Empty tables pass through every stage.  Null texts count as empty ones.  One row
+stays of a document that is there several times, with or without an id.
 """
 
 from __future__ import annotations
@@ -28,10 +28,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates."""
-    groups = fingerprints.near_duplicates(docs, shingle=4, most_bits=4)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep one row of each group of near duplicates, the first by id."""
+    return fingerprints.one_of_each_group(docs, shingle=4, most_bits=4)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,23 +168,8 @@ def link_groups(keys: np.ndarray, codes: np.ndarray, most_bits: int) -> np.ndarr
     return links.root
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4,
-                    most_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
-    """Group documents whose fingerprints differ in at most ``most_bits`` bits.
-
-    Words are separated by ASCII white space, with A-Z in lower case; a text
-    with fewer words than a shingle is one shingle.  Returns the id, the columns
-    in ``keep``, fingerprint (16 hex digits) and component_id, the smallest id
-    that links lead to, the document's own included.
-
-    Null and empty texts have fingerprint zero and are linked like any other.
-    Repeated rows are copies of each other.  A null id is never a component's
-    smallest, unless the component has no other.  An empty table gives an empty
-    table.
-    """
-    spark = docs.sparkSession
-    work_root(spark)  # links are checkpointed
-    carried = exchange.Carried(docs, id_column, text_column, keep)
+def fingerprinted(carried: exchange.Carried, shingle: int) -> DataFrame:
+    """The id and carried columns with each text's fingerprint as ``code``."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +181,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield from table.to_batches()
 
     # Fingerprints are read several times; the texts aren't needed again.
-    marked = carried.frame.mapInArrow(prints, carried.schema("code long")).checkpoint()
-    codes = marked.groupBy("code").agg(F.min("id").alias("least")).checkpoint()
+    return carried.frame.mapInArrow(prints, carried.schema("code long")).checkpoint()
+
+
+def linked_codes(codes: DataFrame, most_bits: int) -> DataFrame:
+    """Add to distinct fingerprints the ``component`` that links of at most ``most_bits`` make."""
     masks = patterns(codes.count(), most_bits)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,14 +211,53 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     edges = (codes.select("code").mapInArrow(spread, "key long, code long").repartition("key")
              .mapInArrow(link, "code long, `group` long").distinct())
     groups = connected_components(edges, "code", "group")
-    least = (codes.join(groups, "code", "left")
-             .select("code", "least", F.coalesce("component", "code").alias("component")))
+    return codes.join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4,
+                    most_bits: int = 4, keep: Sequence[str] = ()) -> DataFrame:
+    """Group documents whose fingerprints differ in at most ``most_bits`` bits.
+
+    Words are separated by ASCII white space, with A-Z in lower case; a text
+    with fewer words than a shingle is one shingle.  Returns the id, the columns
+    in ``keep``, fingerprint (16 hex digits) and component_id, the smallest id
+    that links lead to, the document's own included.
+
+    Null and empty texts have fingerprint zero and are linked like any other.
+    Repeated rows are copies of each other.  A null id is never a component's
+    smallest, unless the component has no other.  An empty table gives an empty
+    table.
+    """
+    work_root(docs.sparkSession)  # links are checkpointed
+    carried = exchange.Carried(docs, id_column, text_column, keep)
+    marked = fingerprinted(carried, shingle)
+    codes = marked.groupBy("code").agg(F.min("id").alias("least")).checkpoint()
+    least = linked_codes(codes, most_bits)
     ids = least.groupBy("component").agg(F.min("least").alias("component_id"))
     named = least.join(ids, "component").select("code", "component_id")
     out = marked.join(named, "code").withColumn("fingerprint", F.lower(F.lpad(F.hex("code"), 16, "0")))
     return carried.named(out, RESULTS)
 
 
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 4,
+                      most_bits: int = 4) -> DataFrame:
+    """Keep exactly one row of each group of near duplicates, with all its columns.
+
+    Groups are those of ``near_duplicates``.  The row with the smallest id stays,
+    one without an id only if no other is there; of rows that share the id, any one.
+    """
+    work_root(docs.sparkSession)  # rows are checkpointed, so that their numbers last
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).checkpoint()
+    texts = numbered.select(F.col("row").getField(id_column).alias("id"), F.col("row").getField(text_column).alias("text"),
+                            "number")
+    marked = fingerprinted(exchange.Carried(texts, "id", "text", ["number"]), shingle)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col("k0").alias("number"))).alias("first")
+    codes = marked.groupBy("code").agg(first).checkpoint()
+    chosen = (linked_codes(codes, most_bits).groupBy("component").agg(F.min("first").alias("first"))
+              .select("first.number"))
+    return numbered.join(chosen, "number", "left_semi").select("row.*")
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, four bits."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=4, most_bits=4)

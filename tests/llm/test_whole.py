@@ -40,6 +40,17 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, small_dir):
     assert ids.count() == left.count() and ids.where("n_tokens <> size(ids)").count() == 0
 
 
+def test_one_row_of_each_group_keeps_its_text(spark, small_dir):
+    long, other, third = (odd.words(seed, 120) for seed in (70, 71, 72))
+    rows = [(1, long), (1, long), (None, other), (None, other), (None, third), (5, third), (None, None), (None, "")]
+    docs = odd.table(spark, rows).select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir)
+    assert kept.dtypes == docs.dtypes
+    cut = corpus_pipeline.cut_repeated_strings(spark, kept.checkpoint(), small_dir).collect()
+    assert sorted(((r.doc_id, r.text) for r in cut), key=str) == sorted(
+        [(1, long), (None, other), (5, third), (None, "")], key=str)
+
+
 def test_stages_take_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES:
