@@ -560,6 +560,64 @@ SELECT landing_date, CAST(count(*) AS BIGINT) AS row_count, CAST(count_if(delay
 FROM e GROUP BY landing_date"""
 
 
+PAYMENT_PUNCTUALITY = "WITH " + CLEANSED_PAYMENTS + "," + CLEANSED_SCHEDULES + """,
+due AS (
+  SELECT policy_id, due_date, row_number() OVER (PARTITION BY policy_id ORDER BY due_date) AS n FROM csch
+  WHERE policy_id IS NOT NULL AND due_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-01'),
+paid AS (
+  SELECT policy_id, payment_date, row_number() OVER (PARTITION BY policy_id ORDER BY payment_date) AS n FROM dpay
+  WHERE payment_status = 'PAID' AND payment_date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31' AND payment_amount >= 0)
+SELECT due.policy_id, CAST(count(*) AS BIGINT) AS installment_count,
+       CAST(count_if(coalesce(payment_date <= due_date + 30, false)) AS BIGINT) AS on_time_count,
+       count_if(coalesce(payment_date <= due_date + 30, false)) / count(*) AS punctuality
+FROM due LEFT JOIN paid USING (policy_id, n) GROUP BY due.policy_id"""
+
+_SNAPSHOTS = "WITH " + CLEANSED_POLICIES + "," + CLEANSED_CUSTOMERS + "," + POLICY_HISTORY + """,
+ends AS (SELECT CAST(date_trunc('month', DATE '2015-01-01' + INTERVAL (i) MONTH) + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS d
+         FROM range(144) t(i)),
+snap AS (
+  SELECT d, policy_id, customer_id, coverage_id, policy_status, effective_date, end_date,
+         CAST(CAST(premium_amount AS VARCHAR) AS DECIMAL(12, 2)) AS premium_amount
+  FROM hist JOIN ends ON valid_from < d + 1 AND (valid_to IS NULL OR valid_to >= d + 1)
+  WHERE customer_id IN (SELECT customer_id FROM dim))"""
+
+HISTORICAL_BACKFILL = _SNAPSHOTS + """
+SELECT d AS summary_date, policy_status, CAST(count(policy_id) AS BIGINT) AS total_policies,
+       CAST(sum(premium_amount) AS DECIMAL(18, 2)) AS total_premium_value,
+       CAST((2 * CAST(sum(premium_amount) * 100 AS BIGINT) + count(*)) // (2 * count(*)) / 100 AS DECIMAL(12, 2))
+         AS average_premium,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customer_count
+FROM snap GROUP BY 1, 2"""
+
+SNAPSHOT_CHANGES = _SNAPSHOTS + """,
+o AS (SELECT * FROM snap WHERE d = DATE '2026-11-30'), n AS (SELECT * FROM snap WHERE d = DATE '2026-12-31'),
+c AS (
+  SELECT coalesce(o.policy_id, n.policy_id) AS policy_id,
+         CASE WHEN o.d IS NULL THEN 'ADDED' WHEN n.d IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change_type,
+         CASE WHEN o.d IS NULL OR n.d IS NULL THEN [] ELSE list_filter([""" + ", ".join(
+    f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END"
+    for c in ("customer_id", "coverage_id", "policy_status", "premium_amount", "effective_date", "end_date")) + """],
+           lambda x: x IS NOT NULL) END AS changed_columns
+  FROM o FULL JOIN n USING (policy_id))
+SELECT * FROM c WHERE change_type <> 'CHANGED' OR len(changed_columns) > 0"""
+
+HIDDEN_POLICY_UPDATES = "WITH " + CLEANSED_POLICIES + """,
+timed AS (SELECT *, """ + _ts("update_timestamp") + """ AS ts FROM fl WHERE policy_id IS NOT NULL),
+good AS (SELECT policy_id, max(ts) AS valid_at FROM timed WHERE len(validation_errors) = 0 GROUP BY 1),
+bad AS (SELECT policy_id, max(ts) AS rejected_at FROM timed WHERE len(validation_errors) > 0 GROUP BY 1),
+codes AS (
+  SELECT bad.policy_id, list_distinct(flatten(list(validation_errors))) AS broken
+  FROM bad JOIN timed ON timed.policy_id = bad.policy_id AND len(validation_errors) > 0
+       AND (rejected_at IS NULL OR ts = rejected_at) GROUP BY 1)
+SELECT policy_id, good.policy_id IS NOT NULL AS has_valid_version,
+       timezone('UTC', valid_at) AS valid_version_at, timezone('UTC', rejected_at) AS rejected_version_at,
+       list_filter(['NegativePremium', 'InvalidDateSequence', 'NullPolicyStatus', 'NullPolicyId'],
+                   lambda x: list_contains(broken, x)) AS validation_errors
+FROM bad JOIN codes USING (policy_id) LEFT JOIN good USING (policy_id)
+WHERE good.policy_id IS NULL OR rejected_at > valid_at OR (rejected_at IS NOT NULL AND valid_at IS NULL)"""
+
+
+
 def load_all() -> dict[str, str]:
     """Query name -> expected-result SQL, for every query stated here."""
     return {name.lower(): value for name, value in globals().items()
@@ -585,5 +643,5 @@ QUERY_NAMES = {
     "raw_table_import", "modulo_sliced_import", "query_import_policies", "incremental_policy_merge",
     "incremental_customer_merge", "streaming_endorsement_landing", "streaming_policy_upsert",
     "streaming_payment_daily_totals", "streaming_validation_counts", "premium_in_force_monthly",
-    "landing_latency_report",
+    "landing_latency_report", "payment_punctuality", "historical_backfill", "snapshot_changes", "hidden_policy_updates",
 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifeflow.functions import month_start, utc_date
@@ -26,6 +26,8 @@ from lifeflow.sinks.parquet import overwrite
 PAID = "PAID"
 RETURNED = ("RETURNED", "BOUNCED")
 REVERSAL = ("REVERSED", "RETURNED", "BOUNCED")
+# The time that payment records cover.
+FIRST_RECORDS, LAST_RECORDS = dt.date(2015, 1, 1), dt.date(2026, 12, 31)
 
 
 def _layout(spark, out_dir, label):
@@ -208,3 +210,39 @@ def dormant_policies(spark: SparkSession, raw_dir: str, run_ts=None, as_of: dt.d
     """Active published policies with no paid premium in the ``days`` up to ``as_of``."""
     stages = Stages(spark, raw_dir, run_ts, warehouse_dir)
     return dormant(stages.detail, stages.deduped_payments, as_date(as_of, stages.run_date), days)
+
+
+def punctuality(schedules: DataFrame, payments: DataFrame, as_of: dt.date, grace_days: int = 30,
+                since: dt.date = FIRST_RECORDS) -> DataFrame:
+    """Share of each policy's installments that were paid in time.
+
+    The nth installment by due date is matched with the nth payment by date.  So
+    of the installments due on a day, those are in time whose number is at most
+    the number of payments made until the grace period's end, and counts per
+    policy and day are all that is needed: a policy with a tenth of all
+    payments is counted by many tasks and leaves one row a day.
+    """
+    last_due = as_of - dt.timedelta(days=grace_days)
+    due = (schedules.where(F.col("policy_id").isNotNull() & F.col("due_date").between(F.lit(since), F.lit(last_due)))
+           .groupBy("policy_id", F.date_add("due_date", grace_days).alias("day"))
+           .agg(F.count(F.lit(1)).alias("due"), F.lit(0).cast("long").alias("paid")))
+    paid = (payments.where(F.col("policy_id").isNotNull() & (F.col("payment_status") == PAID)
+                           & F.col("payment_date").between(F.lit(since), F.lit(as_of)) & (F.col("payment_amount") >= 0))
+            .groupBy("policy_id", F.col("payment_date").alias("day"))
+            .agg(F.lit(0).cast("long").alias("due"), F.count(F.lit(1)).alias("paid")))
+    so_far = Window.partitionBy("policy_id").orderBy("day")  # takes in the whole day
+    days = due.unionByName(paid).select(
+        "policy_id", "due", (F.sum("paid").over(so_far) - F.sum("due").over(so_far) + F.col("due")).alias("left"))
+    in_time = F.greatest(F.least("left", "due"), F.lit(0))
+    return (days.groupBy("policy_id")
+            .agg(F.sum("due").alias("installment_count"), F.sum(in_time).alias("on_time_count"))
+            .where("installment_count > 0")
+            .withColumn("punctuality", F.col("on_time_count") / F.col("installment_count")))
+
+
+def payment_punctuality(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None, grace_days: int = 30,
+                        since: dt.date | str | None = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Per policy, the share of installments paid within ``grace_days`` of their due date."""
+    stages = Stages(spark, raw_dir, warehouse_dir=warehouse_dir)
+    return punctuality(stages.cleansed_schedules, stages.deduped_payments, as_date(as_of, LAST_RECORDS), grace_days,
+                       as_date(since, FIRST_RECORDS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifeflow.functions import month_start, whole_years_between
-from lifeflow.operators.validate import error_code_counts, outcome_counts
+from lifeflow.operators.validate import ERRORS, error_code_counts, outcome_counts
 from lifeflow.plans import rules, warehouse
 from lifeflow.plans.stages import Stages
 
@@ -36,6 +36,34 @@ def validation_error_counts(spark: SparkSession, raw_dir: str, warehouse_dir: st
     return error_code_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).quarantined_policies, rules.POLICY_ERROR_CODES)
 
 
+def hidden_updates(flagged: DataFrame) -> DataFrame:
+    """Policies whose newest version was rejected, with the codes it broke.
+
+    One aggregation per policy.  A code belongs to the newest rejected version
+    if the newest row that broke it is as new.
+    """
+    at, errors = rules.version_time(), F.col(ERRORS)
+    valid = F.size(errors) == 0
+    broke = {code: F.array_contains(errors, code) for code in rules.POLICY_ERROR_CODES}
+    found = (flagged.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
+             .agg(F.bool_or(valid).alias("has_valid_version"), F.bool_or(~valid).alias("_rejected"),
+                  F.max(F.when(valid, at)).alias("valid_version_at"), F.max(F.when(~valid, at)).alias("rejected_version_at"),
+                  *[F.bool_or(b).alias(f"_any_{code}") for code, b in broke.items()],
+                  *[F.max(F.when(b, at)).alias(f"_last_{code}") for code, b in broke.items()]))
+    valid_at, rejected_at = F.col("valid_version_at"), F.col("rejected_version_at")
+    newest = [F.when(F.col(f"_any_{code}") & F.col(f"_last_{code}").eqNullSafe(rejected_at), F.lit(code)) for code in broke]
+    later = rejected_at.isNotNull() & (valid_at.isNull() | (rejected_at > valid_at))
+    return (found.where(F.col("_rejected") & (~F.col("has_valid_version") | later))
+            .select("policy_id", "has_valid_version", "valid_version_at", "rejected_version_at",
+                    F.array_compact(F.array(*newest)).alias(ERRORS)))
+
+
+def hidden_policy_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Policies whose newest version was rejected, so that the warehouse shows
+    an older one or none: what to correct at the source first."""
+    return hidden_updates(Stages(spark, raw_dir).flagged_policies)
+
+
 def orphans(deduped: DataFrame, dimension: DataFrame) -> DataFrame:
     """Deduplicated policies the inner join to customers would drop."""
     null_ref = deduped.where(F.col("customer_id").isNull()).select(

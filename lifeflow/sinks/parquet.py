@@ -5,6 +5,7 @@
   never touches the others, even when the new content is empty.  Tasks write
   under ``_temporary`` until the job commits, so a run that stops part way
   leaves nothing visible, and a rerun overwrites the same folder.
+* ``replace_partitions`` does the same for many dates in one pass.
 * ``write_version`` / ``read_current`` give an atomic table replace without a
   table format: each replace writes a new hidden version folder, and readers
   take the newest folder whose write committed (it holds ``_SUCCESS``).
@@ -14,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite(df: DataFrame, path: str) -> str:
@@ -38,6 +41,26 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> str:
     return path
 
 
+def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> str:
+    """Write ``df`` as the partitions ``values`` of ``column`` under ``root``, in one pass.
+
+    Partitions of other values stay.  One that ``df`` has no rows for becomes
+    empty if it exists.  Spark evens the files out, however unequal the
+    partitions are.
+    """
+    spark = df.sparkSession
+    earlier = set(list_subfolders(spark, root))
+    stale = [v for v in values if f"{column}={v}" in earlier]
+    if stale:
+        filled = {row[0] for row in df.select(column).distinct().collect()}
+        stale = [v for v in stale if v not in filled]
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(root))
+    for value in stale:
+        replace_partition(df.limit(0), root, column, value)
+    return root
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

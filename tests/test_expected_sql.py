@@ -16,6 +16,7 @@ from lifeflow.plans import (
     payments,
     quality,
     reports,
+    snapshots,
 )
 from tests.compare import assert_same
 
@@ -80,6 +81,10 @@ QUERIES = {
     "raw_table_import": imports.raw_table_import,
     "modulo_sliced_import": imports.modulo_sliced_import,
     "query_import_policies": imports.query_import_policies,
+    "payment_punctuality": payments.payment_punctuality,
+    "historical_backfill": snapshots.historical_backfill,
+    "snapshot_changes": snapshots.snapshot_changes,
+    "hidden_policy_updates": reports.hidden_policy_updates,
 }
 STATEMENTS = expected_sql.load_all()
 
