@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeflow.plans.jobs import run_concurrently
+from lifeflow.plans.jobs import land_raw_tables, run_concurrently
 from lifeflow.plans.layout import Layout
 from lifeflow.session import tune
 from lifeflow.sinks.parquet import commit_version, new_version_path, overwrite, read_current, replace_partition
+from lifeflow.sources.extract import WarehouseNames
 from lifeflow.sources.imports import ParquetSource, import_sliced, import_table
 from lifeflow.sources.raw import RAW_TABLES
 from lifeflow.sources.schemas import DECLARED_SCHEMAS, IMPORT_SPLITS
@@ -92,3 +93,30 @@ def query_import_policies(spark: SparkSession, source_dir: str, out_dir: str | N
     path = f"{layout.raw_dir}/policies_extract.parquet"
     overwrite(extract, path)
     return spark.read.parquet(path)
+
+
+def landed_columns(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Type, rows and NULLs of every landed column, from one pass over each table."""
+    reports = []
+    for table in RAW_TABLES:
+        landed = spark.read.parquet(layout.raw(table))
+        counts = landed.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(landed.schema)])
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"),
+                                     F.col(f"n{i}").alias("null_count")) for i, f in enumerate(landed.schema)])
+        reports.append(counts.select(F.lit(table).alias("table_name"), "row_count", F.inline(columns))
+                       .select("table_name", "column_name", "column_type", "row_count", "null_count"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def land_source_extract(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Land the tables of ``source``, which has its own names and types, as the
+    six raw tables, replacing earlier ones; reports the landed columns.
+
+    A value that doesn't fit its declared type fails the job.  A daily run
+    starts from such a source with ``source=WarehouseNames(source)``.
+    """
+    tune(spark)
+    layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "source-extract")
+    land_raw_tables(spark, None, layout, WarehouseNames(source))
+    return landed_columns(spark, layout)

@@ -2,8 +2,9 @@
 publish detail and summary.
 
 In the daily run every step reads the previous step's written table and
-writes its own, so every step boundary cuts the lineage.  A failed day is run
-again from its start, which replaces what it had written.  A single job run on its own (say, only the
+writes its own, so every step boundary cuts the lineage.  Finished steps are
+noted, and a failed day can be taken up at the step that failed
+(``resume_daily_run``).  A single job run on its own (say, only the
 deduplicated policies) plans its upstream stages from the raw tables in one
 pass and writes only its own table.  Every job takes ``(spark, raw_dir)``
 plus an optional output root and run timestamp, and returns the table it
@@ -15,20 +16,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
-from lifeflow.plans import rules
+from lifeflow.plans import rules, steps
 from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, WAREHOUSE_TABLES
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import Stages, conform_fact, publish
 from lifeflow.plans.warehouse import summarize_day, summary_mart as build_summary_mart
 from lifeflow.session import as_utc, tune
 from lifeflow.sinks import catalog
-from lifeflow.sinks.parquet import overwrite, replace_partition
+from lifeflow.sinks.parquet import overwrite, partition_path, replace_partition
 from lifeflow.sources.imports import ParquetSource, import_table
 from lifeflow.sources.raw import RAW_TABLES, read_raw
 from lifeflow.sources.schemas import IMPORT_SPLITS
@@ -36,6 +38,11 @@ from lifeflow.sources.schemas import IMPORT_SPLITS
 log = logging.getLogger("lifeflow")
 
 DAILY_STEPS = ("land", "cleanse", "validate", "dedup", "dimension", "publish_detail", "publish_summary")
+# The steps at which a day can be taken up again, and what each consists of.
+RESTART_STEPS = {
+    "land": ("land",), "cleanse": ("cleanse",), "validate": ("validate",), "deduplicate": ("dedup", "dimension"),
+    "publish": ("publish_detail", "publish_summary"),
+}
 
 
 def _layout(spark: SparkSession, out_dir: str | None, label: str) -> Layout:
@@ -139,7 +146,7 @@ def read_summary_day(spark: SparkSession, layout: Layout, day: dt.date) -> DataF
                     "average_premium", "distinct_customer_count"))
 
 
-def land_raw_tables(spark: SparkSession, source_dir: str, layout: Layout, source=None) -> dict[str, int]:
+def land_raw_tables(spark: SparkSession, source_dir: str | None, layout: Layout, source=None) -> None:
     """Import the six source tables in key-range splits and land each as raw
     Parquet, replacing the previous snapshot.  Each landed table is checked
     against its declared schema before any job reads it."""
@@ -147,15 +154,12 @@ def land_raw_tables(spark: SparkSession, source_dir: str, layout: Layout, source
 
     source = source or ParquetSource(spark, source_dir)
 
-    def land(table: str) -> int:
+    def land(table: str) -> str:
         key, splits = IMPORT_SPLITS[table]
-        overwrite(import_table(source, table, key, splits), layout.raw(table))
-        return spark.read.parquet(layout.raw(table)).count()
+        return overwrite(import_table(source, table, key, splits), layout.raw(table))
 
-    counts = dict(zip(RAW_TABLES, run_concurrently([lambda t=t: land(t) for t in RAW_TABLES])))
-    log.info("landed rows: %s", counts)
+    run_concurrently([lambda t=t: land(t) for t in RAW_TABLES])
     require_conforming(spark, layout.raw_dir)
-    return counts
 
 
 # ------------------------------------------------------------------ jobs
@@ -202,8 +206,47 @@ def customer_dimension(spark: SparkSession, raw_dir: str, out_dir: str | None =
     return spark.read.parquet(layout.warehouse("dim_customer"))
 
 
+def step_tables(layout: Layout, day: dt.date) -> dict[str, dict[str, str]]:
+    """The tables that each daily step writes, by name."""
+    published = {name: partition_path(layout.warehouse(name), "processing_date", day)
+                 for name in ("policies_final", "daily_policy_summary")}
+    return {
+        "land": {t: layout.raw(t) for t in RAW_TABLES},
+        "cleanse": {entity: layout.cleansed(entity) for entity in ("policies", "customers")},
+        "validate": {"policies": layout.validated("policies"), "quarantine": layout.quarantine("policies")},
+        "dedup": {"policies": layout.deduped("policies")},
+        "dimension": {"dim_customer": layout.warehouse("dim_customer")},
+        "publish_detail": {"policies_final": published["policies_final"]},
+        "publish_summary": {"daily_policy_summary": published["daily_policy_summary"]},
+    }
+
+
+def run_steps(spark: SparkSession, raw_dir: str | None, layout: Layout, run_ts: dt.datetime, chosen: Sequence[str],
+              source=None) -> None:
+    """Run daily steps in order, noting each; the first failure ends the run."""
+    actions = {
+        "land": lambda: land_raw_tables(spark, raw_dir, layout, source),
+        "cleanse": lambda: write_cleansed(spark, layout.raw_dir, layout),
+        "validate": lambda: write_validated(spark, layout),
+        "dedup": lambda: write_deduped(spark, layout),
+        "dimension": lambda: write_dimension(spark, layout),
+        "publish_detail": lambda: write_detail(spark, layout, run_ts),
+        "publish_summary": lambda: write_summary(spark, layout, run_ts),
+    }
+    tables = step_tables(layout, run_ts.date())
+    for step in chosen:
+        started = time.perf_counter()
+        steps.note_start(spark, layout, step, run_ts)
+        actions[step]()
+        counts = run_concurrently([lambda p=path: steps.count_rows(spark, p) for path in tables[step].values()])
+        rows = dict(zip(tables[step], counts))
+        steps.note_finish(spark, layout, step, run_ts, rows)
+        log.info("daily run %s: %s took %.2fs, rows %s", run_ts.date(), step, time.perf_counter() - started, rows)
+
+
 def daily_policy_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
-                     run_ts: dt.datetime | str | None = None, until: str | None = None) -> DataFrame | None:
+                     run_ts: dt.datetime | str | None = None, until: str | None = None,
+                     source=None) -> DataFrame | None:
     """Run one day end to end and return that day's summary rows (None when
     ``until`` stops the run before the summary is published).
 
@@ -211,29 +254,41 @@ def daily_policy_run(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     so nothing is published for the date after a failed step while earlier
     dates stay untouched.  ``until`` ends the run after the named step (to
     re-run part of a day).  One run timestamp stamps detail and summary alike,
-    even when the run crosses midnight.
+    even when the run crosses midnight.  The raw tables come from ``source``
+    (say, a database) if one is given, else from the files in ``raw_dir``.
     """
     if until is not None and until not in DAILY_STEPS:
         raise ValueError(f"unknown step {until!r}; expected one of {DAILY_STEPS}")
     tune(spark)
     run_ts = as_utc(run_ts)
     layout = _layout(spark, out_dir, "daily")
-    actions = {
-        "land": lambda: land_raw_tables(spark, raw_dir, layout),
-        "cleanse": lambda: write_cleansed(spark, layout.raw_dir, layout),
-        "validate": lambda: write_validated(spark, layout),
-        "dedup": lambda: write_deduped(spark, layout),
-        "dimension": lambda: write_dimension(spark, layout),
-        "publish_detail": lambda: write_detail(spark, layout, run_ts),
-        "publish_summary": lambda: write_summary(spark, layout, run_ts),
-    }
-    for step in DAILY_STEPS:
-        started = time.perf_counter()
-        actions[step]()
-        log.info("daily run %s: %s took %.2fs", run_ts.date(), step, time.perf_counter() - started)
-        if step == until:
-            return None if step != DAILY_STEPS[-1] else read_summary_day(spark, layout, run_ts.date())
-    return read_summary_day(spark, layout, run_ts.date())
+    last = DAILY_STEPS.index(until) if until else len(DAILY_STEPS) - 1
+    run_steps(spark, raw_dir, layout, run_ts, DAILY_STEPS[:last + 1], source)
+    return read_summary_day(spark, layout, run_ts.date()) if last == len(DAILY_STEPS) - 1 else None
+
+
+def resume_daily_run(spark: SparkSession, out_dir: str, run_ts: dt.datetime | str, first_step: str = "deduplicate",
+                     raw_dir: str | None = None, source=None) -> DataFrame:
+    """Take up the day ``run_ts`` in ``out_dir`` at ``first_step``, with the tables of the steps before it.
+
+    The run fails and publishes nothing if an earlier step's tables are missing,
+    unfinished or from another run.  Only a restart at ``land`` reads the source.
+    Returns one row per step: whether it was run again, and how many policy rows
+    its table holds now.
+    """
+    if first_step not in RESTART_STEPS:
+        raise ValueError(f"unknown step {first_step!r}; expected one of {tuple(RESTART_STEPS)}")
+    tune(spark)
+    run_ts, layout = as_utc(run_ts), Layout(out_dir)
+    tables = step_tables(layout, run_ts.date())
+    at = DAILY_STEPS.index(RESTART_STEPS[first_step][0])
+    steps.require_finished(spark, layout, run_ts, {s: tables[s] for s in DAILY_STEPS[:at]})
+    run_steps(spark, raw_dir, layout, run_ts, DAILY_STEPS[at:], source)
+    policies = (layout.raw("policies_raw"), layout.cleansed("policies"), layout.validated("policies"),
+                layout.deduped("policies"), tables["publish_detail"]["policies_final"])
+    rows = [(i + 1, name, DAILY_STEPS.index(own[0]) >= at, steps.count_rows(spark, path))
+            for i, ((name, own), path) in enumerate(zip(RESTART_STEPS.items(), policies))]
+    return spark.createDataFrame(rows, "step_order int, step string, reran boolean, policy_rows bigint")
 
 
 def publish_policy_detail(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
@@ -380,6 +435,7 @@ __all__ = [
     "policy_quarantine",
     "publish_policy_detail",
     "rerun_daily_publish",
+    "resume_daily_run",
     "summary_mart",
     "validate_policies_job",
 ]

@@ -73,6 +73,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return "\n".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
+
+
 def list_subfolders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root``, sorted."""
     fs, jpath = _fs(spark, root)
