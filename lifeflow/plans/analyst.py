@@ -4,6 +4,8 @@ and the partition and load checks analysts run after each daily load."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +67,11 @@ def fact_partitions(spark: SparkSession, layout: Layout, table: str = "fact_poli
                     database: str | None = None) -> DataFrame:
     """Create the fact table if needed, register every date folder
     (idempotent) and list the registered processing dates."""
-    from lifeflow.plans.catalog_schemas import WAREHOUSE_TABLES
+    from lifeflow.plans.catalog_schemas import TABLE_COMMENTS, WAREHOUSE_TABLES, commented
 
     schema, partition = WAREHOUSE_TABLES[table]
     name = f"{database}.{table}" if database else table
-    catalog.create_external_table(spark, name, schema, layout.warehouse(table), partition)
+    catalog.create_external_table(spark, name, commented(schema), layout.warehouse(table), partition, TABLE_COMMENTS[table])
     catalog.recover_partitions(spark, name)
     return catalog.list_partitions(spark, name, partition)
 
@@ -108,3 +110,40 @@ def backfill(spark: SparkSession, raw_dir: str, layout: Layout, run_dates) -> No
 def catalog_listing(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Databases, or the tables of ``database``, as analysts list them."""
     return spark.sql("SHOW DATABASES") if database is None else spark.sql(f"SHOW TABLES IN {database}")
+
+
+# The tables that analysts report from.
+DICTIONARY_TABLES = ("dim_customer", "fact_policy_transactions", "agg_daily_policy_summary")
+
+
+def data_dictionary(spark: SparkSession, database: str, day: dt.date, tables=DICTIONARY_TABLES) -> DataFrame:
+    """What each column of the registered tables means, its type, and how many
+    values are missing: on ``day`` in partitioned tables, else in all rows.
+
+    Meanings come from the catalog, and the NULLs of a table from one pass.
+    """
+    reports = []
+    for table in tables:
+        about, columns = catalog.describe_table(spark, f"{database}.{table}")
+        rows = spark.table(f"{database}.{table}")
+        for name, _, is_partition, _ in columns:
+            rows = rows.where(F.col(name) == F.lit(day)) if is_partition else rows
+        counts = rows.agg(*[F.count_if(F.col(name).isNull()).alias(f"n{i}") for i, (name, *_) in enumerate(columns)])
+        entries = F.array(*[F.struct(
+            F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"), F.lit(is_partition).alias("is_partition"),
+            F.col(f"n{i}").alias("null_count"), F.lit(comment).alias("column_comment"), F.lit(about).alias("table_comment"))
+            for i, (name, kind, is_partition, comment) in enumerate(columns)])
+        reports.append(counts.select(F.inline(entries)).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def warehouse_data_dictionary(spark: SparkSession, raw_dir: str, run_ts=None, out_dir: str | None = None,
+                              database: str | None = None) -> DataFrame:
+    """Publish a day, register it in the catalog and describe its tables from there."""
+    run_ts = as_utc(run_ts)
+    layout = Layout(out_dir) if out_dir else Layout.fresh(tune(spark), "dictionary")
+    jobs.publish_warehouse_day(spark, raw_dir, layout, run_ts)
+    database = database or f"dictionary_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    jobs.register_warehouse(spark, layout, database, replace=True)
+    return data_dictionary(spark, database, run_ts.date())

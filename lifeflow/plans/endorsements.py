@@ -10,10 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lifeflow.functions import utc_date
 from lifeflow.operators.dedup import keep_first
 from lifeflow.plans.stages import Stages
+from lifeflow.session import as_date, new_output_dir
+from lifeflow.sinks.parquet import list_subfolders, partition_path, path_exists, replace_partitions
+from lifeflow.sources.schemas import ENDORSEMENTS_RAW
 
 
 class MissingLanding(RuntimeError):
@@ -59,32 +63,45 @@ def endorsement_daily_counts(spark: SparkSession, raw_dir: str, warehouse_dir: s
     return daily_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements)
 
 
-def read_landing(endorsements: DataFrame, landing: dt.date) -> DataFrame:
-    """Rows of exactly one landing.  The equality filter is pushed into the
-    Parquet scan (row groups of other landings are skipped) and, on a
-    landing-partitioned folder, prunes every other partition."""
-    rows = endorsements.where(F.col("landing_date") == F.lit(landing))
-    if rows.isEmpty():
+def land_by_date(endorsements: DataFrame, landings_dir: str) -> str:
+    """Store rows in one folder per landing date, replacing the folders of those dates."""
+    days = [row[0] for row in endorsements.select("landing_date").distinct().collect()]
+    return replace_partitions(endorsements, landings_dir, "landing_date", days)
+
+
+def read_landing(spark: SparkSession, landings_dir: str, landing: dt.date) -> DataFrame:
+    """Rows of exactly one landing; no other landing's folder is opened."""
+    path = partition_path(landings_dir, "landing_date", landing)
+    if not path_exists(spark, path):
         raise MissingLanding(f"no landing for {landing}")
-    return rows
+    columns = [f for f in ENDORSEMENTS_RAW if f.name != "landing_date"]
+    rows = spark.read.schema(StructType(columns)).parquet(path).withColumn("landing_date", F.lit(landing))
+    return rows.select(*ENDORSEMENTS_RAW.names)
+
+
+def newest_landing(spark: SparkSession, landings_dir: str) -> dt.date:
+    """The date of the last landing, from the names of the folders."""
+    days = [name.removeprefix("landing_date=") for name in list_subfolders(spark, landings_dir)
+            if name.startswith("landing_date=")]
+    if not days:
+        raise MissingLanding("no landing has arrived")
+    return dt.date.fromisoformat(max(days))
 
 
 def lagged_landing_read(spark: SparkSession, raw_dir: str, run_date: dt.date | str | None = None,
-                        lag: int = 2, warehouse_dir: str | None = None) -> DataFrame:
+                        lag: int = 2, warehouse_dir: str | None = None, landings_dir: str | None = None) -> DataFrame:
     """For run date D, the landing of D minus ``lag`` days (T+2 by default).
 
-    Without a run date the newest landing is processed, i.e. D is the newest
-    landing date plus ``lag``.
+    ``landings_dir`` is where the feed lands, one folder a day; without it the
+    imported endorsements are stored like that first.  Without a run date the
+    newest landing is processed, i.e. D is the newest landing date plus ``lag``.
     """
-    table = Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements
+    if landings_dir is None:
+        table = Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements
+        landings_dir = land_by_date(table, new_output_dir(spark, "landings"))
     if run_date is None:
-        newest = table.agg(F.max("landing_date")).first()[0]
-        if newest is None:
-            raise MissingLanding("no landing has arrived")
-        run_date = newest + dt.timedelta(days=lag)
-    elif isinstance(run_date, str):
-        run_date = dt.date.fromisoformat(run_date)
-    return read_landing(table, run_date - dt.timedelta(days=lag))
+        return read_landing(spark, landings_dir, newest_landing(spark, landings_dir))
+    return read_landing(spark, landings_dir, as_date(run_date, None) - dt.timedelta(days=lag))
 
 
 def landing_latency(endorsements: DataFrame, sla_days: int = 2) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
 from lifeflow.plans import rules, steps
-from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, WAREHOUSE_TABLES
+from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, TABLE_COMMENTS, WAREHOUSE_TABLES, commented
 from lifeflow.plans.layout import Layout
 from lifeflow.plans.stages import Stages, conform_fact, publish
 from lifeflow.plans.warehouse import summarize_day, summary_mart as build_summary_mart
@@ -111,7 +111,8 @@ def write_dimension(spark: SparkSession, layout: Layout, database: str | None =
     overwrite(rules.conform_customer(latest), layout.warehouse("dim_customer"))
     name = f"{database}.dim_customer" if database else "dim_customer"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    catalog.create_external_table(spark, name, DIM_CUSTOMER, layout.warehouse("dim_customer"))
+    catalog.create_external_table(spark, name, commented(DIM_CUSTOMER), layout.warehouse("dim_customer"),
+                                  comment=TABLE_COMMENTS["dim_customer"])
 
 
 def write_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime,
@@ -414,7 +415,8 @@ def register_warehouse(spark: SparkSession, layout: Layout, database: str | None
         name = f"{database}.{table}" if database else table
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        catalog.create_external_table(spark, name, schema, layout.warehouse(table), partition)
+        catalog.create_external_table(spark, name, commented(schema), layout.warehouse(table), partition,
+                                      TABLE_COMMENTS[table])
         if partition:
             catalog.recover_partitions(spark, name)
         names[table] = name

@@ -7,6 +7,7 @@ broadcasts a side only after measuring it."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from lifeflow.functions import month_start, whole_years_between
 from lifeflow.operators.validate import ERRORS, error_code_counts, outcome_counts
 from lifeflow.plans import rules, warehouse
 from lifeflow.plans.stages import Stages
+from lifeflow.session import new_output_dir
+from lifeflow.sinks.parquet import overwrite
+
+log = logging.getLogger("lifeflow")
 
 MAIN_STATUSES = ("ACTIVE", "PENDING", "EXPIRED", "LAPSED", "CANCELLED")
 
@@ -27,8 +32,14 @@ MAX_PLAUSIBLE_AGE = 120
 # ------------------------------------------------------------ validation
 
 def validation_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Valid, rejected and total policy rows of one validation run."""
-    return outcome_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).flagged_policies)
+    """Valid, rejected and total policy rows of one validation run.
+
+    The counts come from one pass, are kept as a table and go to the log.
+    """
+    counts = outcome_counts(Stages(spark, raw_dir, warehouse_dir=warehouse_dir).flagged_policies)
+    kept = spark.read.parquet(overwrite(counts, new_output_dir(spark, "validation-counts")))
+    log.info("policy validation: %s", kept.first().asDict())
+    return kept
 
 
 def validation_error_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

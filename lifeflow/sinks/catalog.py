@@ -8,27 +8,37 @@ idempotent (``RECOVER PARTITIONS`` or ``ADD IF NOT EXISTS``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
-def _ddl(schema: StructType, skip: set[str]) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _column(field: StructField) -> str:
+    comment = field.metadata.get("comment")
+    return f"`{field.name}` {field.dataType.simpleString()}" + (f" COMMENT {_quoted(comment)}" if comment else "")
 
 
 def create_external_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                          partition_column: str | None = None) -> None:
+                          partition_column: str | None = None, comment: str | None = None) -> None:
     """``CREATE TABLE IF NOT EXISTS`` over Parquet files at ``location``.
 
-    The partition column goes last, as Spark stores partitioned tables.
+    The partition column goes last, as Spark stores partitioned tables.  A
+    field's comment is the ``comment`` of its metadata.
     """
-    skip = {partition_column} if partition_column else set()
-    columns = _ddl(schema, skip)
-    partition = ""
-    if partition_column:
-        ptype = schema[partition_column].dataType.simpleString()
-        columns = f"{columns}, `{partition_column}` {ptype}"
-        partition = f" PARTITIONED BY (`{partition_column}`)"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partition} LOCATION '{location}'")
+    columns = [_column(f) for f in sorted(schema.fields, key=lambda f: f.name == partition_column)]
+    partition = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    about = f" COMMENT {_quoted(comment)}" if comment else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet{partition}"
+              f" LOCATION '{location}'{about}")
+
+
+def describe_table(spark: SparkSession, name: str) -> tuple[str | None, list[tuple[str, str, bool, str | None]]]:
+    """The comment of a table, and name, type, whether it is a partition column
+    and comment of each column, as the catalog has them."""
+    columns = [(c.name, c.dataType, c.isPartition, c.description) for c in spark.catalog.listColumns(name)]
+    return spark.catalog.getTable(name).description, columns
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
