@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from lifeflow.functions import utc_date
 from lifeflow.operators.dedup import keep_first
 from lifeflow.plans.stages import Stages
-from lifeflow.session import as_date, new_output_dir
+from lifeflow.session import as_date
 from lifeflow.sinks.parquet import list_subfolders, partition_path, path_exists, replace_partitions
 from lifeflow.sources.schemas import ENDORSEMENTS_RAW
 
@@ -66,7 +66,9 @@ def endorsement_daily_counts(spark: SparkSession, raw_dir: str, warehouse_dir: s
 def land_by_date(endorsements: DataFrame, landings_dir: str) -> str:
     """Store rows in one folder per landing date, replacing the folders of those dates."""
     days = [row[0] for row in endorsements.select("landing_date").distinct().collect()]
-    return replace_partitions(endorsements, landings_dir, "landing_date", days)
+    # Landings are many and small: a fixed number of tasks writes their folders side by side.
+    tasks = int(endorsements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return replace_partitions(endorsements.repartition(tasks, "landing_date"), landings_dir, "landing_date", days, even=False)
 
 
 def read_landing(spark: SparkSession, landings_dir: str, landing: dt.date) -> DataFrame:
@@ -92,16 +94,20 @@ def lagged_landing_read(spark: SparkSession, raw_dir: str, run_date: dt.date | s
                         lag: int = 2, warehouse_dir: str | None = None, landings_dir: str | None = None) -> DataFrame:
     """For run date D, the landing of D minus ``lag`` days (T+2 by default).
 
-    ``landings_dir`` is where the feed lands, one folder a day; without it the
-    imported endorsements are stored like that first.  Without a run date the
-    newest landing is processed, i.e. D is the newest landing date plus ``lag``.
+    ``landings_dir`` is where the feed lands, one folder a day, and only that
+    day's folder is read.  Without it the day's rows are picked from the
+    imported endorsements.  Without a run date the newest landing is
+    processed, i.e. D is the newest landing date plus ``lag``.
     """
-    if landings_dir is None:
-        table = Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements
-        landings_dir = land_by_date(table, new_output_dir(spark, "landings"))
-    if run_date is None:
-        return read_landing(spark, landings_dir, newest_landing(spark, landings_dir))
-    return read_landing(spark, landings_dir, as_date(run_date, None) - dt.timedelta(days=lag))
+    day = None if run_date is None else as_date(run_date, None) - dt.timedelta(days=lag)
+    if landings_dir is not None:
+        return read_landing(spark, landings_dir, day or newest_landing(spark, landings_dir))
+    table = Stages(spark, raw_dir, warehouse_dir=warehouse_dir).endorsements
+    day = day or table.agg(F.max("landing_date")).first()[0]
+    rows = table.where(F.col("landing_date") == F.lit(day))
+    if rows.isEmpty():
+        raise MissingLanding(f"no landing for {day}")
+    return rows
 
 
 def landing_latency(endorsements: DataFrame, sla_days: int = 2) -> DataFrame:

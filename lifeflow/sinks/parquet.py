@@ -41,12 +41,12 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> str:
+def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable, even: bool = True) -> str:
     """Write ``df`` as the partitions ``values`` of ``column`` under ``root``, in one pass.
 
     Partitions of other values stay.  One that ``df`` has no rows for becomes
-    empty if it exists.  Spark evens the files out, however unequal the
-    partitions are.
+    empty if it exists.  With ``even``, Spark evens the files out, however
+    unequal the partitions are; else each task of ``df`` writes what it has.
     """
     spark = df.sparkSession
     earlier = set(list_subfolders(spark, root))
@@ -54,7 +54,8 @@ def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable)
     if stale:
         filled = {row[0] for row in df.select(column).distinct().collect()}
         stale = [v for v in stale if v not in filled]
-    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = df.hint("rebalance", F.col(column)) if even else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(root))
     for value in stale:
         replace_partition(df.limit(0), root, column, value)
