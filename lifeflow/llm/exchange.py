@@ -77,6 +77,12 @@ def with_results(source: pa.Table, results: dict) -> pa.Table:
     return pa.table([source[c] for c in names] + list(results.values()), names=names + list(results))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow keeps for later back to the system.  Workers live
+    on after a task, and the next one may need it for something else."""
+    pa.default_memory_pool().release_unused()
+
+
 def block_count(frame: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     size = frame.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     return max(1, math.ceil(size / block_bytes))

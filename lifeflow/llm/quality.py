@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from lifeflow.llm import exchange, text
 
 RESULTS = ("score", "predicted")
+#: Text that is described in one go: small enough for its arrays to stay in cache.
+PIECE_BYTES = 2 << 20
 FEATURES = ("words", "word_bytes", "symbols", "marks_in_a_row", "capitals", "digits", "sentence_marks",
             "stutter", "short_cycles", "distinct", "line_words")
 
@@ -149,11 +151,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text.pieces(text.buffer(batch["text"])[1], exchange.BLOCK_BYTES):
+            for first, last in text.pieces(text.buffer(batch["text"])[1], PIECE_BYTES):
                 part = pa.Table.from_batches([batch.slice(first, last - first)])
                 values = statistics(part["text"])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), len(FEATURES))
                 yield from exchange.with_results(part, {"x": lists.cast(pa.list_(pa.float64()))}).to_batches()
+        exchange.release_memory()
 
     known = labels.where(learn_from) if learn_from is not None else labels
     known = known.select(exchange.quoted(id_column).alias("id"), exchange.quoted(label_column).alias("y"))

@@ -82,11 +82,18 @@ class Strings:
             part = self.data[low:min(n, low + STEP) + self.length - 1]
             yield low, text.mix(doubled(text.BYTE_VALUES[part], 1, self.seed))
 
-    def choices(self) -> np.ndarray:
-        """For each position the smallest short name in the string there."""
+    def sharing(self, keys: np.ndarray) -> np.ndarray:
+        """Positions whose string is stood for by one of the sorted ``keys``."""
         width = self.length - self.seed + 1
-        parts = [smallest(short, width) for _, short in self.pieces()]
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        out = [np.zeros(0, np.int64)]
+        for low, short in self.pieces():
+            least = smallest(short, width)
+            # Neighbours mostly choose alike: look each run of choices up once.
+            fresh = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+            found = np.minimum(np.searchsorted(keys, least[fresh]), len(keys) - 1)
+            hit = np.repeat(keys[found] == least[fresh], np.diff(np.append(fresh, len(least))))
+            out.append(np.flatnonzero(hit & self.valid[low:low + len(least)]) + low)
+        return np.concatenate(out)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The short names that stand for some string, and whether the batch
@@ -146,21 +153,15 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     dealt = exchange.hashed_blocks(carried.frame, blocks)
 
     def strings(table: pa.Table) -> Strings:
+        exchange.release_memory()
         # Tasks may see a block's rows in any order; keys don't depend on it.
         return Strings(*text.buffer(table["text"]), length, seed)
 
     def left_over(own: Strings, replies: pa.Table) -> np.ndarray:
         """Positions whose short name is not unique in the corpus."""
         keys, twice = own.anchors()
-        if not len(keys):
-            return np.zeros(0, np.int64)
-        shared = twice | exchange.flags(replies, keys, buckets)
-        choices = own.choices()
-        # Neighbours mostly choose alike: look each run of choices up once.
-        fresh = np.flatnonzero(np.concatenate([[True], choices[1:] != choices[:-1]]))
-        found = np.minimum(np.searchsorted(keys, choices[fresh]), len(keys) - 1)
-        hit = shared[found] & (keys[found] == choices[fresh])
-        return np.flatnonzero(np.repeat(hit, np.diff(np.append(fresh, len(choices)))) & own.valid[:len(choices)])
+        shared = keys[twice | exchange.flags(replies, keys, buckets)] if len(keys) else keys
+        return own.sharing(shared) if len(shared) else np.zeros(0, np.int64)
 
     def ask_short(table: pa.Table) -> pa.Table:
         return exchange.questions(table["block"][0].as_py(), strings(table).anchors()[0], buckets)
@@ -191,7 +192,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                 gone[1:] |= gone[:-1] & later[1:]
                 gone[:-1] |= gone[1:] & later[1:]
         row, start, end = text.spans(gone, offsets)
-        lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
+        lost = np.bincount(row, end - start, len(table)).astype(np.int64)
         left = data[~gone]
         kept_offsets = offsets - np.concatenate([[0], np.cumsum(lost)])
         kept = pa.LargeBinaryArray.from_buffers(

@@ -66,7 +66,6 @@ class WordEncoder:
             if len(letters) > 2:
                 lengths.setdefault(token[len(letters) - 3:], set()).add(len(letters))
         self.lengths = {ending: (*sorted(sizes, reverse=True), 2, 1) for ending, sizes in lengths.items()}
-        self.fitting: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -75,6 +74,8 @@ class WordEncoder:
         self.index = {t: i for i, t in enumerate(self.special)}
         self.flat = np.array(list(self.special.values()), np.int32)
         self.starts = np.arange(len(self.special) + 1)
+        #: Whether a token can follow another one, as far as it was worked out.
+        self.fitting: dict[tuple[str, str], bool] = {}
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Merge neighbours, the pair that was learnt first first."""
@@ -199,6 +200,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
                 yield from exchange.with_results(part, {"n_tokens": pa.array(np.diff(starts), pa.int64()),
                                                         "ids": lists}).to_batches()
+        own.forget()  # the next task has mostly other words, and its worker other uses for the memory
+        exchange.release_memory()
 
     return carried.named(carried.frame.mapInArrow(encode, carried.schema("n_tokens long, ids array<int>")),
                          ["n_tokens", "ids"])
