@@ -8,10 +8,11 @@ all fingerprints within a few bits takes two levels of shared bit patterns:
    fingerprints agree on at least one choice of the remaining parts.  Each such
    choice is a masked pattern, and Spark brings together the fingerprints that
    share one.  With more fingerprints, finer patterns keep the groups small.
-2. A large group is sorted by Gray rank, in which neighbours share most bits.
-   Runs of neighbours form nodes that hold the bits which all of them share;
-   nodes of nodes hold what those share.  A search goes down from the top,
-   adds up the differing bits and drops a whole node once there are too many.
+2. Groups are sorted by Gray rank, in which neighbours share most bits.  Runs
+   of neighbours form nodes that hold the bits which all of them share; nodes of
+   nodes hold what those share.  A search goes down from the highest nodes of
+   its group, adds up the differing bits and drops a whole node once there are
+   too many.
 
 Copies share a fingerprint and are one entry.  Members that are already linked
 are not compared again, so a dense group costs no pairs.
@@ -35,10 +36,8 @@ from lifeflow.session import work_root
 RESULTS = ("fingerprint", "component_id")
 #: Children of an index node.
 FANOUT = 16
-#: Groups up to this size are compared directly.
-SMALL = 64
-#: Fingerprints searched together.
-BATCH = 512
+#: Pairs of fingerprint and node that a search may hold at most.
+PAIRS = 1 << 20
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -120,50 +119,56 @@ class GrayIndex:
             common = np.bitwise_and.reduceat(mask, heads) & ~differ
             self.levels.append((value[heads] & common, common))
 
-    def link(self, links: Links, first: int, most_bits: int) -> None:
-        """Join all codes within ``most_bits``; first: the links' index of the first code."""
-        codes = self.levels[0][0]
-        for low in range(0, len(codes), BATCH):
-            # Which nodes lie wholly in one linked group, so far.
-            own = links.root[first:first + len(codes)]
-            groups = [own]
-            for value, _ in self.levels[1:]:
-                heads = np.arange(0, len(groups[-1]), FANOUT)
-                same = np.minimum.reduceat(groups[-1], heads) == np.maximum.reduceat(groups[-1], heads)
-                groups.append(np.where(same, groups[-1][heads], -1))
-            queries = np.arange(low, min(len(codes), low + BATCH))
-            top = len(self.levels[-1][0])
-            query, node = np.repeat(queries, top), np.tile(np.arange(top), len(queries))
-            differing = np.zeros(len(query), np.uint8)
-            above = np.zeros(len(query), np.uint64)  # bits that an upper node has compared
-            for level in range(len(self.levels) - 1, -1, -1):
-                value, mask = self.levels[level]
-                fresh = mask[node] & ~above
-                differing = differing + np.bitwise_count((codes[query] ^ value[node]) & fresh)
-                near = (differing <= most_bits) & (groups[level][node] != own[query])
-                query, node, differing = query[near], node[near], differing[near]
-                if level:
-                    above = np.repeat(mask[node], FANOUT)
-                    query, differing = np.repeat(query, FANOUT), np.repeat(differing, FANOUT)
-                    node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-                    real = node < len(self.levels[level - 1][0])
-                    query, node, differing, above = query[real], node[real], differing[real], above[real]
-            links.join(first + query, first + node)
+    def link(self, links: Links, queries: np.ndarray, start: np.ndarray, end: np.ndarray, top: int,
+             most_bits: int) -> None:
+        """Join ``queries`` with the codes from ``start`` to ``end`` within
+        ``most_bits``, searching from level ``top`` down."""
+        codes, own = self.levels[0][0], links.root
+        # Which nodes lie wholly in one linked group, so far.
+        groups = [own]
+        for value, _ in self.levels[1:top + 1]:
+            heads = np.arange(0, len(groups[-1]), FANOUT)
+            same = np.minimum.reduceat(groups[-1], heads) == np.maximum.reduceat(groups[-1], heads)
+            groups.append(np.where(same, groups[-1][heads], -1))
+        first = start // FANOUT ** top
+        count = (end - 1) // FANOUT ** top - first + 1
+        at = np.repeat(np.arange(len(queries)), count)
+        node = first[at] + np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+        differing = np.zeros(len(at), np.uint8)
+        above = np.zeros(len(at), np.uint64)  # bits that an upper node has compared
+        for level in range(top, -1, -1):
+            value, mask = self.levels[level]
+            differing = differing + np.bitwise_count((codes[queries[at]] ^ value[node]) & mask[node] & ~above)
+            near = (differing <= most_bits) & (groups[level][node] != own[queries[at]])
+            at, node, differing = at[near], node[near], differing[near]
+            if level:
+                above = np.repeat(mask[node], FANOUT)
+                at, differing = np.repeat(at, FANOUT), np.repeat(differing, FANOUT)
+                node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                real = node < len(self.levels[level - 1][0])
+                at, node, differing, above = at[real], node[real], differing[real], above[real]
+        inside = (node >= start[at]) & (node < end[at])  # nodes reach over the ends of groups
+        links.join(queries[at[inside]], node[inside])
 
 
 def link_groups(keys: np.ndarray, codes: np.ndarray, most_bits: int) -> np.ndarray:
     """For codes sorted by key and Gray rank, the first code that each is linked with."""
     links = Links(len(codes))
+    if not len(codes):
+        return links.root
+    index = GrayIndex(codes)
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff(np.append(starts, len(keys)))
-    small = np.repeat(sizes <= SMALL, sizes)
-    for step in range(1, min(SMALL, int(sizes.max(initial=0)))):
-        near = ((keys[step:] == keys[:-step]) & small[step:]
-                & (np.bitwise_count(codes[step:] ^ codes[:-step]) <= most_bits))
-        a = np.flatnonzero(near)
-        links.join(a, a + step)
-    for start, size in zip(starts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
-        GrayIndex(codes[start:start + size]).link(links, start, most_bits)
+    start, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    # A search begins where its group has up to FANOUT nodes.
+    tops = np.minimum(np.searchsorted(FANOUT ** np.arange(1, 15), size), len(index.levels) - 1)
+    for top in np.unique(tops):
+        members = np.flatnonzero((tops == top) & (size > 1))
+        # Large groups are searched a few at a time: what is linked already is passed over.
+        batch = PAIRS // FANOUT ** min(int(top) + 1, 3)
+        for low in range(0, len(members), batch):
+            own = members[low:low + batch]
+            index.link(links, own, start[own], start[own] + size[own], int(top), most_bits)
     links.settle()
     return links.root
 
