@@ -9,7 +9,9 @@ half for each entry, so it can be sent to every worker.
 
 Spark counts the n-grams; each bucket of the key range builds its own shard of
 the filter.  A word's probability mixes the pair's relative frequency with the
-word's own, add-one smoothed.
+word's own, add-one smoothed.  A text that was learnt from doesn't vouch for
+itself: one occurrence of each pair is its own and isn't counted, so texts with
+a copy elsewhere stand out whether they were learnt from or not.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ END = np.uint64(0x51ED270B9F2C6A35)
 BITS_PER_ENTRY = 12
 PROBES = 5
 #: Weight of the pair's frequency against the word's own.
-PAIR_WEIGHT = 0.15
+PAIR_WEIGHT = 0.5
+#: Distinct n-grams that a task gathers before it passes their counts on.
+GATHERED = 2_000_000
 
 
 def scale(top: float = 1e15, ratio: float = 1.1) -> np.ndarray:
@@ -94,6 +98,17 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted keys of several tallies, with their counts summed up."""
+    if len(parts) == 1:
+        return parts[0]
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")  # a merge: each part is sorted
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_count: int = 1,
                        max_filter_bytes: int | None = None) -> LanguageModel:
     """Learn word and pair counts from all rows of ``docs``.
@@ -106,15 +121,27 @@ def fit_language_model(docs: DataFrame, text_column: str = "text", least_pair_co
     buckets = max(1, exchange.block_count(frame) // 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: tuple[list, list] = ([], [])  # tallies of tokens and of pairs
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for kind, parts in enumerate(gathered):
+                if parts:
+                    keys, counts = merged(parts)
+                    parts.clear()
+                    yield from exchange.questions(kind, keys, buckets, counts).to_batches()
+
         for batch in batches:
             data, offsets = text.buffer(batch["text"])
             for first, last in text.pieces(offsets, exchange.BLOCK_BYTES):
                 part = offsets[first:last + 1]
                 words = text.Words(data[part[0]:part[-1]], part - part[0], lower=True)
                 tokens, pairs, _ = token_pairs(words, last - first)
-                for block, keys in enumerate((tokens, pairs)):
-                    keys, counts = tally(keys)
-                    yield from exchange.questions(block, keys, buckets, counts).to_batches()
+                for parts, keys in zip(gathered, (tokens, pairs)):
+                    parts.append(tally(keys))
+                if sum(len(keys) for keys, _ in gathered[1]) > GATHERED:
+                    yield from passed_on()
+        yield from passed_on()
+        exchange.release_memory()
 
     def build(table: pa.Table) -> pa.Table:
         """One shard: merge the counts of its key range and fill its bits."""
@@ -186,6 +213,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     dealt = exchange.hashed_blocks(carried.frame, blocks)
 
     def tokens_of(table: pa.Table):
+        exchange.release_memory()
         return token_pairs(text.Words(*text.buffer(table["text"]), lower=True), len(table))
 
     def ask(table: pa.Table) -> pa.Table:
@@ -215,7 +243,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         near = known.counts(keys)
         single = (near + 1) / size
         pair_keys, pair_of = text.numbered(pairs)
-        both = known.counts(pair_keys)[pair_of]
+        own = ~table["held_out"].to_numpy(zero_copy_only=False).astype(bool)
+        both = np.maximum(known.counts(pair_keys)[pair_of] - own[row], 0)
         before = np.concatenate([[np.searchsorted(keys, END)], token_of[:-1]]).astype(np.int64)
         ratio = np.minimum(both / np.maximum(near[before], 1), 1)
         chance = PAIR_WEIGHT * ratio + (1 - PAIR_WEIGHT) * single[token_of]

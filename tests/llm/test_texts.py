@@ -45,6 +45,16 @@ def test_a_passage_seen_once_in_training_is_known(spark):
     assert got[2].held_out and got[2].score > got[2].base_score + 10
 
 
+def test_copied_texts_stand_out_among_those_learnt_from(spark):
+    vocabulary = odd.words(42, 80).split()
+    made = lambda seed: " ".join(random.Random(seed).choices(vocabulary, k=60))
+    rows = [(i, made(i)) for i in range(60)] + [(100 + i, made(i)) for i in range(10)]
+    got = scoring.score_texts(odd.table(spark, rows), F.lit(False)).collect()
+    gain = {r.doc_id: r.score - r.base_score for r in got}
+    copied = [v for i, v in gain.items() if i % 100 < 10]
+    assert min(copied) > max(v for i, v in gain.items() if i % 100 >= 10)
+
+
 def test_numbering_of_hashes_that_share_their_leading_bits():
     random = np.random.default_rng(5)
     for size, most in ((0, 9), (1, 9), (1000, 9), (1000, 5000), (1000, 2**63)):
