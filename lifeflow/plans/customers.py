@@ -38,21 +38,19 @@ def customer_view(dimension: DataFrame, detail: DataFrame, payments: DataFrame,
     join un-aggregated.
     """
     policies = detail.select("policy_id", "customer_id", "policy_status", "premium_amount")
-    per_customer = (policies.groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("policy_count"),
-                         F.count_if(F.col("policy_status") == "ACTIVE").alias("active_policy_count"),
-                         F.sum("premium_amount").alias("total_premium")))
     pay = (payments.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
            .agg(F.count(F.lit(1)).alias("n"),
                 F.sum(F.when(F.col("payment_status") == "PAID", F.col("payment_amount"))).alias("paid")))
-    pay_customer = (pay.join(policies.select("policy_id", "customer_id"), "policy_id")
-                    .groupBy("customer_id").agg(F.sum("n").alias("payment_count"), F.sum("paid").alias("amount_paid")))
+    per_customer = (policies.join(pay, "policy_id", "left").groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("policy_count"),
+                         F.count_if(F.col("policy_status") == "ACTIVE").alias("active_policy_count"),
+                         F.sum("premium_amount").alias("total_premium"),
+                         F.sum("n").alias("payment_count"), F.sum("paid").alias("amount_paid")))
     endo = endorsements.where(F.col("policy_id").isNotNull()).select("policy_id", "endorsement_id").distinct()
     endo_customer = (endo.join(policies.select("policy_id", "customer_id"), "policy_id")
                      .groupBy("customer_id").agg(F.count_distinct("endorsement_id").alias("endorsement_count")))
     out = (dimension.select("customer_id", "full_name")
            .join(per_customer, "customer_id", "left")
-           .join(pay_customer, "customer_id", "left")
            .join(endo_customer, "customer_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(
@@ -152,9 +150,13 @@ def merge_cut_off(spark: SparkSession, table: str, raw: DataFrame) -> dt.datetim
     merge takes in everything since the last one however many days lie between,
     and an update of that same instant is merged again rather than missed.
     Without a table yet, it is the start of the newest day in the source.
+
+    Times that are still to come don't count: one mistyped year would put the
+    cut-off past all later changes.
     """
     current = read_current(spark, table)
-    newest = (current if current is not None else raw).agg(F.unix_micros(F.max(rules.version_time()))).first()[0]
+    rows = (current if current is not None else raw).where(rules.version_time() <= F.current_timestamp())
+    newest = rows.agg(F.unix_micros(F.max(rules.version_time()))).first()[0]
     if newest is None:
         return as_utc(None)
     start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

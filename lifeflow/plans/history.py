@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lifeflow.functions import month_start, parse_text_date, utc_date, utc_midnight
 from lifeflow.operators.asof import asof_join
-from lifeflow.operators.dedup import keep_first
 from lifeflow.operators.history import consecutive_pairs, version_intervals
 from lifeflow.plans import rules
 from lifeflow.plans.stages import Stages
@@ -83,19 +82,17 @@ def premium_change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 def persistency(history: DataFrame, as_of: dt.date, months: int = 13) -> DataFrame:
     """Share of each start-month cohort still in force ``months`` after start.
 
-    The status at the check instant is the version with the latest
-    ``valid_from`` at or before it.  Everything is per policy (a window over
-    its few versions), then a small aggregation per cohort.
+    The status at the check instant is that of the version valid then, so each
+    policy joins at most one of its versions and nothing is ranked.
     """
     current = (history.where("is_current")
                .select("policy_id", F.col("effective_date").alias("start_date"))
                .where(F.col("start_date").isNotNull()
                       & (F.col("start_date") <= F.add_months(F.lit(as_of), -months))))
     check = utc_midnight(F.add_months(F.col("start_date"), months))
-    candidates = (history.select("policy_id", "policy_status", "valid_from")
-                  .join(current, "policy_id", "inner")
-                  .where(F.col("valid_from") <= check))
-    status_then = keep_first(candidates, ["policy_id"], [F.col("valid_from").desc()])
+    status_then = (history.select("policy_id", "policy_status", "valid_from", "valid_to")
+                   .join(current, "policy_id")
+                   .where((F.col("valid_from") <= check) & (F.col("valid_to").isNull() | (F.col("valid_to") > check))))
     persisted = ~F.col("policy_status").isin("LAPSED", "CANCELLED")
     return (status_then.groupBy(month_start("start_date").alias("cohort_month"))
             .agg(F.count(F.lit(1)).alias("eligible_count"),

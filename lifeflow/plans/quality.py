@@ -102,23 +102,21 @@ def duplicate_summary(df: DataFrame, table: str) -> DataFrame:
     """Exact repeated rows and repeated first-column keys of one table.
 
     Rows are grouped by all columns (NULL equals NULL and NaN equals NaN in
-    grouping) with
-    partial aggregation; keys are grouped by the first column.  Both are
-    aggregations, never pair comparisons, so a hot key costs one partial
-    row per map task.
+    grouping), and these groups by the first column, so the table is read once.
+    Both are aggregations, never pair comparisons, so a hot key costs one
+    partial row per map task.
     """
-    key = df.columns[0]
-    rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))
-    keys = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("repeated_keys")))
-    nulls = df.agg(F.count_if(F.col(key).isNull()).alias("null_keys"))
-    return (_single_row([rows, keys, nulls])
-            .select(F.lit(table).alias("table_name"),
-                    F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                    "distinct_rows",
-                    (F.coalesce("row_count", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
-                    "null_keys", "repeated_keys"))
+    key = F.col(df.columns[0])
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    keys = rows.groupBy(key.alias("key")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+    zero = F.lit(0).cast("bigint")
+    return keys.agg(
+        F.coalesce(F.sum("n"), zero).alias("row_count"),
+        F.coalesce(F.sum("different"), zero).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), zero).alias("null_keys"),
+        F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("repeated_keys"),
+    ).select(F.lit(table).alias("table_name"), "row_count", "distinct_rows",
+             (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"), "null_keys", "repeated_keys")
 
 
 def duplicate_row_report(spark: SparkSession, raw_dir: str, tables=RAW_TABLES) -> DataFrame:

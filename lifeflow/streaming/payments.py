@@ -17,74 +17,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeflow.operators.dedup import keep_first, latest_by_aggregate
+from lifeflow.functions.money import to_money
+from lifeflow.operators.dedup import latest_by_aggregate
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import (
-    list_subfolders,
-    path_exists,
-    read_version_before,
-    replace_partition,
-    write_batch_version,
-)
+from lifeflow.sinks.changes import compact, newest_change, read_changes, write_changes
+from lifeflow.sinks.parquet import read_version_before, write_batch_version
 from lifeflow.sources.schemas import PAYMENTS_RAW
 from lifeflow.streaming.common import read_landing_stream
 
-BATCH = "batch_id"
+KEY = ["payment_id"]
 TOTALS_SCHEMA = "payment_date date, payment_count bigint, paid_amount double"
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    paid = F.when(F.col("payment_status") == "PAID", F.col("payment_amount")).otherwise(F.lit(0.0))
+    """What payments add to their day's totals (or take away), in exact decimals:
+    what a payment added is taken away to the last digit when it is replaced."""
+    paid = F.when(F.col("payment_status") == "PAID", F.col("payment_amount") * F.lit(sign))
     return rows.where(F.col("payment_date").isNotNull()).select(
-        "payment_date", F.lit(sign).cast("bigint").alias("payment_count"), (paid * F.lit(sign)).alias("paid_amount"))
-
-
-def _latest_base(spark: SparkSession, changes_dir: str, before: int | None = None) -> tuple[int, str] | None:
-    """The newest compacted base below batch ``before``: (last batch, folder).
-    Named "_base-N" (no "=") so partition discovery skips it."""
-    bases = [n for n in list_subfolders(spark, changes_dir) if n.startswith("_base-")]
-    for name in sorted(bases, key=lambda n: int(n.split("-", 1)[1]), reverse=True):
-        last = int(name.split("-", 1)[1])
-        path = f"{changes_dir.rstrip('/')}/{name}"
-        if (before is None or last < before) and path_exists(spark, f"{path}/_SUCCESS"):
-            return last, path
-    return None
-
-
-def _changes_before(spark: SparkSession, changes_dir: str, batch_id: int | None) -> DataFrame | None:
-    """Stored payment versions written before ``batch_id`` (all when None):
-    the newest compacted base plus the change partitions after it."""
-    if not path_exists(spark, changes_dir):
-        return None
-    changes = spark.read.parquet(changes_dir)
-    if BATCH not in changes.columns:
-        return None
-    if batch_id is not None:
-        changes = changes.where(F.col(BATCH) < batch_id)
-    base = _latest_base(spark, changes_dir, batch_id)
-    if base is not None:
-        last, path = base
-        changes = changes.where(F.col(BATCH) > last).unionByName(
-            spark.read.parquet(path).withColumn(BATCH, F.lit(last).cast(changes.schema[BATCH].dataType)))
-    return changes
+        "payment_date", F.lit(sign).cast("bigint").alias("payment_count"),
+        F.coalesce(to_money(paid, 28, 8), F.lit(0)).alias("paid_amount"))
 
 
 def compact_payment_changes(spark: SparkSession, changes_dir: str) -> str | None:
     """Write the latest stored version of every payment as a base, so later
     look-ups read it plus only the changes that follow."""
-    stored = _changes_before(spark, changes_dir, None)
-    if stored is None:
-        return None
-    last = stored.agg(F.max(BATCH)).first()[0]
-    latest = keep_first(stored, ["payment_id"], [F.col(BATCH).desc()]).drop(BATCH)
-    path = f"{changes_dir.rstrip('/')}/_base-{int(last)}"
-    latest.write.mode("overwrite").parquet(path)
-    return path
+    return compact(spark, changes_dir, KEY)
 
 
 def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str, totals_dir: str,
-                       checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every landed payment file not processed yet; returns the totals."""
+                       checkpoint_dir: str, max_files_per_trigger: int = 1, compact_every: int = 50) -> DataFrame:
+    """Process every landed payment file not processed yet; returns the totals.
+
+    Every ``compact_every`` batches the stored payments are compacted, so a
+    batch never looks through more than that many batches of changes.
+    """
     cleansed = rules.cleanse_payments(read_landing_stream(spark, landing_dir, PAYMENTS_RAW, max_files_per_trigger))
     ties = [c for c in cleansed.columns if c != "payment_id"]
     latest = latest_by_aggregate(cleansed, "payment_id", rules.version_time(), ties)
@@ -93,13 +59,14 @@ def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str,
         session = batch.sparkSession
         # Write the batch's changes first and read them back, so the stateful
         # aggregation runs once per micro-batch however often its rows are used.
-        written = replace_partition(batch.select("row.*"), changes_dir, BATCH, batch_id)
+        written = write_changes(batch.select("row.*"), changes_dir, batch_id)
         emitted = session.read.parquet(written)
         previous = None
-        earlier = _changes_before(session, changes_dir, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            compact(session, changes_dir, KEY, before=batch_id)
+        earlier = read_changes(session, changes_dir, before=batch_id)
         if earlier is not None:
-            earlier = earlier.join(emitted.select("payment_id"), "payment_id", "left_semi")
-            previous = keep_first(earlier, ["payment_id"], [F.col(BATCH).desc()]).drop(BATCH)
+            previous = newest_change(earlier.join(emitted.select(*KEY), KEY, "left_semi"), KEY)
         deltas = _contributions(emitted, 1)
         if previous is not None:
             deltas = deltas.unionByName(_contributions(previous, -1))
@@ -117,4 +84,6 @@ def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str,
     if query.exception() is not None:
         raise query.exception()
     totals = read_version_before(spark, totals_dir)
-    return totals if totals is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    if totals is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return totals.withColumn("paid_amount", F.col("paid_amount").cast("double"))

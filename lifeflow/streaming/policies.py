@@ -20,16 +20,15 @@ reads merge only the changes after it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lifeflow.operators.dedup import keep_first, latest_by_aggregate
+from lifeflow.operators.dedup import latest_by_aggregate
 from lifeflow.operators.validate import flag_errors, split_valid
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import list_subfolders, path_exists, replace_partition
+from lifeflow.sinks.changes import compact, newest_change, read_changes, write_changes
 from lifeflow.sources.schemas import POLICIES_RAW
 from lifeflow.streaming.common import read_landing_stream, run_available
 
-BATCH = "batch_id"
+KEY = ["policy_id"]
 
 
 def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
@@ -38,7 +37,7 @@ def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quara
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_errors(rules.cleanse_policies(batch), rules.policy_rules())
-        replace_partition(split_valid(flagged)[1], quarantine_dir, BATCH, batch_id)
+        write_changes(split_valid(flagged)[1], quarantine_dir, batch_id)
 
     stream = read_landing_stream(spark, landing_dir, POLICIES_RAW, max_files_per_trigger)
     run_available(stream, quarantine, f"{checkpoint_dir}/quarantine")
@@ -49,7 +48,7 @@ def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quara
     latest = latest_by_aggregate(valid, "policy_id", rules.version_time(), ties)
 
     def changes(batch: DataFrame, batch_id: int) -> None:
-        replace_partition(batch.select("row.*"), table_dir, BATCH, batch_id)
+        write_changes(batch.select("row.*"), table_dir, batch_id)
 
     query = (latest.writeStream.outputMode("update").foreachBatch(changes)
              .option("checkpointLocation", f"{checkpoint_dir}/upsert").trigger(availableNow=True).start())
@@ -59,42 +58,12 @@ def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quara
     return current_policies(spark, table_dir)
 
 
-def _latest_base(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """The newest compacted base: (last batch it includes, its folder)."""
-    # "_base-N": a leading underscore and no "=" keep it out of the
-    # partition discovery of the change partitions beside it.
-    bases = [n for n in list_subfolders(spark, table_dir) if n.startswith("_base-")]
-    for name in sorted(bases, key=lambda n: int(n.split("-", 1)[1]), reverse=True):
-        path = f"{table_dir.rstrip('/')}/{name}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return int(name.split("-", 1)[1]), path
-    return None
-
-
 def current_policies(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest change of every policy: the newest compacted base (if any)
-    merged with the change partitions written after it."""
-    if not path_exists(spark, table_dir):
-        return None
-    changes = spark.read.parquet(table_dir)
-    base = _latest_base(spark, table_dir)
-    if base is not None:
-        last, path = base
-        changes = (changes.where(F.col(BATCH) > last)
-                   .unionByName(spark.read.parquet(path).withColumn(BATCH, F.lit(last).cast(changes.schema[BATCH].dataType))))
-    newest = keep_first(changes, ["policy_id"], [F.col(BATCH).desc()])
-    return newest.select(*rules.POLICY_COLUMNS)
+    """The newest change of every policy, or None before the first batch."""
+    changes = read_changes(spark, table_dir)
+    return newest_change(changes, KEY).select(*rules.POLICY_COLUMNS) if changes is not None else None
 
 
 def compact_policies(spark: SparkSession, table_dir: str) -> str | None:
-    """Write the current table as a compacted base covering every change so
-    far, so later reads merge only the changes that follow it.  Earlier
-    change folders are left in place (they are simply no longer read)."""
-    if not path_exists(spark, table_dir):
-        return None
-    last = spark.read.parquet(table_dir).agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    path = f"{table_dir.rstrip('/')}/_base-{int(last)}"
-    current_policies(spark, table_dir).write.mode("overwrite").parquet(path)
-    return path
+    """Write the current table as a base, so later reads merge only the changes after it."""
+    return compact(spark, table_dir, KEY)

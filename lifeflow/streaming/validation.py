@@ -2,8 +2,9 @@
 
 A native streaming aggregation: each row contributes its error codes (or
 'Valid'), and Spark keeps the running count per code in its checkpointed
-state store.  Each trigger emits the complete (five-row) result, which
-replaces the counts table, so replays and restarts change nothing.
+state store.  Each trigger emits the complete (five-row) result as the next
+version of the counts table, so replays and restarts change nothing and readers
+always find a whole version.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lifeflow.operators.validate import flag_errors
 from lifeflow.plans import rules
-from lifeflow.sinks.parquet import overwrite, path_exists
+from lifeflow.sinks.parquet import read_version_before, write_batch_version
 from lifeflow.sources.schemas import POLICIES_RAW
 from lifeflow.streaming.common import read_landing_stream
 
@@ -34,7 +35,7 @@ def count_validation_outcomes(spark: SparkSession, landing_dir: str, counts_dir:
     running = outcome_codes(flagged).groupBy("error_code").agg(F.count(F.lit(1)).alias("row_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite(batch, counts_dir)
+        write_batch_version(batch, counts_dir, batch_id)
 
     query = (running.writeStream.outputMode("complete").foreachBatch(handle)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -47,8 +48,8 @@ def count_validation_outcomes(spark: SparkSession, landing_dir: str, counts_dir:
 def validation_counts_table(spark: SparkSession, counts_dir: str) -> DataFrame:
     """All four error codes and 'Valid', with 0 for codes never seen."""
     codes = spark.createDataFrame([(c,) for c in (*rules.POLICY_ERROR_CODES, VALID)], "error_code string")
-    if not path_exists(spark, counts_dir):
+    counts = read_version_before(spark, counts_dir)
+    if counts is None:
         return codes.withColumn("row_count", F.lit(0).cast("bigint"))
-    counts = spark.read.parquet(counts_dir)
     return (codes.join(counts, "error_code", "left")
             .select("error_code", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))

@@ -28,6 +28,23 @@ def test_a_merge_after_missed_days_loses_nothing(spark, small_dir, tmp_path, mer
     assert _rows(merged) == _rows(merge(spark, small_dir, since="2100-01-01", out_dir=str(tmp_path / "whole")))
 
 
+def test_an_update_dated_in_the_future_hides_no_later_change(spark, tmp_path):
+    from lifeflow.sources.schemas import CUSTOMERS_RAW
+
+    def customer(key, city, updated):
+        values = {"customer_id": key, "city": city, "update_timestamp": updated}
+        return tuple(values.get(name) for name in CUSTOMERS_RAW.fieldNames())
+
+    # Made-up customers; the first has a mistyped year.
+    rows = [customer(1, "Rome", "2921-01-01 00:00:00"), customer(2, "Oslo", "2021-01-01 00:00:00")]
+    out = str(tmp_path / "out")
+    for day, later in enumerate(([], [customer(2, "Bergen", "2021-03-01 00:00:00")])):
+        raw = str(tmp_path / f"day{day}")
+        spark.createDataFrame(rows + later, CUSTOMERS_RAW).write.parquet(f"{raw}/customers_raw.parquet")
+        merged = customers.incremental_customer_merge(spark, raw, out_dir=out)
+    assert {r.customer_id: r.city for r in merged.collect()} == {1: "Rome", 2: "Bergen"}
+
+
 def test_fewer_slices_in_a_rerun_repeat_no_rows(spark, small_dir, tmp_path):
     source = read_raw(spark, small_dir, "policies_raw")
     for slices in (6, 3):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lifeflow.session import new_output_dir
+from lifeflow.sinks.parquet import list_subfolders
 from lifeflow.sources.schemas import ENDORSEMENTS_RAW, POLICIES_RAW
 from lifeflow.streaming.endorsements import land_endorsements
 from lifeflow.streaming.policies import compact_policies, upsert_policies
@@ -82,3 +83,19 @@ def test_payment_day_totals_move_a_reposted_payment_to_its_new_day(spark):
             compact_payment_changes(spark, f"{root}/changes")
     got = {r.payment_date.isoformat(): (r.payment_count, r.paid_amount) for r in totals.collect()}
     assert got == {"2025-01-01": (1, 0.0), "2025-01-05": (1, 50.0), "2024-12-31": (1, 20.0)}
+
+
+def test_replaced_payments_leave_no_rounding_errors(spark):
+    from lifeflow.sources.schemas import PAYMENTS_RAW
+    from lifeflow.streaming.payments import payment_day_totals
+
+    root = new_output_dir(spark, "stream-cents-test")
+    # Each file replaces the payment of the one before; 0.1 + 0.2 - 0.1 isn't 0.2 in doubles.
+    for day, amount in enumerate((0.1, 0.7, 1.1, 0.3), start=1):
+        rows = [(1, 7, amount, "2025-01-01 00:00:00", "PAID", "DD", f"2025-01-0{day} 10:00:00"),
+                (10 + day, 7, 0.2, "2025-01-01 00:00:00", "PAID", "DD", f"2025-01-0{day} 10:00:00")]
+        spark.createDataFrame(rows, PAYMENTS_RAW).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        totals = payment_day_totals(spark, f"{root}/landing", f"{root}/changes", f"{root}/totals", f"{root}/checkpoint",
+                                    compact_every=2)
+    assert [tuple(r)[1:] for r in totals.collect()] == [(5, 1.1)]
+    assert any(name.startswith("_base-") for name in list_subfolders(spark, f"{root}/changes"))
