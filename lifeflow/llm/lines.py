@@ -1,8 +1,8 @@
 """Line-first text cleaning with Spark's own functions.
 
 Each line is judged by itself: its punctuation, whether it looks like a
-navigation bar or a table row, and whether it is site boilerplate.  Failing
-lines go, and a document that loses too much of its text this way is rejected,
+navigation bar or a table row, and whether it is boilerplate: a known notice, or
+a line that many different documents of the corpus share.  Failing lines go, and a document that loses too much of its text this way is rejected,
 as are documents that are very short or repeat themselves.
 """
 
@@ -35,35 +35,64 @@ LINE_RULES = {
 #: Without one of these marks no line can fail for punctuation or navigation.
 MARKS = r"'[#*$%&<>{}~^=\\\\|»›·•]|[!?]{2}'"
 SPACES = r"'[ \t-\r]+'"
+#: The lines of a text that have a word.
+FULL_LINES = r"filter(split(text, '\n'), l -> l rlike '[^ \t-\r]')"
+
+
+def shared_lines(docs: DataFrame, text_column: str = "text", least_share: float = 0.005,
+                 least_documents: int = 20) -> DataFrame:
+    """One row with ``lines``, the hashes of all lines that many different documents share.
+
+    Documents with the same longest line count as one, so the lines of a text
+    that was copied often, or copied with edits, are no boilerplate.  A line
+    counts from ``least_share`` of all documents on, and ``least_documents``.
+    So there are at most (mean lines of a document) / ``least_share`` of them,
+    however large the corpus is.
+    """
+    lines = docs.select(F.col(text_column).cast("string").alias("text")).selectExpr(f"{FULL_LINES} as l")
+    found = lines.selectExpr(
+        "explode(array_distinct(transform(l, x -> xxhash64(x)))) as line",
+        "xxhash64(array_max(transform(l, x -> struct(length(x) as n, x))).x) as document").distinct()
+    documents = docs.agg(F.count(F.lit(1))).scalar()
+    often = found.groupBy("line").count().where(
+        (F.col("count") >= least_documents) & (F.col("count") >= least_share * documents))
+    return often.agg(F.collect_list("line").alias("lines"))
 
 
 def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 10,
-                most_repeated_percent: int = 20, least_kept_share: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
+                most_repeated_percent: int = 20, least_kept_share: float = 0.5, keep: Sequence[str] = (),
+                shared_by: float = 0.005) -> DataFrame:
     """Remove bad lines and decide which documents are worth keeping.
 
     Returns the id, the columns in ``keep``, n_words, word_chars, n_symbols,
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in five-word windows that the text has more than once), base_failed
     (too few words or too many repeated ones), kept_share (of the characters,
-    after removing lines), clean_text and kept.
+    after removing lines), clean_text and kept.  ``shared_by`` is the share of
+    documents from which on a line they have in common is boilerplate.
 
     Null and empty texts have no words and are not kept.  Repeated rows are
-    judged alike.  An empty table gives an empty table.
+    judged alike.  Very long texts are judged whole, each within one row.  An
+    empty table gives an empty table.
     """
     keep = [c for c in keep if c.lower() != id_column.lower()]
     taken = {r.lower() for r in RESULTS}
     kept = {f"k{i}": c for i, c in enumerate(keep) if c.lower() not in taken}
     base = docs.select(quoted(id_column).alias("id"), *[quoted(c).alias(k) for k, c in kept.items()],
                        F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
-    bad = " or ".join(f"({rule})" for rule in LINE_RULES.values())
-    plain = LINE_RULES["boilerplate"]
+    shared = "array_contains(shared, xxhash64(l))"
+    bad = " or ".join([shared, *(f"({rule})" for rule in LINE_RULES.values())])
+    plain = f"{shared} or ({LINE_RULES['boilerplate']})"
     own = ["id", *kept]
     # Each step reads columns of the one before, so nothing is worked out
     # twice, and hands on only what the next ones need.
     words = base.selectExpr(
         *own, f"filter(split(text, {SPACES}), w -> w <> '') as words",
-        r"filter(split(text, '\n'), l -> l rlike '[^ \t-\r]') as full_lines",
+        f"{FULL_LINES} as full_lines",
         r"regexp_count(text, '[#*$%&|<>]') as n_symbols", f"text rlike {MARKS} as marked")
+    boilerplate = shared_lines(base, least_share=shared_by).scalar()
+    words = words.withColumn(
+        "shared", F.array_intersect(F.expr("transform(full_lines, l -> xxhash64(l))"), boilerplate))
     hashes = words.selectExpr(
         *own, "n_symbols", "size(words) as n", "length(array_join(words, '')) as word_chars",
         "transform(words, w -> xxhash64(w)) as h", "size(full_lines) - size(array_distinct(full_lines)) as n_dup_lines",

@@ -104,6 +104,21 @@ def test_line_counts_against_brute_force(spark):
     assert menu.kept and not menu.clean_text.startswith("Home")
 
 
+def test_lines_of_many_documents_are_boilerplate_but_copied_texts_are_not(spark):
+    footer, article = odd.words(40, 12), [odd.words(seed, 30) for seed in (41, 42, 43)]
+    own = [(i, f"{odd.words(2000 + i, 20)}\n{footer}") for i in range(30)]
+    copies = [(100 + i, "\n".join([*article, odd.words(3000 + i, 3)])) for i in range(40)]
+    rare = [(200 + i, f"{odd.words(4000 + i, 20)}\n{article[0][:50]}") for i in range(19)]
+    rows = [*own, *copies, *rare, (300, f"{footer}\nshort"), (None, None)]
+    got = {r.doc_id: r for r in lines.clean_lines(odd.table(spark, rows)).collect()}
+    assert len(got) == len(rows)
+    for i, text in own:
+        assert got[i].kept and got[i].clean_text == text.split("\n")[0]
+    for i, text in copies + rare:
+        assert got[i].kept and got[i].clean_text == text
+    assert got[300].clean_text == "short" and not got[300].kept
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, odd.words(900 + i, 30)) for i in range(5)] + [(7, None), (8, "two words"), (None, odd.words(990, 20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
