@@ -167,7 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Returns a row for each document and item: the two ids, similarity (the
     alignment's share of the best possible score, ``least_similarity`` or more)
-    and end_word (where the passage ends among the document's words).
+    and end_word (where the passage ends among the document's words).  If both
+    id columns have the same name, the item's is returned as benchmark_<name>.
 
     Null and empty texts match nothing, nor do items with fewer words than a
     seed.  Ids may be null; repeated rows give repeated results.  If either
@@ -182,7 +183,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         some = leaks_in_block(corpus, Queries.read(own, seed_words), least_similarity, f"id {id_type.simpleString()}, item {item_type.simpleString()}")
         found = some if found is None else found.unionByName(some)
-    return found.select(F.col("id").alias(id_column), F.col("item").alias(item_id_column), "similarity", "end_word")
+    item_name = item_id_column if item_id_column.lower() != id_column.lower() else f"benchmark_{item_id_column}"
+    return found.select(F.col("id").alias(id_column), F.col("item").alias(item_name), "similarity", "end_word")
 
 
 def leaks_in_block(corpus: DataFrame, queries: Queries, least: float, ids: str) -> DataFrame:

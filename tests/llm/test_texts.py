@@ -119,6 +119,14 @@ def test_lines_of_many_documents_are_boilerplate_but_copied_texts_are_not(spark)
     assert got[300].clean_text == "short" and not got[300].kept
 
 
+def test_documents_and_benchmark_may_name_their_ids_alike(spark):
+    items = spark.createDataFrame([(7, odd.words(900, 30))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, odd.words(900, 30)), (2, odd.words(5, 40)), (None, None)], items.schema)
+    found = leaks.find_leaks(docs, items, id_column="item_id").collect()
+    assert [(r.item_id, r.benchmark_item_id) for r in found] == [(1, 7)]
+    assert {r.item_id for r in leaks.remove_leaked(docs, items, id_column="item_id").collect()} == {2, None}
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, odd.words(900 + i, 30)) for i in range(5)] + [(7, None), (8, "two words"), (None, odd.words(990, 20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
