@@ -73,6 +73,19 @@ def test_filter_gives_counts_back(spark):
     assert (model.tokens, model.distinct) == (1005, 4)
 
 
+def test_scores_need_no_model_of_the_whole_corpus_on_a_worker(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda _, value: sent.append(value))
+    rows = [(i, odd.words(i % 30, 200)) for i in range(60)]
+    whole, parts = ({r.doc_id: r for r in scoring.score_texts(
+        odd.table(spark, rows), F.col("doc_id") % 7 == 2, block_bytes=size).collect()} for size in (1 << 20, 4000))
+    assert not sent and len(parts) == 60
+    for i, row in whole.items():
+        assert parts[i][:5] == row[:5]
+        assert math.isclose(parts[i].base_score, row.base_score, rel_tol=1e-9)
+        assert math.isclose(parts[i].score, row.score, rel_tol=0.02)  # each shard has its own few false hits
+
+
 def test_quality_of_held_out_texts(spark):
     rnd = random.Random(3)
     prose = [(i, ". ".join(odd.words(i * 50 + k, rnd.randint(5, 12)).capitalize() for k in range(6)) + ".", 1) for i in range(150)]
