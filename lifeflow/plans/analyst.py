@@ -94,14 +94,14 @@ def mart_day(spark: SparkSession, layout: Layout, day: dt.date) -> DataFrame:
 
 def backfill(spark: SparkSession, raw_dir: str, layout: Layout, run_dates) -> None:
     """Publish detail, summary, fact and mart for each run date from one raw
-    snapshot: the first date runs the whole day, later dates republish from
-    its staged tables.  Re-running a date replaces only its partitions."""
+    snapshot: the first date runs the whole day, later dates republish its
+    detail.  Re-running a date replaces only its partitions."""
     for i, day in enumerate(run_dates):
         run_ts = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         if i == 0:
             jobs.daily_policy_run(spark, raw_dir, layout.root, run_ts)
         else:
-            jobs.write_detail(spark, layout, run_ts)
+            jobs.republish_detail(spark, layout, run_ts, run_dates[0])
             jobs.write_summary(spark, layout, run_ts)
         jobs.write_fact(spark, layout, run_ts)
         jobs.write_mart(spark, layout, run_ts)

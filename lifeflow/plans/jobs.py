@@ -26,7 +26,7 @@ from lifeflow.operators.validate import ERRORS, flag_errors, split_valid
 from lifeflow.plans import rules, steps
 from lifeflow.plans.catalog_schemas import DIM_CUSTOMER, TABLE_COMMENTS, WAREHOUSE_TABLES, commented
 from lifeflow.plans.layout import Layout
-from lifeflow.plans.stages import Stages, conform_fact, publish
+from lifeflow.plans.stages import Stages, conform_fact, publish, stamp
 from lifeflow.plans.warehouse import summarize_day, summary_mart as build_summary_mart
 from lifeflow.session import as_utc, tune
 from lifeflow.sinks import catalog
@@ -126,6 +126,20 @@ def write_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime,
     replace_partition(detail, layout.warehouse("policies_final"), "processing_date", as_utc(run_ts).date())
 
 
+def republish_detail(spark: SparkSession, layout: Layout, run_ts: dt.datetime, published: dt.date) -> None:
+    """Publish the detail of ``published`` for the run date too.
+
+    Both dates must come from the same deduplicated policies and customers, so
+    only the stamps differ and no table is joined again.
+    """
+    day = as_utc(run_ts).date()
+    if day == published:  # a partition can't be replaced while it is read
+        write_detail(spark, layout, run_ts)
+    else:
+        replace_partition(stamp(read_detail_day(spark, layout, published), run_ts),
+                          layout.warehouse("policies_final"), "processing_date", day)
+
+
 def read_detail_day(spark: SparkSession, layout: Layout, day: dt.date) -> DataFrame:
     """One processing date of the detail table (only that folder is read)."""
     return (spark.read.parquet(layout.warehouse("policies_final"))

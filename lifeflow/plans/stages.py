@@ -33,13 +33,17 @@ def publish(deduped: DataFrame, dimension: DataFrame, run_ts: dt.datetime) -> Da
     adaptive execution Spark broadcasts the dimension only when its measured
     size is under the threshold, and splits a hot customer's partition.
     """
-    run_ts = as_utc(run_ts)
     dim = dimension.select(*rules.DIMENSION_COLUMNS)
-    return (deduped.join(dim, "customer_id", "inner")
-            .withColumns({
-                "processed_timestamp": F.lit(run_ts).cast("timestamp"),
-                "processing_date": F.lit(run_ts.date()),
-            }))
+    return stamp(deduped.join(dim, "customer_id", "inner"), run_ts)
+
+
+def stamp(detail: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Policy detail as the run at ``run_ts`` publishes it, whatever run it was stamped for before."""
+    run_ts = as_utc(run_ts)
+    return detail.withColumns({
+        "processed_timestamp": F.lit(run_ts).cast("timestamp"),
+        "processing_date": F.lit(run_ts.date()),
+    })
 
 
 def conform_fact(detail: DataFrame) -> DataFrame:

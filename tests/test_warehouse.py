@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifeflow.functions import round_half_up_cents, to_money
-from lifeflow.plans import jobs
+from lifeflow.plans import analyst, jobs
+from lifeflow.plans.layout import Layout
 from lifeflow.plans.reports import orphans
 from lifeflow.plans.stages import publish
 from lifeflow.session import new_output_dir
@@ -137,3 +138,15 @@ def test_summary_mart_totals_equal_the_fact_partition(spark, small_dir):
     assert m[0] == f[0] and m[1] == f[1]
     daily = jobs.daily_policy_summary(spark, small_dir, new_output_dir(spark, "summary-law"), run_ts)
     assert daily.agg(F.sum("policy_count")).first()[0] == f[0]
+
+
+def test_several_dates_of_one_snapshot_join_the_customers_once(spark, small_dir, monkeypatch):
+    layout, joins, publish = Layout.fresh(spark, "several-dates"), [], jobs.publish
+    monkeypatch.setattr(jobs, "publish", lambda *given: joins.append(given) or publish(*given))
+    days = [dt.date(2027, 1, 8), dt.date(2027, 1, 9), dt.date(2027, 1, 10), dt.date(2027, 1, 9)]
+    analyst.backfill(spark, small_dir, layout, days)
+    assert len(joins) == 1
+    published = [jobs.read_detail_day(spark, layout, day) for day in days[:3]]
+    first, *later = [sorted(map(str, rows.drop("processed_timestamp", "processing_date").collect())) for rows in published]
+    assert first and all(rows == first for rows in later)
+    assert all(rows.where(F.to_date("processed_timestamp") != F.col("processing_date")).count() == 0 for rows in published)
