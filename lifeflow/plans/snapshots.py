@@ -50,16 +50,23 @@ def snapshots(history: DataFrame, dimension: DataFrame, first: dt.date, last: dt
     A version is in force from the first month end on or after its start to the
     last one before its successor's, so one pass over the history makes all
     snapshots.  Policies of unknown customers are left out, as in a daily run.
+    Versions are dealt out by year and then repeated for each month, so that one
+    shuffled row makes up to twelve and a task writes few partitions.
     """
     begins = F.greatest(F.last_day(utc_date("valid_from")), F.lit(first))
     ends = F.least(F.date_sub(F.trunc(utc_date("valid_to"), "month"), 1), F.lit(last))  # ignores an open end
     covering = history.withColumns({"_begins": begins, "_ends": ends}).where("_begins <= _ends")
-    return (covering.join(dimension.select("customer_id"), "customer_id", "left_semi")
-            .withColumn("_month", F.explode(F.sequence(F.trunc("_begins", "month"), F.trunc("_ends", "month"),
-                                                       F.expr("INTERVAL 1 MONTH"))))
-            .select("policy_id", "customer_id", "coverage_id", "policy_status",
-                    to_money("premium_amount").alias("premium_amount"), "effective_date", "end_date",
-                    F.col("valid_from").alias("last_update_timestamp"), F.last_day("_month").alias("processing_date")))
+    fact = ("policy_id", "customer_id", "coverage_id", "policy_status", "premium_amount", "effective_date", "end_date",
+            "last_update_timestamp")
+    yearly = (covering.join(dimension.select("customer_id"), "customer_id", "left_semi")
+              .withColumns({"premium_amount": to_money("premium_amount"), "last_update_timestamp": F.col("valid_from")})
+              .select(*fact, "_begins", "_ends", F.explode(F.sequence(F.year("_begins"), F.year("_ends"))).alias("_year"))
+              .hint("rebalance", F.col("_year")))
+    january, december = (F.make_date("_year", F.lit(month), F.lit(1)) for month in (1, 12))
+    months = F.sequence(F.greatest(F.trunc("_begins", "month"), january), F.least(F.trunc("_ends", "month"), december),
+                        F.expr("INTERVAL 1 MONTH"))
+    return (yearly.select(*fact, F.explode(months).alias("_month"))
+            .select(*fact, F.last_day("_month").alias("processing_date")))
 
 
 def historical_backfill(spark: SparkSession, raw_dir: str, first: dt.date | str | None = None,
@@ -75,7 +82,7 @@ def historical_backfill(spark: SparkSession, raw_dir: str, first: dt.date | str
     layout = Layout(out_dir) if out_dir else Layout.fresh(spark, "backfill")
     days = month_ends(first, last)
     rows = snapshots(build_policy_history(stages.valid_policies), stages.dimension, first, last)
-    replace_partitions(rows, layout.warehouse("fact_policy_transactions"), "processing_date", days)
+    replace_partitions(rows, layout.warehouse("fact_policy_transactions"), "processing_date", days, even=False)
     summary = warehouse.summary_mart(read_fact(spark, layout).where(F.col("processing_date").isin(days)))
     replace_partitions(summary, layout.warehouse("agg_daily_policy_summary"), "summary_date", days)
     mart = spark.read.schema(AGG_DAILY_POLICY_SUMMARY).parquet(layout.warehouse("agg_daily_policy_summary"))

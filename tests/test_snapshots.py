@@ -109,3 +109,15 @@ def test_dictionary_comes_from_the_catalog(spark, small_dir):
     assert len({(r.table_name, r.table_comment) for r in got}) == 3
     missing = next(r.null_count for r in got if r.column_name == "date_of_birth")
     assert missing == Stages(spark, small_dir).dimension.where("date_of_birth IS NULL").count() > 0
+
+
+def test_versions_are_dealt_out_before_they_are_repeated_for_each_month(spark):
+    spans = [(1, 7, "2019-11-15", "2021-02-10"), (1, 7, "2021-02-10", None), (2, 8, "2020-03-31", "2020-04-01"), (3, 9, "2020-05-01", None)]
+    history = spark.createDataFrame(spans, "policy_id long, customer_id long, valid_from string, valid_to string").selectExpr(
+        "policy_id", "customer_id", "1L coverage_id", "'ACTIVE' policy_status", "1.5D premium_amount", "DATE'2019-11-15' effective_date",
+        "DATE'2030-01-01' end_date", "timestamp(valid_from) valid_from", "timestamp(valid_to) valid_to")
+    found = snapshots.snapshots(history, spark.createDataFrame([(7,), (8,)], "customer_id long"), dt.date(2019, 12, 31), dt.date(2021, 3, 31))
+    got = sorted((r.policy_id, r.processing_date) for r in found.collect())
+    assert got == [(1, day) for day in snapshots.month_ends(dt.date(2019, 12, 31), dt.date(2021, 3, 31))] + [(2, dt.date(2020, 3, 31))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RebalancePartitions")  # the plan's last step comes first
