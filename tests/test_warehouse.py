@@ -150,3 +150,8 @@ def test_several_dates_of_one_snapshot_join_the_customers_once(spark, small_dir,
     first, *later = [sorted(map(str, rows.drop("processed_timestamp", "processing_date").collect())) for rows in published]
     assert first and all(rows == first for rows in later)
     assert all(rows.where(F.to_date("processed_timestamp") != F.col("processing_date")).count() == 0 for rows in published)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, small_dir):
+    stored = jobs.cleanse_policies_job(spark, small_dir)
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
