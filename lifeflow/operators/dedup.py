@@ -29,7 +29,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 def newest_first_key(version: Column, tie_columns: Sequence[str]) -> Column:
     """A single orderable value whose minimum is the row ``newest_first``
-    puts first: ``min_by(row, key)`` then keeps the latest version with the
+    puts first: ``min(key)`` then keeps the latest version with the
     same tie rule, as a plain (and streaming-capable) aggregate."""
     fields = [version.isNull(), -F.unix_micros(version)]
     for c in tie_columns:
@@ -39,8 +39,12 @@ def newest_first_key(version: Column, tie_columns: Sequence[str]) -> Column:
 
 def latest_by_aggregate(df: DataFrame, key: str, version: Column, tie_columns: Sequence[str],
                         row: str = "row") -> DataFrame:
-    """(key, row) with the latest version per key, as ``min_by`` over a
-    struct key -- usable in a streaming aggregation, where Spark keeps the
-    running winner per key in its checkpointed state store."""
-    columns = [c for c in df.columns]
-    return df.groupBy(key).agg(F.min_by(F.struct(*columns), newest_first_key(version, tie_columns)).alias(row))
+    """(key, row) with the latest version per key, as the minimum of a struct
+    key -- usable in a streaming aggregation, where Spark keeps the running
+    winner per key in its checkpointed state store.  The struct holds every
+    column, so the row is taken from it and isn't stored a second time."""
+    ties = [*tie_columns, *(c for c in df.columns if c != key and c not in tie_columns)]
+    winner = df.groupBy(key).agg(F.min(newest_first_key(version, ties)).alias(row))
+    place = {c: f"k{2 * i + 3}" for i, c in enumerate(ties)}  # after the version's two fields, each column's follows its NULL flag
+    return winner.select(key, F.struct(*[(F.col(row)[place[c]] if c in place else F.col(key)).alias(c)
+                                         for c in df.columns]).alias(row))

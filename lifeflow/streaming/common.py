@@ -17,6 +17,14 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, schema: StructTyp
             .parquet(landing_dir))
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep one row per key in RocksDB, not on
+    the executors' heaps, unless the caller chose a state store."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider, None) is None:
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,
                   name: str | None = None) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop."""

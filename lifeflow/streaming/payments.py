@@ -1,7 +1,7 @@
 """Running daily payment totals from the payment feed.
 
 Spark's checkpointed state store keeps the latest version of every payment
-(``min_by`` over the keep-latest order, a streaming aggregation in update
+(the minimum by the keep-latest order, a streaming aggregation in update
 mode).  Each micro-batch emits the payments it touched; their previous
 winners are looked up in the change table (only those ids are read), the
 previous winners leave their day's totals and the new winners enter theirs,
@@ -23,7 +23,7 @@ from lifeflow.plans import rules
 from lifeflow.sinks.changes import compact, newest_change, read_changes, write_changes
 from lifeflow.sinks.parquet import read_version_before, write_batch_version
 from lifeflow.sources.schemas import PAYMENTS_RAW
-from lifeflow.streaming.common import read_landing_stream
+from lifeflow.streaming.common import keep_state_on_disk, read_landing_stream
 
 KEY = ["payment_id"]
 TOTALS_SCHEMA = "payment_date date, payment_count bigint, paid_amount double"
@@ -51,6 +51,7 @@ def payment_day_totals(spark: SparkSession, landing_dir: str, changes_dir: str,
     Every ``compact_every`` batches the stored payments are compacted, so a
     batch never looks through more than that many batches of changes.
     """
+    keep_state_on_disk(spark)
     cleansed = rules.cleanse_payments(read_landing_stream(spark, landing_dir, PAYMENTS_RAW, max_files_per_trigger))
     ties = [c for c in cleansed.columns if c != "payment_id"]
     latest = latest_by_aggregate(cleansed, "payment_id", rules.version_time(), ties)

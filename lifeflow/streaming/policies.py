@@ -7,7 +7,7 @@ checkpoint:
   the rejected rows with their codes as the batch's partition of the
   quarantine (a replayed batch overwrites its own partition);
 * the upsert query keeps, in Spark's checkpointed state store, the latest
-  valid row per policy (``min_by`` over the keep-latest order) and writes
+  valid row per policy (the minimum by the keep-latest order) and writes
   the policies a batch touched as that batch's partition of a change table.
 
 The current table is the newest change per policy (merge on read), which
@@ -26,7 +26,7 @@ from lifeflow.operators.validate import flag_errors, split_valid
 from lifeflow.plans import rules
 from lifeflow.sinks.changes import compact, newest_change, read_changes, write_changes
 from lifeflow.sources.schemas import POLICIES_RAW
-from lifeflow.streaming.common import read_landing_stream, run_available
+from lifeflow.streaming.common import keep_state_on_disk, read_landing_stream, run_available
 
 KEY = ["policy_id"]
 
@@ -42,6 +42,7 @@ def upsert_policies(spark: SparkSession, landing_dir: str, table_dir: str, quara
     stream = read_landing_stream(spark, landing_dir, POLICIES_RAW, max_files_per_trigger)
     run_available(stream, quarantine, f"{checkpoint_dir}/quarantine")
 
+    keep_state_on_disk(spark)
     valid, _ = split_valid(flag_errors(rules.cleanse_policies(
         read_landing_stream(spark, landing_dir, POLICIES_RAW, max_files_per_trigger)), rules.policy_rules()))
     ties = [c for c in valid.columns if c != "policy_id"]

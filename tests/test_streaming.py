@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from lifeflow.operators.dedup import keep_first, latest_by_aggregate, newest_first
 from lifeflow.session import new_output_dir
 from lifeflow.sinks.parquet import list_subfolders
 from lifeflow.sources.schemas import ENDORSEMENTS_RAW, POLICIES_RAW
@@ -99,3 +102,14 @@ def test_replaced_payments_leave_no_rounding_errors(spark):
                                     compact_every=2)
     assert [tuple(r)[1:] for r in totals.collect()] == [(5, 1.1)]
     assert any(name.startswith("_base-") for name in list_subfolders(spark, f"{root}/changes"))
+
+
+def test_the_latest_row_is_stored_once_in_the_state(spark):
+    rows = spark.createDataFrame([(1, "b", "2021-01-01", 2.0), (1, "a", "2021-01-01", None), (1, "c", None, 1.0), (2, None, None, None),
+                                  (None, "x", "2020-01-01", 1.0)], "id long, name string, updated string, amount double")
+    version = F.to_timestamp("updated")
+    latest = latest_by_aggregate(rows, "id", version, ["name", "updated"])
+    expected = keep_first(rows, ["id"], newest_first(version, ["name", "updated", "amount"]))
+    assert latest.select("row.*").dtypes == rows.dtypes
+    assert sorted(map(str, latest.select("row.*").collect())) == sorted(map(str, expected.collect()))
+    assert "min_by" not in latest._jdf.queryExecution().optimizedPlan().toString()
